@@ -10,11 +10,14 @@ apart by their path:
   whose names differ from the field names in case and underscores.
 
 All formats are parsed in one pass over the lines: fixed-width fields are
-substrings, delimited lines go through Spark's CSV parser (``from_csv``) with
-a declared all-string schema, and each delimited field is picked by the
-position its name has in its own file's header. Headers are one row per file;
-they are joined back to the data lines, broadcast only when their number is
-proven small.
+substrings, delimited lines go through Spark's CSV parser (``from_csv``, once
+per line) with a declared all-string schema, and each delimited field is
+picked by the position its name has in its own file's header. Headers are
+one row per file; they are joined back to the data lines, broadcast only when
+their number is proven small.
+
+The expressions are generated as SQL text, so a plan is built with a handful
+of calls instead of thousands.
 """
 
 from __future__ import annotations
@@ -25,12 +28,17 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quiltline.functions.columns import clean_text, normalize_name, python_normalize_name
+from quiltline.functions.columns import python_normalize_name
 from quiltline.operators.joins import broadcast_if_small
 from quiltline.schemas import ORDER_LINE_FIELDS, ORDER_LINE_LAYOUT
 
 # Widest delimited line the parser keeps fields of; extra fields are ignored.
 MAX_DELIMITED_FIELDS = 40
+# Read-ahead buffer of the CSV parser per line. The parser's default (one
+# million characters) would be allocated afresh for every parsed line.
+CSV_BUFFER_CHARS = 4096
+# Files a job may broadcast the header positions of.
+MAX_BROADCAST_FILES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -49,44 +57,71 @@ DEFAULT_ROUTES = (
     Route("comma", r"/2019/", "delimited", ","),
 )
 
-_CSV_SCHEMA = ", ".join(f"_c{i} string" for i in range(MAX_DELIMITED_FIELDS))
 
+def sql_string(text: str) -> str:
+    """A Spark SQL string literal holding ``text`` exactly."""
+    escaped = (text.replace("\\", "\\\\").replace("'", "\\'")
+               .replace("\t", "\\t").replace("\n", "\\n"))
+    return f"'{escaped}'"
 
-def _parse_delimited(line: Column, routes) -> Column:
-    """One ``from_csv`` per line, with the separator of the line's route. The
-    result is a struct of raw field texts; each line is parsed exactly once."""
-    parsed = F.lit(None)
-    for r in reversed([r for r in routes if r.kind == "delimited"]):
-        branch = F.from_csv(line, _CSV_SCHEMA, {"sep": r.sep, "quote": '"', "escape": '"',
-                                                "mode": "PERMISSIVE"})
-        parsed = F.when(F.col("_route") == r.name, branch).otherwise(parsed)
-    return parsed
 
+def _route_sql(routes) -> str:
+    whens = " ".join(f"WHEN file_name RLIKE {sql_string(r.pattern)} THEN {sql_string(r.name)}"
+                     for r in routes)
+    return f"CASE {whens} END"
 
-def _field_array(parsed: str) -> Column:
-    """The parsed struct as an array, so a field can be picked by position."""
-    return F.array(*[F.col(parsed)[f"_c{i}"] for i in range(MAX_DELIMITED_FIELDS)])
 
+def _parse_sql(routes) -> str:
+    """One from_csv per line, with the separator of the line's route."""
+    schema = ", ".join(f"_c{i} STRING" for i in range(MAX_DELIMITED_FIELDS))
+    whens = []
+    for r in routes:
+        if r.kind != "delimited":
+            continue
+        options = (f"map('sep', {sql_string(r.sep)}, 'quote', '\"', 'escape', '\"', "
+                   f"'mode', 'PERMISSIVE', 'inputBufferSize', '{CSV_BUFFER_CHARS}')")
+        whens.append(f"WHEN _route = {sql_string(r.name)} "
+                     f"THEN from_csv(line, {sql_string(schema)}, {options})")
+    return f"CASE {' '.join(whens)} END" if whens else "CAST(NULL AS STRING)"
 
-def _route_column(routes) -> Column:
-    route = F.lit(None).cast("string")
-    for r in reversed(routes):
-        route = F.when(F.col("file_name").rlike(r.pattern), F.lit(r.name)).otherwise(route)
-    return route
 
+_FIELDS_SQL = "array(" + ", ".join(f"_parsed._c{i}" for i in range(MAX_DELIMITED_FIELDS)) + ")"
 
-def _header_positions(lines: DataFrame, routes) -> DataFrame:
+
+def _positions_sql() -> str:
+    names = "transform(_fields, h -> lower(regexp_replace(trim(h), '_', '')))"
+    items = ", ".join(f"CAST(array_position({names}, {sql_string(python_normalize_name(f))}) AS INT)"
+                      for f in ORDER_LINE_FIELDS)
+    return f"array({items})"
+
+
+def _raw_sql(fixed_names: list[str]) -> str:
+    sliced = ", ".join(f"substring(line, {start}, {width})" for _, start, width in ORDER_LINE_LAYOUT)
+    fixed = ", ".join(sql_string(n) for n in fixed_names) or "NULL"
+    return (f"CASE WHEN _route IN ({fixed}) THEN array({sliced}) "
+            f"ELSE transform(_positions, p -> CASE WHEN p > 0 THEN get(_fields, p - 1) END) END")
+
+
+def _clean_sql(i: int, name: str) -> str:
+    value = f"trim(_raw[{i}])"
+    return f"CASE WHEN {value} NOT IN ('', 'null') THEN {value} END AS {name}"
+
+
+def _routed(lines: DataFrame, routes) -> DataFrame:
+    return (lines.selectExpr("file_name", "line_no", "line", f"{_route_sql(routes)} AS _route")
+            .filter("_route IS NOT NULL"))
+
+
+def header_positions(routed: DataFrame, routes) -> DataFrame:
     """One row per delimited file: for each field, the 1-based position of its
     name in the file's header (0 when the header lacks it)."""
-    delimited = [r.name for r in routes if r.kind == "delimited"]
-    names = F.transform(F.col("_fields"), lambda h: normalize_name(h))
-    positions = [F.array_position(names, python_normalize_name(f)).cast("int")
-                 for f in ORDER_LINE_FIELDS]
-    return (lines
-            .filter((F.col("line_no") == 1) & F.col("_route").isin(delimited))
-            .withColumn("_parsed", _parse_delimited(F.col("line"), routes))
-            .withColumn("_fields", _field_array("_parsed"))
-            .select("file_name", F.array(*positions).alias("_positions")))
+    delimited = ", ".join(sql_string(r.name) for r in routes if r.kind == "delimited")
+    if not delimited:
+        return routed.sparkSession.createDataFrame([], "file_name string, _positions array<int>")
+    return (routed.filter(f"line_no = 1 AND _route IN ({delimited})")
+            .selectExpr("file_name", f"{_parse_sql(routes)} AS _parsed")
+            .selectExpr("file_name", f"{_FIELDS_SQL} AS _fields")
+            .selectExpr("file_name", f"{_positions_sql()} AS _positions"))
 
 
 def parse_order_lines(lines: DataFrame, ingested_at: datetime,
@@ -97,30 +132,23 @@ def parse_order_lines(lines: DataFrame, ingested_at: datetime,
     No repair, casting or deduplication happens here: repeated lines stay
     repeated and shifted fixed-width lines keep their mis-sliced values.
     """
-    routed = (lines.select("file_name", "line_no", "line")
-              .withColumn("_route", _route_column(routes))
-              .filter(F.col("_route").isNotNull()))
-    delimited_names = [r.name for r in routes if r.kind == "delimited"]
+    routed = _routed(lines.select("file_name", "line_no", "line"), routes)
+    delimited = ", ".join(sql_string(r.name) for r in routes if r.kind == "delimited") or "NULL"
     fixed_names = [r.name for r in routes if r.kind == "fixed"]
 
-    headers = broadcast_if_small(_header_positions(routed, routes), 1_000_000)
-    data = (routed
-            .filter(~(F.col("_route").isin(delimited_names) & (F.col("line_no") == 1)))
-            .join(headers, "file_name", "left"))
-
-    data = (data.withColumn("_parsed", _parse_delimited(F.col("line"), routes))
-            .withColumn("_fields", _field_array("_parsed")))
-
-    is_fixed = F.col("_route").isin(fixed_names)
-    out = []
-    for i, (name, start, width) in enumerate(ORDER_LINE_LAYOUT):
-        pos = F.col("_positions")[i]
-        delimited_value = F.when(pos > 0, F.get(F.col("_fields"), pos - 1))
-        raw = F.when(is_fixed, F.substring("line", start, width)).otherwise(delimited_value)
-        out.append(clean_text(raw).alias(name))
-    return data.select(*out,
-                       F.col("file_name").alias("ingest_file_name"),
-                       F.lit(ingested_at).cast("timestamp").alias("ingested_at"))
+    headers = broadcast_if_small(header_positions(routed, routes), MAX_BROADCAST_FILES)
+    data = (routed.filter(f"NOT (_route IN ({delimited}) AND line_no = 1)")
+            .join(headers, "file_name", "left")
+            .selectExpr("file_name", "line", "_route", "_positions",
+                        f"{_parse_sql(routes)} AS _parsed")
+            .selectExpr("file_name", "line", "_route", "_positions", f"{_FIELDS_SQL} AS _fields")
+            .selectExpr("file_name", f"{_raw_sql(fixed_names)} AS _raw")
+            .withColumn("_ingested_at", F.lit(ingested_at).cast("timestamp")))
+    record = ", ".join([_clean_sql(i, n) for i, n in enumerate(ORDER_LINE_FIELDS)]
+                       + ["file_name AS ingest_file_name", "_ingested_at AS ingested_at"])
+    # The record leaves through a generator: predicates of later steps stay
+    # above it instead of being pushed down into (and re-running) the parse.
+    return data.selectExpr(f"inline(array(struct({record})))")
 
 
 def route_filter(routes, name: str) -> Column:
