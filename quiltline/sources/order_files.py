@@ -14,14 +14,18 @@ from quiltline.functions.columns import month_key, strict_int
 from quiltline.schemas import STREAM_ORDER_SCHEMA
 
 
-def order_documents(files: DataFrame) -> DataFrame:
+def order_lines(files: DataFrame) -> DataFrame:
     """One row per non-empty body line that parses as a JSON object, with its
-    file name and the parsed order. Truncated or non-object lines give no row."""
+    file name. Truncated or non-object lines give no row."""
     lines = files.select("file_name", F.explode(F.split("body", "\n")).alias("line"))
-    lines = lines.filter(F.trim("line") != "")
-    return (lines
-            .filter(F.json_object_keys("line").isNotNull())
-            .select("file_name", F.from_json("line", STREAM_ORDER_SCHEMA).alias("o")))
+    return (lines.filter(F.trim("line") != "")
+            .filter(F.json_object_keys("line").isNotNull()))
+
+
+def order_documents(files: DataFrame) -> DataFrame:
+    """Each order line parsed with the declared order schema."""
+    return order_lines(files).select(
+        "file_name", F.from_json("line", STREAM_ORDER_SCHEMA).alias("o"))
 
 
 def orders_from_documents(docs: DataFrame, ingested_at) -> DataFrame:
