@@ -47,13 +47,17 @@ def compact(df: DataFrame, path: str, partition_by: list[str], size_bytes: int,
     writer.parquet(path)
 
 
-def rank_bucket(df: DataFrame, cols: list[str], buckets: int) -> DataFrame:
-    """Add ``_rank``: an order-preserving bucket of ``cols`` (0 .. buckets-1)
-    taken from Spark's range partitioner, which samples the data for even
-    boundaries. Partitioning on all of ``cols`` lets a single hot value of
-    the first column spread over several buckets instead of one task."""
-    return (df.repartitionByRange(buckets, *cols)
-            .withColumn("_rank", F.spark_partition_id().cast("long")))
+def rank_bucket(df: DataFrame, cols: list[str], partitions: int, bits: int) -> DataFrame:
+    """Add ``_rank``: an order-preserving bucket of ``cols`` in 0 .. 2^bits-1.
+
+    Spark's range partitioner samples the data for even boundaries; the
+    partition a row lands in is its rank bucket. ``partitions`` follows the
+    data size (one task per output file), not the bucket resolution, and
+    partitioning on all of ``cols`` lets a single hot value of the first
+    column spread over several tasks instead of one."""
+    scale = (1 << bits) / max(partitions, 1)
+    return (df.repartitionByRange(partitions, *cols)
+            .withColumn("_rank", F.floor(F.spark_partition_id() * F.lit(scale)).cast("long")))
 
 
 def interleave(x: Column, y: Column, bits: int = Z_BITS) -> Column:
@@ -62,8 +66,8 @@ def interleave(x: Column, y: Column, bits: int = Z_BITS) -> Column:
     z = F.lit(0).cast("long")
     for i in range(bits):
         z = (z
-             | F.shiftleft(F.shiftright(x, i).bitwiseAND(1), 2 * i + 1)
-             | F.shiftleft(F.shiftright(y, i).bitwiseAND(1), 2 * i))
+             .bitwiseOR(F.shiftleft(F.shiftright(x, i).bitwiseAND(1), 2 * i + 1))
+             .bitwiseOR(F.shiftleft(F.shiftright(y, i).bitwiseAND(1), 2 * i)))
     return z
 
 
@@ -87,7 +91,7 @@ def cluster(df: DataFrame, path: str, first: str, second: str, size_bytes: int,
     of the interleaved value."""
     n = max(min_files, files_for(size_bytes, target_bytes))
     lo, hi = df.agg(F.min(second), F.max(second)).first()
-    ranked = rank_bucket(df, [first, second], 1 << bits)
+    ranked = rank_bucket(df, [first, second], n, bits)
     y = scaled(F.col(second), lo if lo is not None else 0, hi if hi is not None else 0, bits)
     z = interleave(F.col("_rank"), y, bits)
     laid = (ranked.withColumn("_z", z).drop("_rank")

@@ -77,11 +77,10 @@ def feed_batch(changes: DataFrame, batch: int | None = None,
     return ch.latest_per_key(rows, ["batch_no", "user_id"], "change_id")
 
 
-CHANGE_VALUES = {
-    "user_first_touch_timestamp": ch.src("user_first_touch_timestamp"),
-    "email": ch.src("email"),
-    "updated": ch.src("changed_at"),
-}
+def change_values() -> dict:
+    """New values a labelled update or insert sets."""
+    return {"user_first_touch_timestamp": ch.src("user_first_touch_timestamp"),
+            "email": ch.src("email"), "updated": ch.src("changed_at")}
 
 
 def apply_feed_batches(spark: SparkSession, target: DataFrame, changes: DataFrame,
@@ -92,7 +91,7 @@ def apply_feed_batches(spark: SparkSession, target: DataFrame, changes: DataFram
     current = target
     for b in batches:
         batch = reduced.filter(F.col("batch_no") == b)
-        nxt = ch.apply_labelled_changes(current, batch, "user_id", "op", CHANGE_VALUES)
+        nxt = ch.apply_labelled_changes(current, batch, "user_id", "op", change_values())
         path = f"{folder}/v{b:04d}"
         write_table(nxt, path)
         current = spark.read.parquet(path).select(*USERS_COLUMNS)
