@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quiltline.functions.columns import strict_long
 from quiltline.operators import quality, star
-from quiltline.plans.orders import products, raw_order_lines
+from quiltline.plans.orders import ORDER_STAR_SQL, products, raw_order_lines
 from quiltline.schemas import (
     LINEAGE_COLUMNS, ORDER_LINE_FIELDS, ORDER_LINE_VALID_LENGTHS)
 from quiltline.session import new_run_dir, run_time, use_utc
@@ -73,3 +73,62 @@ def check_value_range(spark: SparkSession, data_dir: str) -> DataFrame:
     expected ranges."""
     use_utc(spark)
     return quality.value_ranges(products(spark, data_dir), ADJUSTMENT_RANGES)
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+
+def _null_profile_sql() -> str:
+    cols = [*ORDER_LINE_FIELDS, "ingest_file_name"]
+    parts = [f"SELECT '{c}' AS column_name, count(*) AS total_rows, count({c}) AS non_null, "
+             f"count(*) - count({c}) AS nulls FROM raw" for c in cols]
+    parts.append("SELECT 'ingested_at', count(*), count(*), 0 FROM raw")
+    return ORDER_STAR_SQL + "\nUNION ALL\n".join(parts)
+
+
+def _hygiene_sql() -> str:
+    parts = [f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} <> trim({c})) AS padded, "
+             f"count(*) FILTER (WHERE {c} = '') AS empty, "
+             f"count(*) FILTER (WHERE lower({c}) = 'null') AS null_text FROM raw"
+             for c in ORDER_LINE_FIELDS]
+    return ORDER_STAR_SQL + "\nUNION ALL\n".join(parts)
+
+
+def _lengths_sql() -> str:
+    parts = []
+    for c, lengths in ORDER_LINE_VALID_LENGTHS.items():
+        ok = ", ".join(str(n) for n in lengths)
+        parts.append(f"SELECT ingest_file_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} "
+                     f"IS NOT NULL AND length(trim({c})) NOT IN ({ok})) AS bad_values "
+                     f"FROM raw GROUP BY 1")
+    return ORDER_STAR_SQL + "\nUNION ALL\n".join(parts)
+
+
+CHECK_NULL_PROFILE_SQL = _null_profile_sql()
+CHECK_STRING_HYGIENE_SQL = _hygiene_sql()
+CHECK_LENGTHS_SQL = _lengths_sql()
+
+CHECK_LINEAGE_SQL = ORDER_STAR_SQL + """
+SELECT CAST(regexp_extract(ingest_file_name, '/orders/([0-9]{4})/', 1) AS INTEGER) AS file_year,
+       count(*) AS lines,
+       count(*) FILTER (WHERE regexp_matches(submitted_at, '^[+-]?[0-9]+$')
+           AND year(make_timestamp(CAST(submitted_at AS BIGINT) * 1000000))
+               <> CAST(regexp_extract(ingest_file_name, '/orders/([0-9]{4})/', 1) AS INTEGER)) AS wrong_year,
+       count(*) FILTER (WHERE submitted_at IS NULL
+                        OR NOT regexp_matches(submitted_at, '^[+-]?[0-9]+$')) AS unreadable,
+       CAST(0 AS BIGINT) AS stale_ingest
+FROM raw GROUP BY 1
+"""
+
+CHECK_UNIQUE_KEY_SQL = ORDER_STAR_SQL + """
+SELECT sales_rep_id, count(*) AS rows FROM sales_reps GROUP BY 1 HAVING count(*) > 1
+"""
+
+CHECK_VALUE_RANGE_SQL = ORDER_STAR_SQL + """
+SELECT 'color_adj' AS column_name, min(color_adj) AS observed_min, max(color_adj) AS observed_max,
+       1.0::DOUBLE AS expected_min, 1.1::DOUBLE AS expected_max,
+       min(color_adj) >= 1.0 AND max(color_adj) <= 1.1 AS in_range FROM products
+UNION ALL
+SELECT 'size_adj', min(size_adj), max(size_adj), 0.9::DOUBLE, 1.0::DOUBLE,
+       min(size_adj) >= 0.9 AND max(size_adj) <= 1.0 FROM products
+"""

@@ -170,3 +170,139 @@ __all__ = [
     "build_line_items", "build_products", "build_product_line_items", "read_orders",
     "read_line_items", "ORDERS_COLUMNS", "LINE_ITEMS_COLUMNS",
 ]
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+# The order star stated in SQL over the landing tables, as an independent
+# statement of what the jobs compute. Used by tests to check the Spark plans.
+
+def _raw_order_lines_sql() -> str:
+    from quiltline.functions.columns import python_normalize_name
+    from quiltline.schemas import ORDER_LINE_LAYOUT
+    picks = []
+    for name, start, width in ORDER_LINE_LAYOUT:
+        key = python_normalize_name(name)
+        picks.append(f"CASE WHEN route = 'fixed' THEN substring(line, {start}, {width}) "
+                     f"ELSE fields[list_position(names, '{key}')] END AS {name}")
+    cleaned = [f"CASE WHEN trim({n}) IN ('', 'null') THEN NULL ELSE trim({n}) END AS {n}"
+               for n, _, _ in ORDER_LINE_LAYOUT]
+    return f"""
+routed AS (
+  SELECT file_name, line_no, line,
+         CASE WHEN regexp_matches(file_name, '/2017/[^/]*\\.txt$') THEN 'fixed'
+              WHEN regexp_matches(file_name, '/2018/') THEN 'tab'
+              WHEN regexp_matches(file_name, '/2019/') THEN 'comma' END AS route
+  FROM order_batch_lines
+), split AS (
+  SELECT *, CASE route
+      WHEN 'tab' THEN string_split(line, chr(9))
+      WHEN 'comma' THEN list_transform(
+          regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+          lambda f: CASE WHEN f LIKE '"%' THEN replace(f[2:-2], '""', '"') ELSE f END)
+    END AS fields
+  FROM routed WHERE route IS NOT NULL
+), headers AS (
+  SELECT file_name, list_transform(fields, lambda h: lower(replace(trim(h), '_', ''))) AS names
+  FROM split WHERE route <> 'fixed' AND line_no = 1
+), picked AS (
+  SELECT s.file_name, s.line, s.route, s.fields, h.names
+  FROM split s LEFT JOIN headers h USING (file_name)
+  WHERE NOT (s.route <> 'fixed' AND s.line_no = 1)
+), raw_values AS (
+  SELECT file_name, {', '.join(picks)} FROM picked
+), raw AS (
+  SELECT {', '.join(cleaned)}, file_name AS ingest_file_name FROM raw_values
+)"""
+
+
+_INT = "CASE WHEN regexp_matches({c}, '^[+-]?[0-9]+$') THEN TRY_CAST({c} AS {t}) END"
+_DEC = "CASE WHEN regexp_matches({c}, '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$') THEN TRY_CAST({c} AS DECIMAL(10,2)) END"
+_XML_TEXT = ("NULLIF(regexp_replace(replace(replace(replace(replace(replace("
+             "regexp_extract(xml, '(?s)<{tag}>(.*?)</{tag}>', 1), '&lt;', '<'), '&gt;', '>'), "
+             "'&quot;', '\"'), '&apos;', ''''), '&amp;', '&'), '^\\s+|\\s+$', '', 'g'), '')")
+_XML_ATTR = "NULLIF(regexp_extract(xml, '(?s){tag}=\"([^\"]*)\"', 1), '')"
+
+ORDER_STAR_SQL = "WITH " + _raw_order_lines_sql().strip() + f""",
+orders_batch AS (
+  SELECT submitted_at, strftime(submitted_at, '%Y-%m') AS submitted_yyyy_mm, order_id, customer_id,
+         sales_rep_id, shipping_address_attention, shipping_address_address,
+         shipping_address_city, shipping_address_state, shipping_address_zip,
+         min(ingest_file_name) AS ingest_file_name
+  FROM (SELECT CASE WHEN regexp_matches(submitted_at, '^[+-]?[0-9]+$')
+                    THEN make_timestamp(TRY_CAST(submitted_at AS BIGINT) * 1000000) END AS submitted_at,
+               order_id, customer_id, sales_rep_id, shipping_address_attention,
+               shipping_address_address, shipping_address_city, shipping_address_state,
+               {_INT.format(c='shipping_address_zip', t='INTEGER')} AS shipping_address_zip,
+               ingest_file_name FROM raw)
+  GROUP BY ALL
+), stream_docs AS (
+  SELECT file_name, line FROM (
+    SELECT file_name, unnest(string_split(body, chr(10))) AS line FROM order_stream_files)
+  WHERE trim(line) <> '' AND json_valid(line) AND json_type(line) = 'OBJECT'
+), orders_stream AS (
+  SELECT ts AS submitted_at, strftime(ts, '%Y-%m') AS submitted_yyyy_mm,
+         line->>'$.orderId' AS order_id, line->>'$.customerId' AS customer_id,
+         line->>'$.salesRepId' AS sales_rep_id,
+         line->>'$.shippingAddress.attention' AS shipping_address_attention,
+         line->>'$.shippingAddress.address' AS shipping_address_address,
+         line->>'$.shippingAddress.city' AS shipping_address_city,
+         line->>'$.shippingAddress.state' AS shipping_address_state,
+         {_INT.format(c="trim(line->>'$.shippingAddress.zip')", t='INTEGER')} AS shipping_address_zip,
+         file_name AS ingest_file_name
+  FROM (SELECT *, timezone('UTC', TRY_CAST(trim(line->>'$.submittedAt') AS TIMESTAMPTZ)) AS ts
+        FROM stream_docs)
+), orders_all AS (
+  SELECT * FROM orders_batch UNION ALL SELECT * FROM orders_stream
+), line_items_batch AS (
+  SELECT order_id, product_id,
+         {_INT.format(c='product_quantity', t='INTEGER')} AS product_quantity,
+         {_DEC.format(c='product_sold_price')} AS product_sold_price, ingest_file_name
+  FROM raw
+), line_items_stream AS (
+  SELECT order_id, p->>'productId' AS product_id,
+         {_INT.format(c="trim(p->>'quantity')", t='INTEGER')} AS product_quantity,
+         TRY_CAST(trim(p->>'soldPrice') AS DECIMAL(10,2)) AS product_sold_price,
+         file_name AS ingest_file_name
+  FROM (SELECT file_name, line->>'$.orderId' AS order_id,
+               unnest(json_extract(line, '$.products[*]')) AS p FROM stream_docs)
+), line_items_all AS (
+  SELECT * FROM line_items_batch UNION ALL SELECT * FROM line_items_stream
+), products AS (
+  SELECT * FROM (
+    SELECT {_XML_ATTR.format(tag='product_id')} AS product_id,
+           {_XML_TEXT.format(tag='color')} AS color,
+           {_XML_TEXT.format(tag='model_name')} AS model_name,
+           {_XML_TEXT.format(tag='model_number')} AS model_number,
+           {_XML_TEXT.format(tag='size')} AS size,
+           TRY_CAST({_XML_ATTR.format(tag='base_price')} AS DOUBLE) AS base_price,
+           TRY_CAST({_XML_ATTR.format(tag='color_adj')} AS DOUBLE) AS color_adj,
+           TRY_CAST({_XML_ATTR.format(tag='size_adj')} AS DOUBLE) AS size_adj,
+           TRY_CAST({_XML_TEXT.format(tag='usd')} AS DOUBLE) AS price
+    FROM catalog_xml)
+  WHERE price IS NOT NULL
+), sales_reps AS (
+  SELECT sales_rep_id,
+         {_INT.format(c="replace(sales_rep_ssn, '-', '')", t='BIGINT')} AS sales_rep_ssn,
+         sales_rep_first_name, sales_rep_last_name, sales_rep_address, sales_rep_city,
+         sales_rep_state, {_INT.format(c='sales_rep_zip', t='INTEGER')} AS sales_rep_zip,
+         strpos(sales_rep_ssn, '-') > 0 AS _error_ssn_format
+  FROM raw GROUP BY ALL
+), sales_lines AS (
+  SELECT o.order_id, o.submitted_at, o.shipping_address_state, li.product_id,
+         li.product_quantity, li.product_sold_price,
+         li.product_sold_price * li.product_quantity AS amount
+  FROM orders_all o JOIN line_items_all li ON o.order_id = li.order_id
+)
+"""
+
+BUILD_PRODUCTS_SQL = ORDER_STAR_SQL + "SELECT * FROM products"
+
+BUILD_PRODUCT_LINE_ITEMS_SQL = ORDER_STAR_SQL + """
+SELECT li.order_id, li.product_id, li.product_quantity, li.product_sold_price,
+       p.color, p.model_name, p.model_number, p.size,
+       CAST(p.base_price AS DECIMAL(10,2)) AS base_price,
+       CAST(p.color_adj AS DECIMAL(10,1)) AS color_adj,
+       CAST(p.size_adj AS DECIMAL(10,2)) AS size_adj,
+       CAST(p.price AS DECIMAL(10,2)) AS price
+FROM line_items_batch li JOIN products p ON li.product_id = p.product_id
+"""
