@@ -219,3 +219,111 @@ def cluster_events(spark: SparkSession, data_dir: str,
     size = layout.input_bytes(e)
     layout.cluster(e, f"{run}/events", "user_id", "event_timestamp", size, target_bytes)
     return spark.read.parquet(f"{run}/events").select(*WEB_EVENT_COLUMNS)
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+EVENTS_FLATTEN_SQL = """
+SELECT user_id, event_name, make_timestamp(event_timestamp) AS event_time,
+       geo.city AS city, geo.state AS state,
+       ecommerce.purchase_revenue_in_usd AS purchase_revenue_in_usd,
+       ecommerce.total_item_quantity AS total_item_quantity,
+       ecommerce.unique_items AS unique_items, CAST(len(items) AS INTEGER) AS item_count
+FROM web_events
+"""
+
+EVENT_COUNTS_SQL = "SELECT event_name, geo.state AS state, count(*) AS events FROM web_events GROUP BY 1, 2"
+
+EVENT_DAY_HOUR_SQL = """
+SELECT CAST(ts AS DATE) AS event_date, CAST(hour(ts) AS INTEGER) AS hour,
+       dayname(ts) AS day_name, monthname(ts) AS month_name,
+       count(*) AS events, count(DISTINCT user_id) AS users
+FROM (SELECT user_id, make_timestamp(event_timestamp) AS ts FROM web_events)
+GROUP BY 1, 2, 3, 4
+"""
+
+EVENT_REVENUE_BY_SOURCE_SQL = """
+SELECT traffic_source, count(*) AS purchases, sum(r) AS total_revenue, avg(r) AS avg_revenue,
+       min(r) AS min_revenue, max(r) AS max_revenue
+FROM (SELECT traffic_source, ecommerce.purchase_revenue_in_usd AS r FROM web_events
+      WHERE event_name = 'purchase')
+GROUP BY 1
+"""
+
+EVENT_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS column_name, count(x) AS count, avg(x) AS mean, stddev_samp(x) AS stddev, "
+    f"min(x) AS min, max(x) AS max FROM (SELECT CAST({path} AS DOUBLE) AS x FROM web_events)"
+    for name, path in SUMMARY_COLUMNS.items())
+
+MAC_EVENTS_SQL = """
+SELECT user_id, make_timestamp(event_timestamp) AS event_timestamp FROM web_events
+WHERE device = 'macOS' ORDER BY web_events.event_timestamp, user_id
+"""
+
+CHECKOUT_FUNNEL_SQL = """
+SELECT traffic_source,
+       count(DISTINCT user_id) FILTER (WHERE event_name = 'cart') AS cart_users,
+       count(DISTINCT user_id) FILTER (WHERE event_name = 'checkout') AS checkout_users,
+       count(DISTINCT user_id) FILTER (WHERE event_name = 'purchase') AS purchase_users
+FROM web_events GROUP BY 1
+"""
+
+REVENUE_STATISTICS_SQL = """
+SELECT count(*) AS n, stddev_samp(r) AS stddev_samp, var_pop(r) AS var_pop, corr(q, r) AS corr
+FROM (SELECT ecommerce.purchase_revenue_in_usd AS r,
+             CAST(ecommerce.total_item_quantity AS DOUBLE) AS q
+      FROM web_events WHERE event_name = 'purchase')
+WHERE r IS NOT NULL AND q IS NOT NULL
+"""
+
+USER_EVENT_HISTORY_SQL = """
+WITH n AS (SELECT user_id, list_sort(list_distinct(list(event_name))) AS event_history
+           FROM web_events GROUP BY 1),
+i AS (SELECT user_id, list_sort(list_distinct(list(it.item_id))) AS cart_history
+      FROM (SELECT user_id, unnest(items) AS it FROM web_events) GROUP BY 1)
+SELECT n.user_id, n.event_history, coalesce(i.cart_history, []::VARCHAR[]) AS cart_history
+FROM n LEFT JOIN i ON n.user_id = i.user_id
+"""
+
+_ITEMS_TYPE = ('[{"coupon":"VARCHAR","item_id":"VARCHAR","item_name":"VARCHAR",'
+               '"item_revenue_in_usd":"DOUBLE","price_in_usd":"DOUBLE","quantity":"BIGINT"}]')
+
+DECODE_EVENT_ENVELOPES_SQL = f"""
+SELECT topic, "partition", "offset", make_timestamp("timestamp" * 1000) AS broker_time,
+       decode(key) AS key, txt->>'$.user_id' AS user_id, txt->>'$.device' AS device,
+       txt->>'$.event_name' AS event_name,
+       TRY_CAST(txt->>'$.event_timestamp' AS BIGINT) AS event_timestamp,
+       TRY_CAST(txt->>'$.event_previous_timestamp' AS BIGINT) AS event_previous_timestamp,
+       txt->>'$.traffic_source' AS traffic_source,
+       txt->>'$.geo.city' AS geo_city, txt->>'$.geo.state' AS geo_state,
+       TRY_CAST(txt->>'$.ecommerce.purchase_revenue_in_usd' AS DOUBLE) AS purchase_revenue_in_usd,
+       TRY_CAST(txt->>'$.ecommerce.total_item_quantity' AS BIGINT) AS total_item_quantity,
+       TRY_CAST(txt->>'$.ecommerce.unique_items' AS BIGINT) AS unique_items,
+       from_json(json_extract(txt, '$.items'), '{_ITEMS_TYPE}') AS items,
+       TRY_CAST(txt->>'$.user_first_touch_timestamp' AS BIGINT) AS user_first_touch_timestamp
+FROM (SELECT *, decode(value) AS txt FROM event_envelopes)
+WHERE json_valid(txt) AND json_type(txt) = 'OBJECT'
+"""
+
+DEDUPE_EVENT_RECORDS_SQL = ("SELECT DISTINCT ON (topic, \"partition\", \"offset\") * FROM ("
+                            + DECODE_EVENT_ENVELOPES_SQL + ")")
+
+LOAD_EVENT_FEED_SQL = DECODE_EVENT_ENVELOPES_SQL
+
+PURCHASE_ENVELOPES_SQL = """
+SELECT decode(key) AS key, "offset", txt->>'$.user_id' AS user_id,
+       TRY_CAST(txt->>'$.ecommerce.purchase_revenue_in_usd' AS DOUBLE) AS revenue
+FROM (SELECT *, decode(value) AS txt FROM event_envelopes)
+WHERE json_valid(txt) AND json_type(txt) = 'OBJECT' AND txt->>'$.event_name' = 'purchase'
+ORDER BY key ASC NULLS FIRST, "offset"
+"""
+
+UNION_EVENT_SOURCES_SQL = f"""
+SELECT 'web' AS source, user_id, event_name, event_timestamp, device, traffic_source,
+       geo.state AS state FROM web_events
+UNION ALL
+SELECT 'feed', user_id, event_name, event_timestamp, device, traffic_source, geo_state
+FROM ({DECODE_EVENT_ENVELOPES_SQL})
+"""
+
+CLUSTER_EVENTS_SQL = "SELECT * FROM web_events"

@@ -55,3 +55,28 @@ def item_size_label(spark: SparkSession, data_dir: str) -> DataFrame:
     name = udfs.register_sql_function(spark, udfs.SIZE_LABEL_SQL, SIZE_LABEL_FUNCTION)
     items = read_input(spark, data_dir, "shop_items")
     return items.select("item_id", F.expr(f"{name}(item_id)").alias("size_label"))
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+EMAIL_FIRST_LETTER_SQL = """
+SELECT email, CASE WHEN email IS NULL OR email = '' THEN NULL ELSE substring(email, 1, 1) END AS first_letter
+FROM shop_users
+"""
+
+ITEM_SALE_ANNOUNCEMENT_SQL = """
+SELECT item_id, 'The ' || name || ' is on sale for $'
+       || CAST(CAST(round(CAST(trunc(price) AS BIGINT) * 0.8) AS BIGINT) AS VARCHAR) AS announcement
+FROM shop_items
+"""
+
+ITEM_SIZE_LABEL_SQL = """
+SELECT item_id, CASE
+  WHEN starts_with(item_id, 'MT_') AND ends_with(item_id, '_K') THEN 'king mattress'
+  WHEN starts_with(item_id, 'MT_') AND ends_with(item_id, '_Q') THEN 'queen mattress'
+  WHEN starts_with(item_id, 'MT_') THEN 'other mattress'
+  WHEN starts_with(item_id, 'PW_') AND ends_with(item_id, '_K') THEN 'king pillow'
+  WHEN starts_with(item_id, 'PW_') THEN 'standard pillow'
+  ELSE 'unknown' END AS size_label
+FROM shop_items
+"""

@@ -303,3 +303,102 @@ def history_prune(spark: SparkSession, data_dir: str) -> DataFrame:
     history = history_table(spark, data_dir)
     kept, _ = hist.prune(history, "user_id", PRUNE_NOW, PRUNE_RETAIN)
     return kept.select(*HISTORY_COLUMNS)
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+CLEAN_USERS_CTE_SQL = """
+WITH clean AS (
+  SELECT user_id, user_first_touch_timestamp, max(email) AS email, max(updated) AS updated
+  FROM shop_users WHERE user_id IS NOT NULL GROUP BY 1, 2
+)"""
+
+_LATEST_CHANGE = """
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY batch_no, user_id ORDER BY change_id DESC) AS rn
+    FROM user_changes WHERE user_id IS NOT NULL AND {where}) WHERE rn = 1"""
+
+CLEAN_USERS_SQL = CLEAN_USERS_CTE_SQL + """
+SELECT user_id, user_first_touch_timestamp, email, updated,
+       make_timestamp(user_first_touch_timestamp) AS first_touch,
+       CAST(make_timestamp(user_first_touch_timestamp) AS DATE) AS first_touch_date,
+       strftime(make_timestamp(user_first_touch_timestamp), '%H:%M:%S.%f') AS first_touch_time,
+       CASE WHEN strpos(email, '@') > 0 THEN regexp_extract(email, '^.*@(.*)$', 1) END AS email_domain
+FROM clean
+"""
+
+USERS_DISTINCT_ROWS_SQL = "SELECT DISTINCT user_id, user_first_touch_timestamp, email, updated FROM shop_users"
+
+EMAIL_DOMAINS_SQL = """
+SELECT lower(CASE WHEN strpos(email, '@') > 0 THEN regexp_extract(email, '^.*@(.*)$', 1) END) AS domain,
+       count(DISTINCT user_id) AS users
+FROM shop_users WHERE user_id IS NOT NULL AND email IS NOT NULL GROUP BY 1
+"""
+
+CHECK_DEPENDENCY_SQL = """
+SELECT user_id, count(DISTINCT email) AS emails FROM shop_users
+WHERE user_id IS NOT NULL AND email IS NOT NULL GROUP BY 1 HAVING count(DISTINCT email) > 1
+"""
+
+FILL_MISSING_EMAILS_SQL = """
+SELECT user_id, user_first_touch_timestamp,
+       CASE WHEN email IS NULL THEN 'unknown@none.invalid'
+            WHEN email = 'crawler.ops@corp.example.com' THEN 'bot@none.invalid' ELSE email END AS email,
+       updated
+FROM shop_users
+WHERE NOT (user_id IS NULL AND user_first_touch_timestamp IS NULL AND email IS NULL AND updated IS NULL)
+"""
+
+MERGE_UPSERT_USERS_SQL = CLEAN_USERS_CTE_SQL + ", src AS (" + _LATEST_CHANGE.format(
+    where="batch_no = 1 AND op IN ('insert', 'update')") + """)
+SELECT c.user_id, c.user_first_touch_timestamp,
+       CASE WHEN s.user_id IS NOT NULL AND c.email IS NULL AND s.email IS NOT NULL
+            THEN s.email ELSE c.email END AS email,
+       CASE WHEN s.user_id IS NOT NULL AND c.email IS NULL AND s.email IS NOT NULL
+            THEN s.changed_at ELSE c.updated END AS updated
+FROM clean c LEFT JOIN src s ON c.user_id = s.user_id
+UNION ALL
+SELECT s.user_id, s.user_first_touch_timestamp, s.email, s.changed_at FROM src s
+WHERE NOT EXISTS (SELECT 1 FROM clean c WHERE c.user_id = s.user_id)
+"""
+
+MERGE_INSERT_NEW_USERS_SQL = CLEAN_USERS_CTE_SQL + """
+SELECT * FROM clean
+UNION ALL
+SELECT s.user_id, s.user_first_touch_timestamp, s.email, s.changed_at FROM user_changes s
+WHERE s.op = 'insert' AND s.user_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM clean c WHERE c.user_id = s.user_id)
+"""
+
+MERGE_USERS_NEW_COLUMN_SQL = CLEAN_USERS_CTE_SQL + ", src AS (" + _LATEST_CHANGE.format(
+    where="batch_no = 2 AND op IN ('insert', 'update')") + """)
+SELECT CASE WHEN s.user_id IS NOT NULL THEN s.user_id ELSE c.user_id END AS user_id,
+       CASE WHEN s.user_id IS NOT NULL THEN s.user_first_touch_timestamp
+            ELSE c.user_first_touch_timestamp END AS user_first_touch_timestamp,
+       CASE WHEN s.user_id IS NOT NULL THEN s.email ELSE c.email END AS email,
+       CASE WHEN s.user_id IS NOT NULL THEN s.changed_at ELSE c.updated END AS updated,
+       s.batch_no AS batch_no
+FROM clean c FULL OUTER JOIN src s ON c.user_id = s.user_id
+"""
+
+LOWERCASE_EMAILS_SQL = CLEAN_USERS_CTE_SQL + """
+SELECT user_id, user_first_touch_timestamp,
+       CASE WHEN email <> lower(email) THEN lower(email) ELSE email END AS email,
+       CASE WHEN email <> lower(email) THEN TIMESTAMPTZ '2020-09-01 00:00:00+00' ELSE updated END AS updated
+FROM clean
+"""
+
+DELETE_EARLY_USERS_SQL = CLEAN_USERS_CTE_SQL + """
+SELECT * FROM clean WHERE NOT coalesce(user_first_touch_timestamp < 1580515200000000, false)
+"""
+
+USERS_CHANGES_FULL_JOIN_SQL = """
+WITH l AS (SELECT DISTINCT user_id FROM shop_users WHERE user_id IS NOT NULL),
+r AS (SELECT user_id, count(*) AS changes, count(*) FILTER (WHERE op = 'delete') AS deletes,
+             count(*) FILTER (WHERE op = 'insert') AS inserts
+      FROM user_changes WHERE user_id IS NOT NULL GROUP BY 1)
+SELECT coalesce(l.user_id, r.user_id) AS user_id, l.user_id IS NOT NULL AS in_users,
+       coalesce(r.changes, 0) AS changes, coalesce(r.deletes, 0) AS deletes,
+       l.user_id IS NULL AND coalesce(r.changes, 0) > 0 AND coalesce(r.inserts, 0) = 0 AS unknown_update
+FROM l FULL OUTER JOIN r ON l.user_id = r.user_id
+"""
