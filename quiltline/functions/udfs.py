@@ -7,7 +7,6 @@ SQL functions are inlined by the optimiser like any expression, and the
 pandas variant moves whole Arrow batches instead of single rows.
 """
 
-from __future__ import annotations
 
 import pandas as pd
 from pyspark.sql import SparkSession
@@ -16,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
-def _first_letter(text: str | None) -> str | None:
+def _first_letter(text):
     """First character (code point) of a text; null for null or empty."""
     return text[0] if text else None
 
