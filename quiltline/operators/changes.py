@@ -91,17 +91,41 @@ def merge_insert_only(target: DataFrame, source: DataFrame, keys: list[str],
 
 
 def apply_labelled_changes(target: DataFrame, changes: DataFrame, key: str,
-                           op_col: str, values: dict[str, Column]) -> DataFrame:
+                           op_col: str, values: dict[str, Column],
+                           broadcast: bool = False) -> DataFrame:
     """Apply one batch of labelled changes (at most one per key).
 
     Matched rows: ``update`` replaces the valued columns, ``delete`` removes
     the rows, ``insert`` leaves them. Unmatched changes: ``insert`` adds a
     row; ``update`` and ``delete`` are ignored.
+
+    With ``broadcast`` (for a batch whose size the caller has checked) the
+    target is never shuffled: it is joined map-side with the broadcast batch,
+    and the keys the batch matched are found with a broadcast semi-join over
+    the target's key column alone. Otherwise both sides meet in a full outer
+    join.
     """
     cols = target.columns
-    t = target.withColumn("_in_target", F.lit(True))
     c = changes.select(*[F.col(x).alias(SOURCE_PREFIX + x) for x in changes.columns],
                        F.lit(True).alias("_in_source"))
+    if broadcast:
+        c = F.broadcast(c)
+        j = target.join(c, target[key] == c[SOURCE_PREFIX + key], "left")
+        in_s = F.coalesce("_in_source", F.lit(False))
+        op = src(op_col)
+        kept = (j.filter(~(in_s & (op == "delete")))
+                .select(*[F.when(in_s & (op == "update"), values[x]).otherwise(F.col(x)).alias(x)
+                          if x in values else F.col(x) for x in cols]))
+        batch_keys = F.broadcast(changes.select(F.col(key).alias("_k")).distinct())
+        matched = (target.select(F.col(key).alias("_k"))
+                   .join(batch_keys, "_k", "left_semi").distinct())
+        new = (changes.filter(F.col(op_col) == "insert")
+               .join(matched, changes[key] == matched["_k"], "left_anti"))
+        new = new.select(*[F.col(x).alias(SOURCE_PREFIX + x) for x in changes.columns])
+        added = new.select(*[(values[x] if x in values else src(x))
+                             .cast(target.schema[x].dataType).alias(x) for x in cols])
+        return kept.unionByName(added)
+    t = target.withColumn("_in_target", F.lit(True))
     j = t.join(c, t[key] == c[SOURCE_PREFIX + key], "full")
     in_t = F.coalesce("_in_target", F.lit(False))
     in_s = F.coalesce("_in_source", F.lit(False))

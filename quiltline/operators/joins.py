@@ -25,6 +25,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if probe <= max_rows else df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's cores when its scan yields fewer
+    partitions than that, before a CPU-heavy per-row step such as text or
+    JSON parsing. A large input already has one task per split and is left
+    as it is, so this never adds a shuffle at scale."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def join_lookup(fact: DataFrame, lookup: DataFrame, on, how: str = "inner",
                 max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Join a large table with a lookup table, broadcasting the lookup only

@@ -22,7 +22,8 @@ from quiltline.sinks.tables import LOAD_ID, read_table, with_load_id, write_tabl
 from quiltline.sources.catalog import build_products as parse_products
 from quiltline.sources.order_files import (
     line_items_from_documents, order_documents, orders_from_documents)
-from quiltline.sources.order_lines import DEFAULT_ROUTES, parse_order_lines, route_filter
+from quiltline.sources.order_lines import (
+    DEFAULT_ROUTES, file_headers, parse_order_lines, route_filter)
 
 RAW_TABLE = "raw_order_lines"
 
@@ -91,9 +92,10 @@ def load_raw_table(spark: SparkSession, data_dir: str, path: str,
     """Write the raw table format by format: the first route overwrites, the
     others append. Each write reads only its own files' lines."""
     lines = read_input(spark, data_dir, "order_batch_lines")
+    headers = file_headers(lines, routes)
     for i, route in enumerate(routes):
         part = lines.filter(route_filter(routes, route.name))
-        write_table(parse_order_lines(part, ingested_at, routes), path,
+        write_table(parse_order_lines(part, ingested_at, routes, headers), path,
                     mode="overwrite" if i == 0 else "append")
     return spark.read.parquet(path)
 

@@ -38,6 +38,8 @@ LOWERCASE_RUN_TIME = datetime(2020, 9, 1, tzinfo=UTC)
 EARLY_USER_CUTOFF = datetime(2020, 2, 1, tzinfo=UTC)
 MISSING_EMAIL = "unknown@none.invalid"
 RETIRED_EMAILS = {"crawler.ops@corp.example.com": "bot@none.invalid"}
+# Largest change batch applied by broadcasting it to the target's tasks.
+MAX_BROADCAST_CHANGES = 1_000_000
 
 
 # ------------------------------------------------------------ operators
@@ -86,12 +88,22 @@ def change_values() -> dict:
 def apply_feed_batches(spark: SparkSession, target: DataFrame, changes: DataFrame,
                        batches, folder: str) -> DataFrame:
     """Apply change batches in order, writing each version's contents; the
-    next batch reads the version just written."""
-    reduced = feed_batch(changes)
+    next batch reads the version just written.
+
+    The feed is reduced (one change per batch and user) once and stored. When
+    the largest batch is small enough to broadcast, every batch is applied
+    without shuffling the target."""
+    reduced_path = f"{folder}/feed"
+    write_table(feed_batch(changes).filter(F.col("batch_no").isin(list(batches))), reduced_path,
+                partition_by=["batch_no"])
+    reduced = spark.read.parquet(reduced_path)
+    largest = reduced.groupBy("batch_no").count().agg(F.max("count")).first()[0] or 0
+    broadcast = largest <= MAX_BROADCAST_CHANGES
     current = target
     for b in batches:
         batch = reduced.filter(F.col("batch_no") == b)
-        nxt = ch.apply_labelled_changes(current, batch, "user_id", "op", change_values())
+        nxt = ch.apply_labelled_changes(current, batch, "user_id", "op", change_values(),
+                                        broadcast=broadcast)
         path = f"{folder}/v{b:04d}"
         write_table(nxt, path)
         current = spark.read.parquet(path).select(*USERS_COLUMNS)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quiltline.operators.joins import spread
 from quiltline.schemas import DECODED_EVENT_COLUMNS, EVENT_JSON_SCHEMA
 
 
@@ -27,6 +28,8 @@ def decode(envelopes: DataFrame) -> DataFrame:
     """One flat, typed event per envelope whose value is a JSON object;
     redelivered copies stay separate rows."""
     text = value_text()
+    if not envelopes.isStreaming:
+        envelopes = spread(envelopes)
     rows = envelopes.filter(parses(text)).select(
         "topic", "partition", "offset",
         F.timestamp_millis("timestamp").alias("broker_time"),

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quiltline.functions.columns import month_key, strict_int
+from quiltline.operators.joins import spread
 from quiltline.schemas import STREAM_ORDER_SCHEMA
 
 
@@ -18,6 +19,8 @@ def order_lines(files: DataFrame) -> DataFrame:
     """One row per non-empty body line that parses as a JSON object, with its
     file name. Truncated or non-object lines give no row."""
     lines = files.select("file_name", F.explode(F.split("body", "\n")).alias("line"))
+    if not files.isStreaming:
+        lines = spread(lines)
     return (lines.filter(F.trim("line") != "")
             .filter(F.json_object_keys("line").isNotNull()))
 

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quiltline.functions.columns import python_normalize_name
-from quiltline.operators.joins import broadcast_if_small
+from quiltline.operators.joins import broadcast_if_small, spread
 from quiltline.schemas import ORDER_LINE_FIELDS, ORDER_LINE_LAYOUT
 
 # Widest delimited line the parser keeps fields of; extra fields are ignored.
@@ -95,16 +95,13 @@ def _positions_sql() -> str:
     return f"array({items})"
 
 
-def _raw_sql(fixed_names: list[str]) -> str:
-    sliced = ", ".join(f"substring(line, {start}, {width})" for _, start, width in ORDER_LINE_LAYOUT)
+def _field_sql(i: int, name: str, start: int, width: int, fixed_names: list[str]) -> str:
+    """One field: its slice on fixed-width lines, else the delimited field at
+    the header's position; trimmed, with empty and ``null`` text as null."""
     fixed = ", ".join(sql_string(n) for n in fixed_names) or "NULL"
-    return (f"CASE WHEN _route IN ({fixed}) THEN array({sliced}) "
-            f"ELSE transform(_positions, p -> CASE WHEN p > 0 THEN get(_fields, p - 1) END) END")
-
-
-def _clean_sql(i: int, name: str) -> str:
-    value = f"trim(_raw[{i}])"
-    return f"CASE WHEN {value} NOT IN ('', 'null') THEN {value} END AS {name}"
+    raw = (f"CASE WHEN _route IN ({fixed}) THEN substring(line, {start}, {width}) "
+           f"ELSE get(_fields, _positions[{i}] - 1) END")
+    return f"nullif(nullif(trim({raw}), ''), 'null') AS {name}"
 
 
 def _routed(lines: DataFrame, routes) -> DataFrame:
@@ -124,27 +121,37 @@ def header_positions(routed: DataFrame, routes) -> DataFrame:
             .selectExpr("file_name", f"{_positions_sql()} AS _positions"))
 
 
+def file_headers(lines: DataFrame, routes=DEFAULT_ROUTES) -> DataFrame:
+    """Header positions of every delimited file, marked for broadcast when the
+    number of files is proven small. Reads only the first line of each file."""
+    routed = _routed(lines.select("file_name", "line_no", "line").filter("line_no = 1"), routes)
+    return broadcast_if_small(header_positions(routed, routes), MAX_BROADCAST_FILES)
+
+
 def parse_order_lines(lines: DataFrame, ingested_at: datetime,
-                      routes=DEFAULT_ROUTES) -> DataFrame:
+                      routes=DEFAULT_ROUTES, headers: DataFrame | None = None) -> DataFrame:
     """Raw order lines: the 19 fields as trimmed text (empty and ``null``
     become null), one row per data line, plus the source file and ingest time.
 
     No repair, casting or deduplication happens here: repeated lines stay
     repeated and shifted fixed-width lines keep their mis-sliced values.
+    ``headers`` (from ``file_headers``) may be passed when several parses
+    share the same files.
     """
-    routed = _routed(lines.select("file_name", "line_no", "line"), routes)
+    if headers is None:
+        headers = file_headers(lines, routes)
+    routed = _routed(spread(lines.select("file_name", "line_no", "line")), routes)
     delimited = ", ".join(sql_string(r.name) for r in routes if r.kind == "delimited") or "NULL"
     fixed_names = [r.name for r in routes if r.kind == "fixed"]
 
-    headers = broadcast_if_small(header_positions(routed, routes), MAX_BROADCAST_FILES)
     data = (routed.filter(f"NOT (_route IN ({delimited}) AND line_no = 1)")
             .join(headers, "file_name", "left")
             .selectExpr("file_name", "line", "_route", "_positions",
                         f"{_parse_sql(routes)} AS _parsed")
             .selectExpr("file_name", "line", "_route", "_positions", f"{_FIELDS_SQL} AS _fields")
-            .selectExpr("file_name", f"{_raw_sql(fixed_names)} AS _raw")
             .withColumn("_ingested_at", F.lit(ingested_at).cast("timestamp")))
-    record = ", ".join([_clean_sql(i, n) for i, n in enumerate(ORDER_LINE_FIELDS)]
+    record = ", ".join([_field_sql(i, name, start, width, fixed_names)
+                        for i, (name, start, width) in enumerate(ORDER_LINE_LAYOUT)]
                        + ["file_name AS ingest_file_name", "_ingested_at AS ingested_at"])
     # The record leaves through a generator: predicates of later steps stay
     # above it instead of being pushed down into (and re-running) the parse.

@@ -145,7 +145,8 @@ def test_prune_refuses_short_retention_and_counts_in_dry_run(spark, frames):
     assert sorted(latest_before) == sorted(latest_after)
 
 
-def test_sequential_batches_match_brute_force_with_repeated_keys(spark, frames, tmp_path):
+@pytest.mark.parametrize("broadcast", [False, True])
+def test_sequential_batches_match_brute_force_with_repeated_keys(spark, frames, tmp_path, broadcast):
     users, changes = frames
     # A made-up second row for user A: clean users may hold two rows per id.
     users = users.unionByName(spark.createDataFrame([("A", 9, "a9@x.test", t(9))], USER_SCHEMA))
@@ -156,7 +157,7 @@ def test_sequential_batches_match_brute_force_with_repeated_keys(spark, frames,
         current = ch.apply_labelled_changes(
             current, reduced.filter(F.col("batch_no") == b), "user_id", "op",
             {"user_first_touch_timestamp": ch.src("user_first_touch_timestamp"),
-             "email": ch.src("email"), "updated": ch.src("changed_at")})
+             "email": ch.src("email"), "updated": ch.src("changed_at")}, broadcast=broadcast)
         path = str(tmp_path / f"v{b}")
         current.write.parquet(path)
         current = spark.read.parquet(path)
@@ -165,3 +166,40 @@ def test_sequential_batches_match_brute_force_with_repeated_keys(spark, frames,
     # A's insert is superseded by a larger-id update, which finds no row. B
     # exists, so its insert does nothing; E's later delete wins over its update.
     assert got == [("B", 2, None), ("C", 3, "c@x.test"), ("X", 13, "x@x.test")]
+
+
+def brute_force_feed(users, changes, batches):
+    """The change feed applied to a list of rows (several rows may share an id)."""
+    rows = [tuple(r) for r in users]
+    for b in batches:
+        latest = {}
+        for c in sorted(changes, key=lambda c: c["change_id"]):
+            if c["batch_no"] == b and c["user_id"] is not None:
+                latest[c["user_id"]] = c
+        present = {r[0] for r in rows}
+        nxt = []
+        for r in rows:
+            c = latest.get(r[0])
+            if c is None or c["op"] == "insert":
+                nxt.append(r)
+            elif c["op"] == "update":
+                nxt.append((r[0], c["user_first_touch_timestamp"], c["email"], c["changed_at"]))
+        for u, c in latest.items():
+            if u not in present and c["op"] == "insert":
+                nxt.append((u, c["user_first_touch_timestamp"], c["email"], c["changed_at"]))
+        rows = nxt
+    return rows
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_change_feed_job_matches_brute_force(spark, data_root, scale):
+    from quiltline.plans import users as jobs
+    folder = f"{data_root}/{scale}"
+    got = jobs.apply_user_change_feed(spark, folder).collect()
+    clean = jobs.clean_users_core(spark.read.parquet(f"{folder}/shop_users.parquet")).collect()
+    changes = [r.asDict() for r in spark.read.parquet(f"{folder}/user_changes.parquet").collect()]
+    want = brute_force_feed(clean, changes, range(1, 21))
+
+    def norm(rows):
+        return sorted((tuple(_as_utc(x) for x in r) for r in rows), key=repr)
+    assert norm(map(tuple, got)) == norm(want)
