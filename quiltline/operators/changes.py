@@ -116,9 +116,8 @@ def apply_labelled_changes(target: DataFrame, changes: DataFrame, key: str,
         kept = (j.filter(~(in_s & (op == "delete")))
                 .select(*[F.when(in_s & (op == "update"), values[x]).otherwise(F.col(x)).alias(x)
                           if x in values else F.col(x) for x in cols]))
-        batch_keys = F.broadcast(changes.select(F.col(key).alias("_k")).distinct())
-        matched = (target.select(F.col(key).alias("_k"))
-                   .join(batch_keys, "_k", "left_semi").distinct())
+        batch_keys = F.broadcast(changes.select(F.col(key).alias("_k")))
+        matched = target.select(F.col(key).alias("_k")).join(batch_keys, "_k", "left_semi")
         new = (changes.filter(F.col(op_col) == "insert")
                .join(matched, changes[key] == matched["_k"], "left_anti"))
         new = new.select(*[F.col(x).alias(SOURCE_PREFIX + x) for x in changes.columns])

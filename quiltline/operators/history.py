@@ -157,8 +157,8 @@ def prunable(history: DataFrame, key: str, cutoff: datetime) -> Column:
     cut = F.lit(cutoff).cast("timestamp")
     newest_before_cut = F.max(F.when(F.col("_changed_at") <= cut, F.col("_version"))) \
         .over(Window.partitionBy(key))
-    return ((F.col("_version") < newest_before_cut)
-            | ((F.col("_op") == "delete") & (F.col("_changed_at") <= cut)))
+    superseded = F.coalesce(F.col("_version") < newest_before_cut, F.lit(False))
+    return superseded | ((F.col("_op") == "delete") & (F.col("_changed_at") <= cut))
 
 
 def prune(history: DataFrame, key: str, now: datetime, retain: timedelta,

@@ -201,3 +201,14 @@ def distinct_order_customer_pairs(raw: DataFrame) -> DataFrame:
         F.count_if(both).alias("pairs"),
         F.count(F.lit(1)).alias("pairs_with_nulls"),
         F.count_distinct("order_id").alias("orders"))
+
+
+def price_math(products: DataFrame) -> DataFrame:
+    """Numeric measures of catalogue prices: half-up rounding, ceiling, square
+    root, natural log (null at or below zero) and the cosine of the colour
+    adjustment."""
+    price = F.col("price")
+    return products.select(
+        "product_id", F.round(price, 0).alias("price_round"),
+        F.ceil(price).cast("bigint").alias("price_ceil"), F.sqrt(price).alias("price_sqrt"),
+        F.when(price > 0, F.log(price)).alias("price_ln"), F.cos("color_adj").alias("adj_cos"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quiltline.functions.columns import strict_long
+from quiltline.functions.columns import epoch_seconds_to_timestamp, strict_long
 from quiltline.operators import quality, star
 from quiltline.plans.orders import ORDER_STAR_SQL, products, raw_order_lines
 from quiltline.schemas import (
@@ -51,7 +51,7 @@ def check_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_order_lines(spark, data_dir, at)
     year = F.regexp_extract("ingest_file_name", r"/orders/(\d{4})/", 1)
     seconds = strict_long("submitted_at")
-    line_year = F.year(F.timestamp_seconds(seconds))
+    line_year = F.year(epoch_seconds_to_timestamp("submitted_at"))
     return (raw.withColumn("file_year", F.when(year != "", year.cast("int")))
             .groupBy("file_year")
             .agg(F.count(F.lit(1)).alias("lines"),

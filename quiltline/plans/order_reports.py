@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quiltline.operators import reports
-from quiltline.plans.orders import ORDER_STAR_SQL, star_tables
+from quiltline.plans.orders import ORDER_STAR_SQL, products, star_tables
 from quiltline.session import run_time, use_utc
 
 # Dashboard parameters.
@@ -105,6 +105,12 @@ def orphan_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.orphan_line_items(s["line_items"], s["products"])
 
 
+def price_math(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rounding, ceiling, square root, log and cosine measures of catalogue prices."""
+    use_utc(spark)
+    return reports.price_math(products(spark, data_dir))
+
+
 def distinct_order_customer_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct (order, customer) pairs in the raw lines, with and without nulls."""
     return reports.distinct_order_customer_pairs(_star(spark, data_dir)["raw"])
@@ -213,3 +219,10 @@ SELECT count(*) AS lines,
        count(DISTINCT order_id) AS orders
 FROM raw
 """
+
+PRICE_MATH_SQL = ORDER_STAR_SQL + """
+SELECT product_id, round(price) AS price_round, CAST(ceil(price) AS BIGINT) AS price_ceil,
+       sqrt(price) AS price_sqrt, CASE WHEN price > 0 THEN ln(price) END AS price_ln,
+       cos(color_adj) AS adj_cos
+FROM products
+"""

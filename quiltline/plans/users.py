@@ -310,11 +310,19 @@ def history_restore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_prune(spark: SparkSession, data_dir: str) -> DataFrame:
-    """History rows left after pruning what was superseded before the cutoff."""
+    """History rows left after pruning what was superseded before the cutoff.
+    A dry run first counts the rows the prune drops; the pruned history is
+    written next to the full one and returned."""
     use_utc(spark)
-    history = history_table(spark, data_dir)
+    path, history = _written_history(spark, data_dir, "history-prune")
+    _, dropping = hist.prune(history, "user_id", PRUNE_NOW, PRUNE_RETAIN, dry_run=True)
     kept, _ = hist.prune(history, "user_id", PRUNE_NOW, PRUNE_RETAIN)
-    return kept.select(*HISTORY_COLUMNS)
+    pruned = f"{path}_pruned"
+    write_table(kept.select(*HISTORY_COLUMNS), pruned, partition_by=["_version"])
+    result = spark.read.parquet(pruned).select(*HISTORY_COLUMNS)
+    if history.count() - result.count() != dropping:
+        raise RuntimeError("the prune dropped a different number of rows than its dry run")
+    return result
 
 
 # ------------------------------------------------- reference SQL (DuckDB)

@@ -19,7 +19,14 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
                 partition_by: list[str] | tuple[str, ...] = (),
                 dynamic: bool = False, compression: str = "snappy") -> None:
     """Write ``df`` as Parquet. ``dynamic`` replaces only the partitions that
-    ``df`` holds rows for; other partitions' files stay untouched."""
+    ``df`` holds rows for; other partitions' files stay untouched.
+
+    A partitioned write is rebalanced on its partition columns first: rows of
+    one partition value meet in few tasks (few files per value instead of
+    one per task), and adaptive execution splits a large value into
+    advisory-size pieces, so a hot value never lands in a single task."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode(mode).option("compression", compression)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")

@@ -203,3 +203,34 @@ def test_change_feed_job_matches_brute_force(spark, data_root, scale):
     def norm(rows):
         return sorted((tuple(_as_utc(x) for x in r) for r in rows), key=repr)
     assert norm(map(tuple, got)) == norm(want)
+
+
+def brute_force_prune(rows, cutoff):
+    """Rows kept by a prune at ``cutoff``: a row goes when a later version of
+    its key changed at or before the cutoff, or when it is a delete changed
+    at or before the cutoff."""
+    kept = []
+    for r in rows:
+        later = [x for x in rows if x["user_id"] == r["user_id"] and x["_version"] > r["_version"]
+                 and _as_utc(x["_changed_at"]) <= cutoff]
+        gone_delete = r["_op"] == "delete" and _as_utc(r["_changed_at"]) <= cutoff
+        if not later and not gone_delete:
+            kept.append(r)
+    return kept
+
+
+def test_prune_matches_brute_force_including_keys_born_after_cutoff(spark, frames):
+    history = _history(spark, frames)
+    rows = [r.asDict() for r in history.collect()]
+    # Made-up key that only appears after the cutoff; it must survive.
+    late = dict(rows[0], user_id="LATE", _version=9, _op="insert",
+                _changed_at=BASE + dt.timedelta(days=9))
+    rows.append(late)
+    table = spark.createDataFrame(rows, history.schema)
+    now = BASE + dt.timedelta(days=9)
+    kept, _ = hist.prune(table, "user_id", now, dt.timedelta(days=7))
+    want = brute_force_prune(rows, now - dt.timedelta(days=7))
+    key = lambda r: (r["user_id"], r["_version"])
+    assert sorted(map(key, (r.asDict() for r in kept.collect()))) == sorted(map(key, want))
+    _, dropping = hist.prune(table, "user_id", now, dt.timedelta(days=7), dry_run=True)
+    assert dropping == len(rows) - len(want)
