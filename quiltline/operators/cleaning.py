@@ -54,3 +54,18 @@ def fill_and_replace(df: DataFrame, fill: dict, replace: dict, replace_subset: l
     return (df.na.drop(how="all")
             .na.fill(fill)
             .na.replace(replace, subset=replace_subset))
+
+
+def add_lineage(df: DataFrame, ingested_at) -> DataFrame:
+    """Stamp each row with the file it was read from and the run's time.
+    ``df`` must come straight from a file scan (its hidden file metadata)."""
+    return df.select("*", F.col("_metadata.file_path").alias("ingest_file_name"),
+                     F.lit(ingested_at).cast("timestamp").alias("ingested_at"))
+
+
+def repair_and_flag(df: DataFrame, column: str, junk: str, cast_to: str, flag: str) -> DataFrame:
+    """Flag values holding ``junk`` (null stays null), strip it and cast the
+    rest; the flag is computed before the repair."""
+    value = F.col(column)
+    return (df.withColumn(flag, F.instr(value, junk) > 0)
+            .withColumn(column, F.regexp_replace(value, junk, "").try_cast(cast_to)))

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from quiltline.functions.columns import micros_to_timestamp
 from quiltline.operators import layout
-from quiltline.schemas import DECODED_EVENT_COLUMNS, ENVELOPE_SCHEMA
+from quiltline.schemas import DECODED_EVENT_COLUMNS
 from quiltline.session import new_run_dir, read_input, table_path, use_utc
 from quiltline.sinks.tables import write_table
 from quiltline.sources import envelopes as env
-from quiltline.streaming import order_stream
+from quiltline.streaming import event_feed
 
 SAMPLE_SEED = 42
 FUNNEL_STEPS = ("cart", "checkout", "purchase")
@@ -200,9 +200,8 @@ def load_event_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     target, checkpoint = f"{run}/events", f"{run}/checkpoint"
 
     def load() -> dict:
-        feed = order_stream.stream_table_files(spark, table_path(data_dir, "event_envelopes"),
-                                               schema=ENVELOPE_SCHEMA)
-        return order_stream.run_stream(env.decode(feed), target, checkpoint, [], "feed")
+        return event_feed.load_feed(spark, table_path(data_dir, "event_envelopes"), target,
+                                    checkpoint)
 
     load()
     if load()["rows"]:

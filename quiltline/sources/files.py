@@ -47,6 +47,28 @@ def read_csv_strict(spark: SparkSession, path: str, schema: T.StructType | str,
             .csv(path))
 
 
+def scan_csv_inferred(spark: SparkSession, path: str, sep: str = ",",
+                      header: bool = True) -> DataFrame:
+    """Delimited text with column types inferred from the data (an extra pass)."""
+    return (spark.read.option("sep", sep).option("header", str(header).lower())
+            .option("inferSchema", "true").csv(path))
+
+
+def scan_fixed_width(spark: SparkSession, path: str,
+                     layout: list[tuple[str, int, int]]) -> DataFrame:
+    """Fixed-width text: each field is the 1-based (start, width) slice of a
+    line, trimmed, with empty slices as null; one projection for all fields."""
+    fields = [F.nullif(F.trim(F.substring("value", start, width)), F.lit("")).alias(name)
+              for name, start, width in layout]
+    return spark.read.text(path).select(*fields)
+
+
+def write_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True,
+              mode: str = "overwrite") -> None:
+    """Delimited text; appends should pass the table's own separator."""
+    df.write.mode(mode).option("sep", sep).option("header", str(header).lower()).csv(path)
+
+
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
     """One ``value`` row per line."""
     return spark.read.text(path)

@@ -53,3 +53,39 @@ def test_event_feed_load_equals_decoded_feed(spark, small_dir):
     assert _multiset(loaded, cols) == _multiset(decoded, cols)
     assert loaded.filter(F.col("items").isNotNull()).count() == \
         decoded.filter(F.col("items").isNotNull()).count()
+
+
+def test_streamed_dedupe_ignores_arrival_order(spark, data_root, tmp_path):
+    import os
+    import time
+
+    from quiltline.sources import envelopes as env
+    from quiltline.streaming.event_feed import load_distinct_feed
+
+    folder = f"{data_root}/odd"
+    feed = spark.read.parquet(f"{folder}/event_envelopes.parquet")
+    expected = _multiset(env.decode(env.distinct_records(feed)),
+                         ["topic", "partition", "offset", "user_id", "event_name"])
+    for order in ("forward", "reverse"):
+        landing = tmp_path / f"landing-{order}"
+        # The feed split into two arrivals; each holds copies of the other's records.
+        parts = [feed.filter(F.col("offset") % 2 == 0).unionByName(feed.limit(50)),
+                 feed.filter(F.col("offset") % 2 == 1).unionByName(feed.limit(50))]
+        if order == "reverse":
+            parts.reverse()
+        for i, part in enumerate(parts):
+            part.coalesce(1).write.parquet(str(landing / f"part{i}"))
+            for f in os.listdir(landing / f"part{i}"):
+                os.utime(landing / f"part{i}" / f, (time.time() + i, time.time() + i))
+        files = [str(p) for p in landing.glob("part*/*.parquet")]
+        flat = landing / "flat"
+        flat.mkdir()
+        for i, f in enumerate(sorted(files, key=os.path.getmtime)):
+            os.link(f, flat / f"{i}.parquet")
+            os.utime(flat / f"{i}.parquet", (time.time() + i, time.time() + i))
+        target = str(tmp_path / f"out-{order}")
+        load_distinct_feed(spark, str(flat), target, str(tmp_path / f"ckpt-{order}"),
+                           max_files_per_trigger=1)
+        got = _multiset(spark.read.parquet(target), ["topic", "partition", "offset", "user_id",
+                                                     "event_name"])
+        assert got == expected, order
