@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quiltline.operators.joins import broadcast_if_small, join_lookup
+from quiltline.operators.joins import join_lookup
 from quiltline.operators.star import sales_lines
 
 
@@ -48,7 +48,9 @@ def top_rep_by_profit(orders: DataFrame, sales_reps: DataFrame, line_items: Data
                .agg(F.sum(F.col("_order_profit") * F.col("_n")).alias("_rep_profit")))
     rep_groups = (sales_reps.groupBy("sales_rep_id", "sales_rep_first_name", "sales_rep_last_name")
                   .agg(F.count(F.lit(1)).alias("_m")))
-    totals = (per_rep.join(broadcast_if_small(rep_groups), "sales_rep_id")
+    # Both sides are per-rep aggregates; adaptive execution picks the join
+    # strategy from their measured size, with no extra counting pass.
+    totals = (per_rep.join(rep_groups, "sales_rep_id")
               .select("sales_rep_id", "sales_rep_first_name", "sales_rep_last_name",
                       (F.col("_rep_profit") * F.col("_m")).cast("decimal(38,2)")
                       .alias("total_profit")))
@@ -68,7 +70,7 @@ def segment_price_stats(orders: DataFrame, sales_reps: DataFrame, line_items: Da
     prods = products.filter(F.col("color") == color).select("product_id")
     o = (orders.filter(F.col("shipping_address_state") == state)
          .groupBy("order_id", "sales_rep_id").agg(F.count(F.lit(1)).alias("_n")))
-    o = o.join(broadcast_if_small(reps), "sales_rep_id")
+    o = o.join(reps, "sales_rep_id")
     li = join_lookup(line_items.select("order_id", "product_id", "product_sold_price"),
                      prods, "product_id")
     joined = o.join(li, "order_id").withColumn("_w", F.col("_n") * F.col("_m"))

@@ -19,7 +19,7 @@ from quiltline.plans.orders import (
     load_raw_table, products, raw_order_lines, read_line_items, read_orders, streamed_orders,
     streamed_line_items)
 from quiltline.schemas import LINE_ITEMS_SCHEMA, ORDERS_SCHEMA
-from quiltline.session import new_run_dir, run_time, table_path, use_utc
+from quiltline.session import new_run_dir, run_time, run_together, table_path, use_utc
 from quiltline.sinks.tables import LOAD_ID, with_load_id, write_table
 from quiltline.sources.json_schema import infer_json_leaves
 from quiltline.sources.order_files import order_lines
@@ -105,18 +105,24 @@ def _raw_schema(spark: SparkSession, path: str) -> T.StructType:
         spark.conf.set(key, before)
 
 
-def reconcile(spark: SparkSession, data_dir: str, wh: Warehouse, at) -> DataFrame:
-    """Table rows against batch rows plus streamed rows, and schema checks."""
-    raw = raw_order_lines(spark, data_dir, at)
+def reconcile(spark: SparkSession, data_dir: str, wh: Warehouse, at,
+              raw: DataFrame | None = None) -> DataFrame:
+    """Table rows against batch rows plus streamed rows, and schema checks.
+    ``raw`` may be an already written raw table; by default the batch lines
+    are parsed again."""
+    raw = raw if raw is not None else raw_order_lines(spark, data_dir, at)
     facts = [
         ("orders", star.build_orders(raw), streamed_orders(spark, data_dir, at), ORDERS_SCHEMA),
         ("line_items", star.build_line_items(raw), streamed_line_items(spark, data_dir, at),
          LINE_ITEMS_SCHEMA),
     ]
+    counts = run_together(*[
+        (lambda df=df: df.count())
+        for name, batch, streamed, _ in facts
+        for df in (batch, streamed, spark.read.parquet(wh.table(name)))])
     rows = []
-    for name, batch, streamed, schema in facts:
-        batch_rows, stream_rows = batch.count(), streamed.count()
-        table_rows = spark.read.parquet(wh.table(name)).count()
+    for i, (name, _, _, schema) in enumerate(facts):
+        batch_rows, stream_rows, table_rows = counts[3 * i: 3 * i + 3]
         ok = (table_rows == batch_rows + stream_rows
               and quality.schema_matches(_raw_schema(spark, wh.table(name)), schema))
         rows.append((name, batch_rows, stream_rows, table_rows, ok))
@@ -126,10 +132,10 @@ def reconcile(spark: SparkSession, data_dir: str, wh: Warehouse, at) -> DataFram
 
 
 def _load_facts(spark: SparkSession, data_dir: str, wh: Warehouse, at) -> None:
-    load_batch_orders(spark, data_dir, wh, at)
-    load_batch_line_items(spark, data_dir, wh, at)
-    run_order_stream(spark, data_dir, wh)
-    run_line_item_stream(spark, data_dir, wh)
+    run_together(lambda: load_batch_orders(spark, data_dir, wh, at),
+                 lambda: load_batch_line_items(spark, data_dir, wh, at))
+    run_together(lambda: run_order_stream(spark, data_dir, wh),
+                 lambda: run_line_item_stream(spark, data_dir, wh))
 
 
 def check_reconcile_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -204,23 +210,27 @@ def order_star_job(spark: SparkSession, data_dir: str) -> DataFrame:
     at = run_time()
     wh = Warehouse(new_run_dir(spark, "order-star"))
     raw = load_raw_table(spark, data_dir, wh.table("raw_order_lines"), at)
-    write_table(star.build_sales_reps(raw), wh.table("sales_reps"))
+    run_together(
+        lambda: write_table(star.build_sales_reps(raw), wh.table("sales_reps")),
+        lambda: write_table(with_load_id(star.build_orders(raw), "batch"), wh.table("orders"),
+                            partition_by=["submitted_yyyy_mm", LOAD_ID]),
+        lambda: write_table(with_load_id(star.build_line_items(raw), "batch"),
+                            wh.table("line_items"), partition_by=[LOAD_ID]),
+        lambda: write_table(products(spark, data_dir), wh.table("products")))
     reps = spark.read.parquet(wh.table("sales_reps"))
-    write_table(with_load_id(star.build_orders(raw), "batch"), wh.table("orders"),
-                partition_by=["submitted_yyyy_mm", LOAD_ID])
-    write_table(with_load_id(star.build_line_items(raw), "batch"), wh.table("line_items"),
-                partition_by=[LOAD_ID])
-    write_table(products(spark, data_dir), wh.table("products"))
     prods = spark.read.parquet(wh.table("products"))
-    batch_items = read_line_items(spark, wh.table("line_items"))
-    write_table(star.build_product_line_items(batch_items, prods), wh.table("product_line_items"))
-    run_order_stream(spark, data_dir, wh)
-    run_line_item_stream(spark, data_dir, wh)
-    if run_order_stream(spark, data_dir, wh)["rows"] or \
-            run_line_item_stream(spark, data_dir, wh)["rows"]:
+    batch_items = (read_line_items(spark, wh.table("line_items"), keep_load_id=True)
+                   .filter(F.col(LOAD_ID) == "batch").drop(LOAD_ID))
+    product_lines = star.build_product_line_items(batch_items, prods)
+    run_together(lambda: write_table(product_lines, wh.table("product_line_items")),
+                 lambda: run_order_stream(spark, data_dir, wh),
+                 lambda: run_line_item_stream(spark, data_dir, wh))
+    restarted = run_together(lambda: run_order_stream(spark, data_dir, wh),
+                             lambda: run_line_item_stream(spark, data_dir, wh))
+    if any(r["rows"] for r in restarted):
         raise RuntimeError("a restarted stream re-read files it had processed")
 
-    checks = reconcile(spark, data_dir, wh, at)
+    checks = reconcile(spark, data_dir, wh, at, raw)
     if checks.filter(~F.col("matches")).count():
         raise RuntimeError("orders or line items do not reconcile with their sources")
     # Reps with several rows multiply their joined sales; the answers carry
@@ -234,9 +244,9 @@ def order_star_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "answer_segment_price_stats": reports.segment_price_stats(orders, reps, items, prods),
         "answer_top_rep_by_profit": reports.top_rep_by_profit(orders, reps, items, prods),
     }
-    for name, df in answers.items():
-        write_table(df, wh.table(name))
+    run_together(*[(lambda name=name, df=df: write_table(df, wh.table(name)))
+                   for name, df in answers.items()])
     tables = ["raw_order_lines", "sales_reps", "orders", "line_items", "products",
               "product_line_items"]
-    counts = [(t, spark.read.parquet(wh.table(t)).count()) for t in tables]
-    return spark.createDataFrame(counts, "table_name string, rows bigint")
+    counts = run_together(*[(lambda t=t: spark.read.parquet(wh.table(t)).count()) for t in tables])
+    return spark.createDataFrame(list(zip(tables, counts)), "table_name string, rows bigint")

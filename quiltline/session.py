@@ -97,3 +97,15 @@ def table_path(data_dir: str, name: str) -> str:
 def read_input(spark: SparkSession, data_dir: str, name: str):
     """Read one input table (a Parquet file or folder named ``<name>.parquet``)."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def run_together(*steps):
+    """Run independent steps (each submits its own Spark jobs) from parallel
+    threads so their jobs share the cluster instead of queueing one after
+    another; returns their results in order. The first failure is raised."""
+    from concurrent.futures import ThreadPoolExecutor
+    if len(steps) == 1:
+        return [steps[0]()]
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
