@@ -116,10 +116,12 @@ def apply_labelled_changes(target: DataFrame, changes: DataFrame, key: str,
         kept = (j.filter(~(in_s & (op == "delete")))
                 .select(*[F.when(in_s & (op == "update"), values[x]).otherwise(F.col(x)).alias(x)
                           if x in values else F.col(x) for x in cols]))
-        batch_keys = F.broadcast(changes.select(F.col(key).alias("_k")))
-        matched = target.select(F.col(key).alias("_k")).join(batch_keys, "_k", "left_semi")
+        # The semi-join reuses the broadcast batch; the keys it matched are a
+        # subset of the batch's keys, so broadcasting them is bounded too.
+        matched = (target.join(c, target[key] == c[SOURCE_PREFIX + key], "left_semi")
+                   .select(F.col(key).alias("_k")).distinct())
         new = (changes.filter(F.col(op_col) == "insert")
-               .join(matched, changes[key] == matched["_k"], "left_anti"))
+               .join(F.broadcast(matched), changes[key] == F.col("_k"), "left_anti"))
         new = new.select(*[F.col(x).alias(SOURCE_PREFIX + x) for x in changes.columns])
         added = new.select(*[(values[x] if x in values else src(x))
                              .cast(target.schema[x].dataType).alias(x) for x in cols])

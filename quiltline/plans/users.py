@@ -40,6 +40,8 @@ MISSING_EMAIL = "unknown@none.invalid"
 RETIRED_EMAILS = {"crawler.ops@corp.example.com": "bot@none.invalid"}
 # Largest change batch applied by broadcasting it to the target's tasks.
 MAX_BROADCAST_CHANGES = 1_000_000
+# Targets up to this many rows are simply shuffled against each batch.
+SHUFFLE_TARGET_ROWS = 10_000_000
 
 
 # ------------------------------------------------------------ operators
@@ -91,15 +93,19 @@ def apply_feed_batches(spark: SparkSession, target: DataFrame, changes: DataFram
     next batch reads the version just written.
 
     The feed is reduced (one change per batch and user) once and stored. When
-    the largest batch is small enough to broadcast, every batch is applied
-    without shuffling the target."""
+    the target is large and the largest batch small enough to broadcast,
+    every batch is applied without shuffling the target; a small target is
+    cheaper to shuffle once per batch than to probe with extra jobs."""
     reduced_path = f"{folder}/feed"
     write_table(feed_batch(changes).filter(F.col("batch_no").isin(list(batches))), reduced_path,
                 partition_by=["batch_no"])
     reduced = spark.read.parquet(reduced_path)
     largest = reduced.groupBy("batch_no").count().agg(F.max("count")).first()[0] or 0
-    broadcast = largest <= MAX_BROADCAST_CHANGES
-    current = target
+    v0 = f"{folder}/v0000"
+    write_table(target, v0)
+    current = spark.read.parquet(v0).select(*USERS_COLUMNS)
+    broadcast = (largest <= MAX_BROADCAST_CHANGES
+                 and current.limit(SHUFFLE_TARGET_ROWS + 1).count() > SHUFFLE_TARGET_ROWS)
     for b in batches:
         batch = reduced.filter(F.col("batch_no") == b)
         nxt = ch.apply_labelled_changes(current, batch, "user_id", "op", change_values(),
