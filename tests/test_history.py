@@ -234,3 +234,16 @@ def test_prune_matches_brute_force_including_keys_born_after_cutoff(spark, frame
     assert sorted(map(key, (r.asDict() for r in kept.collect()))) == sorted(map(key, want))
     _, dropping = hist.prune(table, "user_id", now, dt.timedelta(days=7), dry_run=True)
     assert dropping == len(rows) - len(want)
+
+
+def test_synced_copy_equals_changed_source(spark, data_root):
+    from quiltline.plans import users as jobs
+    folder = f"{data_root}/odd"
+    got = jobs.copy_and_sync_users(spark, folder).collect()
+    clean = jobs.clean_users_core(spark.read.parquet(f"{folder}/shop_users.parquet")).collect()
+    changes = [r.asDict() for r in spark.read.parquet(f"{folder}/user_changes.parquet").collect()]
+    want = brute_force_feed(clean, changes, range(1, 11))
+
+    def norm(rows):
+        return sorted((tuple(_as_utc(x) for x in r) for r in rows), key=repr)
+    assert norm(map(tuple, got)) == norm(want)
