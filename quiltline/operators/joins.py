@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a lookup side that may be copied to every executor.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+# Rows of a lookup side that may be copied to every executor (lookup rows
+# here are a few hundred bytes, so this keeps a broadcast to a few hundred MB).
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:

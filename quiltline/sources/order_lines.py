@@ -37,8 +37,8 @@ MAX_DELIMITED_FIELDS = 40
 # Read-ahead buffer of the CSV parser per line. The parser's default (one
 # million characters) would be allocated afresh for every parsed line.
 CSV_BUFFER_CHARS = 4096
-# Files a job may broadcast the header positions of.
-MAX_BROADCAST_FILES = 1_000_000
+# Files a job may broadcast the header positions of (about 100 bytes each).
+MAX_BROADCAST_FILES = 500_000
 
 
 @dataclass(frozen=True)
