@@ -8,6 +8,7 @@ micro-batch); ``line_items`` by ``_load_id``. Readers drop ``_load_id``.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,8 @@ from quiltline.operators import layout, quality, reports, star
 from quiltline.plans.orders import (
     load_raw_table, products, raw_order_lines, read_line_items, read_orders, streamed_orders,
     streamed_line_items)
-from quiltline.schemas import LINE_ITEMS_SCHEMA, ORDERS_SCHEMA
+from quiltline.schemas import LINE_ITEMS_SCHEMA, ORDERS_COLUMNS, ORDERS_SCHEMA
+from quiltline.sinks import catalog
 from quiltline.session import new_run_dir, run_time, run_together, table_path, use_utc
 from quiltline.sinks.tables import LOAD_ID, with_load_id, write_table
 from quiltline.sources.json_schema import infer_json_leaves
@@ -150,18 +152,25 @@ def check_reconcile_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compact the orders table (one small file per streamed micro-batch and
     month) into files near the target size, keeping its rows and month
-    partitioning. The compacted copy is written to a new folder and read
-    from there once complete."""
+    partitioning. Readers use the table's catalog name; the compacted copy is
+    written to a new folder and the name is repointed only once it is
+    complete. Returns the table read through its name."""
     use_utc(spark)
     wh = Warehouse(new_run_dir(spark, "compact"))
     load_batch_orders(spark, data_dir, wh, run_time())
     run_order_stream(spark, data_dir, wh)
-    current = read_orders(spark, wh.table("orders"))
+    database = f"quiltline_{uuid.uuid4().hex[:12]}"
+    catalog.ensure_database(spark, database, f"{wh.root}/catalog")
+    name = f"{database}.orders"
+    catalog.publish(spark, name, wh.table("orders"), list(ORDERS_COLUMNS))
+    current = spark.table(name)
     size = layout.input_bytes(spark.read.parquet(wh.table("orders")))
     compacted = wh.table("orders_compacted")
     layout.compact(with_load_id(current, "compacted"), compacted,
                    ["submitted_yyyy_mm", LOAD_ID], size, ["submitted_at", "order_id"])
-    return read_orders(spark, compacted)
+    catalog.publish(spark, name, compacted, list(ORDERS_COLUMNS))
+    return spark.table(name).select(
+        *[F.col(f.name).cast(f.dataType) for f in ORDERS_SCHEMA.fields])
 
 
 def reload_order_months(spark: SparkSession, data_dir: str,

@@ -83,3 +83,15 @@ def refresh(spark: SparkSession, table_or_path: str) -> None:
         spark.catalog.refreshByPath(table_or_path)
     else:
         spark.catalog.refreshTable(table_or_path)
+
+
+def publish(spark: SparkSession, name: str, path: str, columns: list[str] | None = None,
+            fmt: str = "parquet") -> None:
+    """Point the catalog name ``name`` at the table folder ``path``.
+
+    Readers query the name; a rewrite (compaction, clustering) writes a
+    complete new folder and then republishes, which swaps the name in one
+    catalog update, so a reader sees either the old files or the new ones,
+    never a partial write."""
+    select = ", ".join(f"`{c}`" for c in columns) if columns else "*"
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {select} FROM {fmt}.`{path}`")
