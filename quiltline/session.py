@@ -58,23 +58,25 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for tables, checkpoints and lineage cuts.
 
     Taken from ``spark.checkpoint.dir``. A local-mode session without the
-    setting gets a new temporary folder, which is then recorded in the session
-    so that later jobs reuse it. A cluster session without it is an error:
-    a machine-local folder would not be visible to the executors.
+    setting gets a new temporary folder, registered as the session's
+    checkpoint folder so that later jobs reuse it. A cluster session without
+    it is an error: a machine-local folder would not be visible to the
+    executors.
     """
     configured = spark.conf.get(CHECKPOINT_KEY, None)
     if not configured:
         configured = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
     if configured:
         return configured.rstrip("/")
+    registered = spark.sparkContext.getCheckpointDir()
+    if registered:
+        return registered.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError(
             f"set {CHECKPOINT_KEY} to a folder shared by all executors")
-    folder = tempfile.mkdtemp(prefix="quiltline-")
-    spark.conf.set(CHECKPOINT_KEY, folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quiltline-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
