@@ -108,8 +108,12 @@ def category_average(orders: DataFrame, line_items: DataFrame,
     """Average line amount per product category (the model name)."""
     lines = join_lookup(sales_lines(orders, line_items),
                         products.select("product_id", "model_name"), "product_id")
+    # Exact sum of the amounts in cents, divided once in double by
+    # count x 100: no intermediate rounding of the decimal average.
+    cents = (F.col("amount") * 100).cast("decimal(38,0)")
     return (lines.groupBy(F.col("model_name").alias("product_category"))
-            .agg(F.avg("amount").cast("double").alias("avg_sales"),
+            .agg((F.sum(cents).cast("double") / (F.count("amount") * F.lit(100.0)))
+                 .alias("avg_sales"),
                  F.count(F.lit(1)).alias("line_count")))
 
 
