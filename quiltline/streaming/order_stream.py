@@ -35,6 +35,25 @@ def stream_table_files(spark: SparkSession, table: str, schema=ORDER_STREAM_FILE
     return reader.parquet(table)
 
 
+def stream_order_files(spark: SparkSession, folder: str,
+                       max_files_per_trigger: int = 1000) -> DataFrame:
+    """A landing folder of JSON order files as a stream of ``(file_name,
+    body)`` rows, one per line, in file arrival order; the same shape as the
+    landing table, so the same transforms apply."""
+    lines = (spark.readStream.option("maxFilesPerTrigger", max_files_per_trigger)
+             .text(folder))
+    return lines.select(F.col("_metadata.file_path").alias("file_name"),
+                        F.col("value").alias("body"))
+
+
+def stream_orders_from_folder(spark: SparkSession, folder: str, orders_path: str,
+                              checkpoint: str, max_files_per_trigger: int = 1000) -> dict:
+    """Append orders from a folder of JSON order files to the orders table."""
+    files = stream_order_files(spark, folder, max_files_per_trigger)
+    rows = orders_from_documents(order_documents(files), F.current_timestamp())
+    return run_stream(rows, orders_path, checkpoint, ["submitted_yyyy_mm"], "stream-orders")
+
+
 def _append_by_load(target: str, partition_by: list[str], loader: str):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn(LOAD_ID, F.lit(f"{loader}-{batch_id:010d}"))

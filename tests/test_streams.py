@@ -89,3 +89,37 @@ def test_streamed_dedupe_ignores_arrival_order(spark, data_root, tmp_path):
         got = _multiset(spark.read.parquet(target), ["topic", "partition", "offset", "user_id",
                                                      "event_name"])
         assert got == expected, order
+
+
+def test_folder_stream_is_throttled_and_matches_batch(spark, tmp_path):
+    import json
+
+    from quiltline.sinks.tables import LOAD_ID
+    from quiltline.sources.order_files import order_documents, orders_from_documents
+    from quiltline.streaming.order_stream import stream_orders_from_folder
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    # Made-up order files: one per order, one holding two orders, one cut off.
+    docs = []
+    for i in range(4):
+        docs.append({"orderId": f"o-{i}", "customerId": "c", "salesRepId": "r",
+                     "submittedAt": f"2020-0{i + 1}-02T03:04:05Z",
+                     "shippingAddress": {"state": "NC", "zip": "01234"},
+                     "products": [{"productId": "p", "quantity": 2, "soldPrice": 10.005}]})
+    (landing / "a.json").write_text(json.dumps(docs[0]) + "\n")
+    (landing / "b.json").write_text(json.dumps(docs[1]) + "\n" + json.dumps(docs[2]) + "\n")
+    (landing / "c.json").write_text(json.dumps(docs[3])[:40] + "\n")
+    target, checkpoint = str(tmp_path / "orders"), str(tmp_path / "ckpt")
+    first = stream_orders_from_folder(spark, str(landing), target, checkpoint, max_files_per_trigger=1)
+    assert first["batches"] >= 2 and first["rows"] == 4
+    again = stream_orders_from_folder(spark, str(landing), target, checkpoint, max_files_per_trigger=1)
+    assert again["rows"] == 0
+    got = spark.read.parquet(target).drop(LOAD_ID)
+    assert sorted(r.order_id for r in got.collect()) == ["o-0", "o-1", "o-2"]
+    assert {r.shipping_address_zip for r in got.collect()} == {1234}
+    batch = spark.createDataFrame(
+        [("a.json", (landing / "a.json").read_text())], "file_name string, body string")
+    expected = orders_from_documents(order_documents(batch), F.current_timestamp()).first()
+    row = got.filter("order_id = 'o-0'").first()
+    assert row.submitted_at == expected.submitted_at and row.submitted_yyyy_mm == "2020-01"
