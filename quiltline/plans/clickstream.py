@@ -209,6 +209,21 @@ def load_event_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(target).select(*DECODED_EVENT_COLUMNS)
 
 
+def stream_dedupe_event_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The redelivery dedupe run as a stream over the feed's files: keyed
+    state keeps every (topic, partition, offset) seen, so the loaded table is
+    the same whatever order files and copies arrive in; a restart adds
+    nothing."""
+    use_utc(spark)
+    run = new_run_dir(spark, "stream-dedupe")
+    target, checkpoint = f"{run}/events", f"{run}/checkpoint"
+    feed_table = table_path(data_dir, "event_envelopes")
+    event_feed.load_distinct_feed(spark, feed_table, target, checkpoint)
+    if event_feed.load_distinct_feed(spark, feed_table, target, checkpoint)["rows"]:
+        raise RuntimeError("restarted dedupe stream re-read files it had processed")
+    return spark.read.parquet(target).select(*DECODED_EVENT_COLUMNS)
+
+
 def cluster_events(spark: SparkSession, data_dir: str,
                    target_bytes: int = layout.TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite the events in Z-order of user and event time; returns the
@@ -309,6 +324,8 @@ DEDUPE_EVENT_RECORDS_SQL = ("SELECT DISTINCT ON (topic, \"partition\", \"offset\
 
 LOAD_EVENT_FEED_SQL = DECODE_EVENT_ENVELOPES_SQL
 
+STREAM_DEDUPE_EVENT_RECORDS_SQL = DEDUPE_EVENT_RECORDS_SQL
+
 PURCHASE_ENVELOPES_SQL = """
 SELECT decode(key) AS key, "offset", txt->>'$.user_id' AS user_id,
        TRY_CAST(txt->>'$.ecommerce.purchase_revenue_in_usd' AS DOUBLE) AS revenue
