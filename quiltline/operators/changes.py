@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quiltline.operators.joins import DEFAULT_BROADCAST_ROWS
+
 SOURCE_PREFIX = "_src_"
 
 
@@ -38,19 +40,39 @@ def latest_per_key(df: DataFrame, keys: list[str], order_col: str) -> DataFrame:
     return df.groupBy(*keys).agg(best).select("_row.*")
 
 
-def merge_join(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
-    """Full outer join of target and source on ``keys`` with presence markers
+def merge_join(target: DataFrame, source: DataFrame, keys: list[str],
+               max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Target and source matched on ``keys``, with presence markers
     ``_in_target`` and ``_in_source``; source columns get a prefix. Null
-    keys never match."""
+    keys never match. The result is that of a full outer join.
+
+    When the source is proven small it is broadcast: target rows meet it in a
+    map-side left join (the target is never shuffled, so a key holding a
+    large share of the target stays spread over the target's own tasks), and
+    the source rows that matched nothing are added from a semi-join's keys,
+    which are a subset of the source's. Otherwise both sides meet in a
+    shuffled full outer join."""
     t = target.withColumn("_in_target", F.lit(True))
     s = source.select(*[F.col(c).alias(SOURCE_PREFIX + c) for c in source.columns],
                       F.lit(True).alias("_in_source"))
-    cond = None
-    for k in keys:
-        part = t[k] == s[SOURCE_PREFIX + k]
-        cond = part if cond is None else cond & part
-    return (t.join(s, cond, "full")
-            .withColumn("_in_target", F.coalesce("_in_target", F.lit(False)))
+
+    def on(left, right):
+        cond = None
+        for k in keys:
+            part = left[k] == right[SOURCE_PREFIX + k]
+            cond = part if cond is None else cond & part
+        return cond
+
+    if source.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows:
+        sb = F.broadcast(s)
+        matched_rows = t.join(sb, on(t, sb), "left")
+        hit_keys = (t.join(sb, on(t, sb), "left_semi")
+                    .select(*[F.col(k).alias(SOURCE_PREFIX + k) for k in keys]).distinct())
+        lonely = s.join(F.broadcast(hit_keys), [SOURCE_PREFIX + k for k in keys], "left_anti")
+        joined = matched_rows.unionByName(lonely, allowMissingColumns=True)
+    else:
+        joined = t.join(s, on(t, s), "full")
+    return (joined.withColumn("_in_target", F.coalesce("_in_target", F.lit(False)))
             .withColumn("_in_source", F.coalesce("_in_source", F.lit(False))))
 
 

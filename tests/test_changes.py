@@ -81,3 +81,20 @@ def test_cleaning_helpers(spark):
                                   "user_id string, ts int, email string, n int")
     got = consolidate_by_key(users, ["user_id", "ts"], ["user_id"], ["email", "n"]).collect()
     assert [tuple(r) for r in got] == [("u", 1, "b@x", 5)]
+
+
+def test_merge_join_forms_agree(spark):
+    # Made-up rows: repeated and null keys on both sides, unmatched on both sides.
+    target = spark.createDataFrame([(1, "a", 1.0), (1, "a2", 1.5), (2, "b", 2.0), (None, "n", 0.0)],
+                                   SCHEMA)
+    source = spark.createDataFrame([(1, "x", 9.0), (3, "c", 3.0), (None, "m", 7.0)], SCHEMA)
+
+    def rows(max_rows):
+        out = ch.merge_join(target, source, ["id"], max_broadcast_rows=max_rows)
+        return sorted((tuple(r) for r in out.select(
+            "id", "name", "value", "_src_id", "_src_name", "_src_value", "_in_target",
+            "_in_source").collect()), key=repr)
+    broadcast, shuffled = rows(100), rows(0)
+    assert broadcast == shuffled
+    assert sum(1 for r in broadcast if r[6] and r[7]) == 2
+    assert sum(1 for r in broadcast if not r[6]) == 2
