@@ -75,12 +75,14 @@ def segment_price_stats(orders: DataFrame, sales_reps: DataFrame, line_items: Da
                      prods, "product_id")
     joined = o.join(li, "order_id").withColumn("_w", F.col("_n") * F.col("_m"))
     price = F.col("product_sold_price")
+    cents = (price * 100).cast("decimal(38,0)")
+    priced = F.when(price.isNotNull(), F.col("_w"))
     return joined.agg(
-        (F.sum(price * F.col("_w")) / F.sum(F.when(price.isNotNull(), F.col("_w"))))
-        .cast("decimal(14,6)").alias("avg_price"),
+        (F.sum(cents * F.col("_w")).cast("double") / (F.sum(priced) * F.lit(100.0)))
+        .alias("avg_price"),
         F.min(price).alias("min_price"),
         F.max(price).alias("max_price"),
-        F.sum("_w").alias("lines"))
+        F.coalesce(F.sum("_w"), F.lit(0)).cast("bigint").alias("lines"))
 
 
 # ------------------------------------------------------------ dashboards

@@ -226,3 +226,13 @@ SELECT product_id, round(price) AS price_round, CAST(ceil(price) AS BIGINT) AS p
        cos(color_adj) AS adj_cos
 FROM products
 """
+
+SEGMENT_PRICE_STATS_SQL = ORDER_STAR_SQL + """
+SELECT avg(li.product_sold_price)::DOUBLE AS avg_price, min(li.product_sold_price) AS min_price,
+       max(li.product_sold_price) AS max_price, count(*) AS lines
+FROM orders_all o
+JOIN sales_reps r ON o.sales_rep_id = r.sales_rep_id
+JOIN line_items_all li ON o.order_id = li.order_id
+JOIN products p ON li.product_id = p.product_id
+WHERE p.color = 'green' AND o.shipping_address_state = 'NC' AND r._error_ssn_format
+"""
