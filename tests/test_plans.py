@@ -26,3 +26,23 @@ def test_top_rep_aggregates_lines_before_joining_reps(spark, small_dir):
     plan = _plan(order_reports.top_rep_by_profit(spark, small_dir))
     assert "BroadcastHashJoin" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_merge_with_small_source_does_not_shuffle_target(spark, small_dir):
+    from quiltline.operators import changes as ch
+    from quiltline.plans import users
+    from quiltline.session import read_input
+    target = users.clean_users_core(read_input(spark, small_dir, "shop_users"))
+    source = users.feed_batch(read_input(spark, small_dir, "user_changes"), 1, ("insert", "update"))
+    plan = _plan(ch.merge_join(target, source.drop("batch_no"), ["user_id"]))
+    assert "FullOuter" not in plan and "BroadcastHashJoin" in plan
+
+
+def test_partitioned_write_keeps_few_files_per_value(spark, small_dir):
+    import collections
+
+    from quiltline.plans import orders
+    written = orders.build_orders(spark, small_dir)
+    per_month = collections.Counter(f.split("submitted_yyyy_mm=")[1].split("/")[0]
+                                    for f in written.inputFiles())
+    assert max(per_month.values()) == 1
