@@ -281,7 +281,10 @@ def users_changes_full_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_capture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users change history, versions 0 to 20, written per version."""
+    """The users change history, versions 0 to 20. Each version's change rows
+    land in their own ``_version`` partition of the history table, all
+    versions computed in one pass; later versions (a restore) are appended
+    as new partitions."""
     use_utc(spark)
     return _written_history(spark, data_dir, "history")[1]
 
