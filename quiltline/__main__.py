@@ -1,10 +1,11 @@
 """Run one job from the command line.
 
-    python -m quiltline JOB DATA_DIR [--show N] [--out PATH] [--master URL]
+    python -m quiltline JOB DATA_DIR [--show N] [--out PATH] [--master URL] [--explain]
 
 ``JOB`` is a job name such as ``top_rep_by_profit``; ``--out`` writes the
-result as Parquet, otherwise the first rows are printed. ``--list`` prints
-the job names.
+result as Parquet, otherwise the first rows are printed. ``--explain``
+prints the formatted physical plan instead of running the final query.
+``--list`` prints the job names.
 """
 
 import argparse
@@ -40,6 +41,7 @@ def main() -> None:
     parser.add_argument("--out")
     parser.add_argument("--master")
     parser.add_argument("--list", action="store_true")
+    parser.add_argument("--explain", action="store_true")
     args = parser.parse_args()
     registry = jobs()
     if args.list or not args.job:
@@ -47,7 +49,9 @@ def main() -> None:
         return
     spark = build_session(master=args.master)
     result = registry[args.job](spark, args.data_dir)
-    if args.out:
+    if args.explain:
+        result.explain("formatted")
+    elif args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
