@@ -188,16 +188,25 @@ def reload_order_months(spark: SparkSession, data_dir: str,
     staged = wh.table("orders_reload")
     write_table(with_load_id(rebuilt, f"reload-{at:%Y%m%dT%H%M%S}"), staged,
                 partition_by=["submitted_yyyy_mm", LOAD_ID])
-    orders = wh.table("orders")
+    replace_months(spark, wh.table("orders"), staged, months)
+    return read_orders(spark, wh.table("orders"))
+
+
+def replace_months(spark: SparkSession, table: str, staged: str, months) -> list[str]:
+    """Replace the listed month partitions of ``table`` with those of the
+    staged rebuild (partitioned the same way); the files of every other
+    month are not touched. Returns the months replaced."""
     present = {r[0] for r in spark.read.parquet(staged).select("submitted_yyyy_mm")
                .distinct().collect()}
+    done = []
     for month in months:
         if month not in present:
             continue
         part = f"submitted_yyyy_mm={month}"
-        month_rows = spark.read.parquet(f"{staged}/{part}")
-        write_table(month_rows, f"{orders}/{part}", partition_by=[LOAD_ID])
-    return read_orders(spark, orders)
+        write_table(spark.read.parquet(f"{staged}/{part}"), f"{table}/{part}",
+                    partition_by=[LOAD_ID])
+        done.append(month)
+    return done
 
 
 def infer_order_schema(spark: SparkSession, data_dir: str) -> DataFrame:

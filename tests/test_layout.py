@@ -65,3 +65,23 @@ def test_sync_rewrites_only_changed_buckets(spark, tmp_path):
     after = {f for d, _, fs in os.walk(copy) for f in fs}
     assert len(set(before) & after) > 0
     assert layout.sync_copy(spark, changed, copy, "user_id") == []
+
+
+def test_replacing_months_leaves_other_partitions_untouched(spark, tmp_path):
+    from quiltline.plans.order_loads import replace_months
+    from quiltline.sinks.tables import write_table
+
+    table, staged = str(tmp_path / "orders"), str(tmp_path / "staged")
+    rows = spark.createDataFrame([("2019-11", "batch", 1), ("2019-12", "batch", 2),
+                                  ("2020-01", "batch", 3)], "submitted_yyyy_mm string, _load_id string, n int")
+    write_table(rows, table, partition_by=["submitted_yyyy_mm", "_load_id"])
+    other = tmp_path / "orders" / "submitted_yyyy_mm=2019-11"
+    before = {p.name: p.stat().st_mtime_ns for p in other.rglob("*.parquet")}
+    rebuilt = spark.createDataFrame([("2019-12", "reload-1", 20), ("2020-01", "reload-1", 30)],
+                                    "submitted_yyyy_mm string, _load_id string, n int")
+    write_table(rebuilt, staged, partition_by=["submitted_yyyy_mm", "_load_id"])
+    assert replace_months(spark, table, staged, ["2019-12", "2020-01"]) == ["2019-12", "2020-01"]
+    after = {p.name: p.stat().st_mtime_ns for p in other.rglob("*.parquet")}
+    assert before == after
+    got = sorted((r.submitted_yyyy_mm, r._load_id, r.n) for r in spark.read.parquet(table).collect())
+    assert got == [("2019-11", "batch", 1), ("2019-12", "reload-1", 20), ("2020-01", "reload-1", 30)]
