@@ -24,3 +24,15 @@ def test_value_ranges_and_schema_match(spark):
     assert got == {"a": (1.0, 1.1, True), "b": (0.9, 1.05, False)}
     assert quality.schema_matches(df.select("b", "a").schema, df.schema)
     assert not quality.schema_matches(df.selectExpr("a", "CAST(b AS float) AS b").schema, df.schema)
+
+
+def test_null_profile_and_string_hygiene(spark):
+    # Made-up text values: padding, empty text and the word null in two cases.
+    df = spark.createDataFrame([(" a", ""), ("null", None), ("NULL", "b"), (None, "c ")],
+                               "x string, y string")
+    profile = {r.column_name: (r.total_rows, r.non_null, r.nulls)
+               for r in quality.null_profile(df).collect()}
+    assert profile == {"x": (4, 3, 1), "y": (4, 3, 1)}
+    hygiene = {r.column_name: (r.padded, r.empty, r.null_text)
+               for r in quality.string_hygiene(df, ["x", "y"]).collect()}
+    assert hygiene == {"x": (1, 0, 2), "y": (1, 1, 0)}
