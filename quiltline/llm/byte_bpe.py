@@ -6,6 +6,10 @@ a linked list of byte spans whose next merge has that rank, and a hierarchy of
 A merge leaves old entries of its neighbours behind; they are recognised as
 stale when they come up and skipped. A pre-token of n bytes so costs about
 n log n steps, also when it runs to megabytes without a break.
+
+One list holds all new pre-tokens of a slice of text, without links between
+them, and a bucket is merged as a whole in numpy, so the cost of a step is
+shared by many words.
 """
 
 from __future__ import annotations
@@ -13,7 +17,6 @@ from __future__ import annotations
 import base64
 import re
 from functools import lru_cache
-from heapq import heappop, heappush
 from struct import pack
 
 import numpy as np
@@ -30,53 +33,56 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Stretches that no match of the split pattern crosses: cached as a whole.
 _STRETCH = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-CACHE_ENTRIES, CACHE_CHARS = 400_000, 48
+CACHE_ENTRIES, CACHE_CHARS, SLICE = 200_000, 48, 4 << 20
 
 
 class RankQueue:
-    """Positions by merge rank; ``pop`` gives the leftmost position of the
-    lowest rank held, or ``None``."""
+    """Arrays of positions by merge rank; ``pop`` gives the lowest rank held
+    and its positions, or ``None``."""
 
     def __init__(self, ranks: int):
-        self.buckets: dict[int, list[int]] = {}
+        self.buckets: dict[int, list[np.ndarray]] = {}
         self.levels: list[list[int]] = []
         while ranks > 1 or not self.levels:
             ranks = (ranks + 63) >> 6
             self.levels.append([0] * ranks)
 
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket is not None:
-            heappush(bucket, position)
-            return
-        self.buckets[rank] = [position]
-        for level in self.levels:
-            word, bit = rank >> 6, 1 << (rank & 63)
-            filled = level[word]
-            level[word] = filled | bit
-            if filled:
-                break
-            rank = word
+    def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
+        """Put positions into the buckets of their ranks."""
+        order = np.argsort(ranks, kind="stable")
+        ranks, positions = ranks[order], positions[order]
+        cuts = np.flatnonzero(ranks[1:] != ranks[:-1]) + 1
+        begins = [0, *cuts.tolist()]
+        for rank, begin, end in zip(ranks[begins].tolist(), begins, [*begins[1:], len(ranks)]):
+            bucket = self.buckets.get(rank)
+            if bucket is not None:
+                bucket.append(positions[begin:end])
+                continue
+            self.buckets[rank] = [positions[begin:end]]
+            for level in self.levels:
+                word, bit = rank >> 6, 1 << (rank & 63)
+                filled = level[word]
+                level[word] = filled | bit
+                if filled:
+                    break
+                rank = word
 
-    def pop(self) -> tuple[int, int] | None:
+    def pop(self) -> tuple[int, np.ndarray] | None:
         rank = 0
         for level in reversed(self.levels):
             bits = level[rank]
             if not bits:
                 return None
             rank = (rank << 6) + (bits & -bits).bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            index = rank
-            for level in self.levels:
-                word = index >> 6
-                level[word] &= ~(1 << (index & 63))
-                if level[word]:
-                    break
-                index = word
-        return rank, position
+        index = rank
+        for level in self.levels:
+            word = index >> 6
+            level[word] &= ~(1 << (index & 63))
+            if level[word]:
+                break
+            index = word
+        found = self.buckets.pop(rank)
+        return rank, found[0] if len(found) == 1 else np.concatenate(found)
 
 
 class ByteBpe:
@@ -84,68 +90,118 @@ class ByteBpe:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks = ranks
-        self.pieces = [b""] * (max(ranks.values(), default=-1) + 1)
+        size = max(ranks.values(), default=-1) + 1
+        self.pieces = [b""] * size
         for piece, rank in ranks.items():
             self.pieces[rank] = piece
-        self.queue = RankQueue(len(self.pieces))
         self.find = regex.compile(pattern).findall
-        self.stretches = _STRETCH.findall if pattern == SPLIT_PATTERN else None
+        self.stretches = _STRETCH.findall if pattern == SPLIT_PATTERN else self.find
         self.cache: dict[str, bytes] = {}
+        self.queue: RankQueue | None = None
 
-    def merge(self, data: bytes) -> list[int]:
-        """Token ids of one pre-token."""
-        ranks = self.ranks
-        if (whole := ranks.get(data)) is not None:
-            return [whole]
-        size, queue = len(data), self.queue
-        after = list(range(1, size + 2))  # start of the next span
-        before = list(range(-1, size))
-        pair: list[int | None] = [None] * (size + 1)  # rank of merging a span with the next
-        for i in range(size - 1):
-            rank = pair[i] = ranks.get(data[i:i + 2])
-            if rank is not None:
-                queue.push(rank, i)
-        while entry := queue.pop():
-            rank, i = entry
-            if pair[i] != rank:
-                continue  # stale
-            gone = after[i]
-            following = after[i] = after[gone]
-            pair[gone] = None
-            if following < size:
-                before[following] = i
-                new = pair[i] = ranks.get(data[i:after[following]])
-                if new is not None:
-                    queue.push(new, i)
-            else:
-                pair[i] = None
-            left = before[i]
-            if left >= 0:
-                new = pair[left] = ranks.get(data[left:following])
-                if new is not None:
-                    queue.push(new, left)
-        ids, i = [], 0
-        while i < size:
-            ids.append(ranks[data[i:after[i]]])
-            i = after[i]
-        return ids
-
-    def _packed(self, stretch: str) -> bytes:
-        ids: list[int] = []
-        for token in self.find(stretch):
-            ids += self.merge(token.encode("utf-8"))
-        packed = pack(f"<{len(ids)}I", *ids)
-        if len(stretch) <= CACHE_CHARS:
-            if len(self.cache) >= CACHE_ENTRIES:
-                self.cache.clear()
-            self.cache[stretch] = packed
-        return packed
+    def prepare(self) -> None:
+        """Build what merging needs; decoding does without."""
+        ranks, size = self.ranks, len(self.pieces)
+        self.single = np.zeros(256, np.int64)
+        merges = {}
+        #: Ranks whose merge never opens a lower one beside it: all their
+        #: positions can be merged at once.
+        self.calm = np.ones(size, bool)
+        for piece, rank in ranks.items():
+            if len(piece) == 1:
+                self.single[piece[0]] = rank
+            for cut in range(1, len(piece)):
+                left, right = ranks.get(piece[:cut]), ranks.get(piece[cut:])
+                if left is not None and right is not None:
+                    merges[left << 32 | right] = rank
+                    for part in (left, right):
+                        if part > rank:
+                            self.calm[part] = False
+        self.pairs = np.array(sorted(merges), np.int64)
+        self.merged = np.array([merges[p] for p in self.pairs.tolist()], np.int64)
+        self.queue = RankQueue(size)
+
+    def pair_rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of joining two tokens, -1 if there is no such piece."""
+        if not len(self.pairs):
+            return np.full(len(left), -1)
+        wanted = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
+        return np.where(self.pairs[at] == wanted, self.merged[at], -1)
+
+    def merge(self, parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of non-empty pre-tokens, one after the other, and where
+        each one's ids end."""
+        if self.queue is None:
+            self.prepare()
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+        size, ends = int(sizes.sum()), np.cumsum(sizes)
+        owner = np.repeat(np.arange(len(parts)), sizes)
+        token = np.r_[self.single[np.frombuffer(b"".join(parts), np.uint8)], 0]
+        after, before = np.arange(1, size + 2), np.arange(-1, size)  # ``size`` stands for no neighbour
+        after[ends - 1] = before[ends - sizes] = after[size] = size
+        alive = np.ones(size, bool)
+        rank_at = np.full(size + 1, -1)
 
-    def encode(self, text: str) -> bytes:
-        """Ids of a text as little-endian unsigned 32-bit integers."""
-        known = self.cache.get
-        stretches = self.stretches(text) if self.stretches else self.find(text)
-        return b"".join([known(s) or self._packed(s) for s in stretches])
+        def enter(places):
+            places = places[after[places] < size]
+            ranks = rank_at[places] = self.pair_rank(token[places], token[after[places]])
+            some = ranks >= 0
+            if some.any():
+                self.queue.push(ranks[some], places[some])
+
+        enter(np.arange(size))
+        while entry := self.queue.pop():
+            rank, places = entry
+            places = places[rank_at[places] == rank]  # the others are stale
+            if len(places) > 1:
+                places = np.unique(places)
+                if self.calm[rank]:
+                    touching = np.r_[False, after[places[:-1]] == places[1:]]
+                    if touching.any():  # in a run of overlapping pairs every other one is merged
+                        index = np.arange(len(places))
+                        run = np.maximum.accumulate(np.where(touching, 0, index))
+                        places = places[(index - run) % 2 == 0]
+                else:
+                    first = np.r_[True, np.diff(owner[places]) != 0]
+                    if not first.all():
+                        later = places[~first]
+                        self.queue.push(np.full(len(later), rank), later)
+                        places = places[first]
+            gone = after[places]
+            following = after[gone]
+            token[places], after[places], before[following] = rank, following, places
+            alive[gone] = False
+            rank_at[gone] = rank_at[places] = -1
+            left = before[places]
+            enter(np.concatenate([left[left < size], places]))
+        return token[:size][alive], np.cumsum(np.bincount(owner[alive], minlength=len(parts)))
+
+    def learn(self, stretches: list[str]) -> None:
+        """Encode stretches that aren't in the cache yet into it."""
+        found = [[t.encode("utf-8") for t in self.find(s)] for s in stretches]
+        known = self.ranks
+        parts = list({t for tokens in found for t in tokens if t not in known})
+        ids, ends = self.merge(parts) if parts else (np.empty(0), np.empty(0))
+        packed = ids.astype("<u4").tobytes()
+        ends = (4 * ends).astype(np.int64).tolist()
+        own = {part: packed[a:b] for part, a, b in zip(parts, [0, *ends], ends)}
+        for stretch, tokens in zip(stretches, found):
+            self.cache[stretch] = b"".join([own.get(t) or pack("<I", known[t]) for t in tokens])
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
+        split = [self.stretches(text) for text in texts]
+        if len(self.cache) > CACHE_ENTRIES:
+            self.cache.clear()
+        new = {s for stretches in split for s in stretches}.difference(self.cache)
+        if new:
+            self.learn(list(new))
+        packed = [b"".join(map(self.cache.__getitem__, stretches)) for stretches in split]
+        for stretch in new:
+            if len(stretch) > CACHE_CHARS:
+                del self.cache[stretch]
+        return packed
 
     def decode(self, packed: bytes) -> bytes:
         """The bytes that packed ids stand for."""
@@ -178,8 +234,8 @@ def encode_texts(docs: DataFrame, ranks_file: str, id_col: str = "doc_id",
 
     def encode(batches):
         encoder = load_bpe(ranks_file)
-        for part in text_slices(batches):
-            packed = [encoder.encode(t) if t else b"" for t in part.column(1).to_pylist()]
+        for part in text_slices(batches, limit=SLICE):
+            packed = encoder.encode([t or "" for t in part.column(1).to_pylist()])
             schema = pa.schema([("id", part.schema[0].type), ("n", pa.int64()), ("ids", pa.binary())])
             yield to_batch(schema, part.column(0), [len(p) // 4 for p in packed], packed).rename_columns(
                 [id_col, "n_tokens", "token_ids"])
@@ -196,7 +252,7 @@ def decode_tokens(tokens: DataFrame, ranks_file: str, ids_col: str = "token_ids"
 
     def decode(batches):
         decoder = load_bpe(ranks_file)
-        for part in text_slices(batches, place):
+        for part in text_slices(batches, place, SLICE):
             data = [None if p is None else decoder.decode(p) for p in part.column(place).to_pylist()]
             yield part.append_column(out_col, pa.array(data, type=pa.binary()))
 
