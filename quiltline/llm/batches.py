@@ -37,6 +37,12 @@ def held_out(id_col: str) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
+def drawn(id_col: str, sample: int, of: int) -> Column:
+    """Choose about ``sample`` of ``of`` rows by a hash of the id. The choice is
+    made where the rows are, so no more than the sample moves."""
+    return F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) < F.lit(int((1 << 30) * min(1.0, sample / max(of, 1))))
+
+
 def filter_texts(df: DataFrame, text_col: str, passes) -> DataFrame:
     """The rows of ``df``, with all their columns as they are, whose texts pass.
     ``passes`` takes a list of texts (or nulls) and returns a list of booleans."""

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quiltline.llm.batches import filter_texts, text_slices, to_batch
+from quiltline.llm.batches import drawn, filter_texts, text_slices, to_batch
 
 WINDOW, LANES, UNITS = 64, 4096, 8
 UNKNOWN = "und"
@@ -184,13 +184,14 @@ def fit(texts: list[str], labels: list[str], steps: int = 400, batch: int = 256,
 
 def fit_on_sample(docs: DataFrame, sample: int = 3000, longest: int = 20_000,
                   text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id") -> ByteNetwork | None:
-    """Train on at most ``sample`` documents with a language, chosen by a hash
+    """Train on about ``sample`` documents with a language, chosen by a hash
     of the id among those of at most ``longest`` characters, so what reaches
     the driver has a fixed bound. Rows with a null text or language are left
     out."""
-    chosen = (docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"), F.col(lang_col).alias("_lang"))
-              .filter(F.length("_text").between(1, longest) & F.col("_lang").isNotNull())
-              .orderBy(F.xxhash64("_id"), "_id", "_text").limit(sample).toPandas())
+    known = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"),
+                        F.col(lang_col).alias("_lang")).filter(F.col("_lang").isNotNull())
+    chosen = (known.filter(drawn("_id", sample, known.count()) & F.length("_text").between(1, longest))
+              .limit(2 * sample).toPandas().sort_values(["_id", "_text"]))
     return fit(chosen["_text"].tolist(), chosen["_lang"].tolist())
 
 

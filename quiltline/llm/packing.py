@@ -11,7 +11,7 @@ number of pieces or sequences.
 
 from __future__ import annotations
 
-import zlib
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -26,10 +26,13 @@ from quiltline.llm.batches import text_slices, to_batch
 from quiltline.session import new_run_dir
 
 LENGTH, END = 4096, 1
-CACHE_ENTRIES, CACHE_CHARS = 300_000, 48
+CACHE_ENTRIES, CACHE_CHARS, TOGETHER = 500_000, 48, 4096
 LOCAL, LOCAL_BYTES, FAN_IN, CARRIED, FULL = 1 << 17, 64 << 20, 16, 1 << 12, 8
 
 
+BEYOND_LATIN = re.compile(r"[^\x00-\u024f]")
+
+
 class WordTokenizer:
     """A tokenizer that never joins text across white space, with the ids of
     frequent words remembered."""
@@ -41,15 +44,17 @@ class WordTokenizer:
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
-        words = text.split()
+        # the tokenizer ignores case; letters beyond Latin are left to it
+        words = (text if BEYOND_LATIN.search(text) else text.lower()).split()
         known = self.cache
-        new = [w for w in dict.fromkeys(words) if w not in known]
-        if new:
-            if len(known) + len(new) > CACHE_ENTRIES:
-                known.clear()
-                new = list(dict.fromkeys(words))
-            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+        new = list(set(words).difference(known))
+        if len(known) + len(new) > CACHE_ENTRIES and new:
+            known.clear()
+            new = list(set(words))
+        for at in range(0, len(new), TOGETHER):
+            some = new[at:at + TOGETHER]
+            for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                known[word] = np.array(found.ids, "<u4").tobytes()
         packed = b"".join(map(known.__getitem__, words))
         for word in new:
             if len(word) > CACHE_CHARS:

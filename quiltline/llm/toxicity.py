@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quiltline.llm.batches import filter_texts, text_slices, to_batch
+from quiltline.llm.batches import drawn, filter_texts, text_slices, to_batch
 
 TOKENS = re.compile(r"[^\W\d_]+|[.!?\n]+")
 WORD = re.compile(r"[^\W\d_]+")
@@ -129,15 +129,15 @@ def fit(texts: list[str], labels: list[int], epochs: int = 300, rate: float = 0.
 def fit_on_sample(docs: DataFrame, labels: DataFrame, sample: int = 8000,
                   longest: int = 20_000, id_col: str = "doc_id", text_col: str = "text",
                   label_col: str = "toxic") -> SentenceModel:
-    """Fit on at most ``sample`` labelled documents, chosen by a hash of the
+    """Fit on about ``sample`` labelled documents, chosen by a hash of the
     id among those of at most ``longest`` characters, so what reaches the
     driver has a fixed bound. Rows with a null text or label are left out."""
-    text = F.col(text_col)
-    chosen = (docs.select(F.col(id_col).alias("_id"), text.alias("_text"))
-              .filter(F.length("_text").between(1, longest))
-              .join(labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label"))
-                    .filter("_label is not null"), "_id")
-              .orderBy(F.xxhash64("_id"), "_id", "_text").limit(sample).toPandas())
+    known = (labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label"))
+             .filter("_label is not null"))
+    some = drawn("_id", sample, known.count())
+    texts = (docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
+             .filter(some & F.length("_text").between(1, longest)))
+    chosen = texts.join(known.filter(some), "_id").limit(2 * sample).toPandas().sort_values(["_id", "_text"])
     return fit(chosen["_text"].tolist(), chosen["_label"].tolist())
 
 
