@@ -11,6 +11,7 @@ number of pieces or sequences.
 
 from __future__ import annotations
 
+import os
 import re
 from functools import lru_cache
 
@@ -30,6 +31,9 @@ CACHE_ENTRIES, CACHE_CHARS, TOGETHER = 500_000, 48, 4096
 LOCAL, LOCAL_BYTES, FAN_IN, CARRIED, FULL = 1 << 17, 64 << 20, 16, 1 << 12, 8
 
 
+#: White space for Python's ``split`` but not for the tokenizer.
+SEPARATORS = re.compile(r"[\x1c-\x1f]")
+WORDS = re.compile(r"(?:[^\s]|[\x1c-\x1f])+")
 BEYOND_LATIN = re.compile(r"[^\x00-\u024f]")
 
 
@@ -45,7 +49,8 @@ class WordTokenizer:
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
         # the tokenizer ignores case; letters beyond Latin are left to it
-        words = (text if BEYOND_LATIN.search(text) else text.lower()).split()
+        text = text if BEYOND_LATIN.search(text) else text.lower()
+        words = WORDS.findall(text) if SEPARATORS.search(text) else text.split()
         known = self.cache
         new = list(set(words).difference(known))
         if len(known) + len(new) > CACHE_ENTRIES and new:
@@ -64,6 +69,7 @@ class WordTokenizer:
 
 @lru_cache(maxsize=2)
 def load_tokenizer(path: str) -> WordTokenizer:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
     return WordTokenizer(path)
 
 
