@@ -34,5 +34,6 @@ def build_products(catalog: DataFrame) -> DataFrame:
                 F.trim("p.price._base_price").try_cast("double").alias("base_price"),
                 F.trim("p.price._color_adj").try_cast("double").alias("color_adj"),
                 F.trim("p.price._size_adj").try_cast("double").alias("size_adj"),
-                F.trim("p.price.usd").try_cast("double").alias("price"))
+                F.when(F.trim("p.price.usd").rlike(r"^[+-]?(\d+(\.\d*)?|\.\d+)$"),
+                       F.trim("p.price.usd").try_cast("double")).alias("price"))
             .filter(F.col("price").isNotNull()))

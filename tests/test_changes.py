@@ -8,20 +8,20 @@ from quiltline.operators.cleaning import conform_names, consolidate_by_key, norm
 
 SCHEMA = "id int, name string, value double"
 # Made-up rows; a null name makes one predicate null.
-ROWS = [(1, "One", 1.0), (2, "Two", 2.5), (3, "Three", 3.3), (4, None, 4.7)]
+ROWS = [(12, "Ash", 4.0), (25, "Birch", 8.5), (31, "Beech", 6.25), (48, None, 7.0)]
 
 
 def test_update_sees_old_row_and_skips_null_predicate(spark):
     df = spark.createDataFrame(ROWS, SCHEMA)
-    out = ch.update_where(df, F.col("name").startswith("T"),
+    out = ch.update_where(df, F.col("name").startswith("B"),
                           {"value": F.col("value") + 1, "name": F.concat(F.col("name"), F.col("value"))})
     got = {r.id: (r.name, r.value) for r in out.collect()}
-    assert got == {1: ("One", 1.0), 2: ("Two2.5", 3.5), 3: ("Three3.3", 4.3), 4: (None, 4.7)}
+    assert got == {12: ("Ash", 4.0), 25: ("Birch8.5", 9.5), 31: ("Beech6.25", 7.25), 48: (None, 7.0)}
 
 
 def test_delete_keeps_null_predicate_rows_and_empties_without_one(spark):
     df = spark.createDataFrame(ROWS, SCHEMA)
-    assert sorted(r.id for r in ch.delete_where(df, F.col("name") == "Two").collect()) == [1, 3, 4]
+    assert sorted(r.id for r in ch.delete_where(df, F.col("name") == "Birch").collect()) == [12, 31, 48]
     empty = ch.delete_where(df)
     assert empty.count() == 0 and empty.columns == df.columns
 
