@@ -68,7 +68,7 @@ def test_constraints_count_null_results_as_violations(spark):
     report = ch.constraint_violations(df, {"named": F.col("name").isNotNull(),
                                            "positive": F.col("value") > 0,
                                            "short": F.length("name") < 4})
-    assert {r.rule: r.violations for r in report.collect()} == {"named": 1, "positive": 0, "short": 2}
+    assert {r.rule: r.violations for r in report.collect()} == {"named": 1, "positive": 0, "short": 3}
 
 
 def test_cleaning_helpers(spark):
