@@ -14,6 +14,8 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from itertools import chain
+from struct import pack
 
 import numpy as np
 import pandas as pd
@@ -27,13 +29,15 @@ from quiltline.llm.batches import text_slices, to_batch
 from quiltline.session import new_run_dir
 
 LENGTH, END = 4096, 1
-CACHE_ENTRIES, CACHE_CHARS, TOGETHER = 500_000, 48, 4096
+CACHE_ENTRIES, CACHE_CHARS, TOGETHER, SLICE = 400_000, 48, 4096, 2 << 20
 LOCAL, LOCAL_BYTES, FAN_IN, CARRIED, FULL = 1 << 17, 64 << 20, 16, 1 << 12, 8
 
 
 #: White space for Python's ``split`` but not for the tokenizer.
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
 WORDS = re.compile(r"(?:[^\s]|[\x1c-\x1f])+")
+#: Letters and a mark that reach the merges as they are, without normalising.
+PLAIN = re.compile(r"([a-z]+)([.,:;!?]?)")
 BEYOND_LATIN = re.compile(r"[^\x00-\u024f]")
 
 
@@ -44,23 +48,34 @@ class WordTokenizer:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are text
+        self.merge = self.tokenizer.model.tokenize
         self.cache: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers."""
+    def words(self, text: str) -> list[str]:
         # the tokenizer ignores case; letters beyond Latin are left to it
         text = text if BEYOND_LATIN.search(text) else text.lower()
-        words = WORDS.findall(text) if SEPARATORS.search(text) else text.split()
+        return WORDS.findall(text) if SEPARATORS.search(text) else text.split()
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers. Words
+        that are new in any of the texts are encoded together."""
+        split = [self.words(text) for text in texts]
         known = self.cache
-        new = list(set(words).difference(known))
-        if len(known) + len(new) > CACHE_ENTRIES and new:
+        if len(known) > CACHE_ENTRIES:
             known.clear()
-            new = list(set(words))
-        for at in range(0, len(new), TOGETHER):
-            some = new[at:at + TOGETHER]
+        new, others = list(set(chain.from_iterable(split)).difference(known)), []
+        for word in new:
+            plain = PLAIN.fullmatch(word)
+            if plain:
+                known[word] = b"".join([pack("<I", token.id) for part in plain.groups() if part
+                                        for token in self.merge(part)])
+            else:
+                others.append(word)
+        for at in range(0, len(others), TOGETHER):
+            some = others[at:at + TOGETHER]
             for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
                 known[word] = np.array(found.ids, "<u4").tobytes()
-        packed = b"".join(map(known.__getitem__, words))
+        packed = [b"".join(map(known.__getitem__, words)) for words in split]
         for word in new:
             if len(word) > CACHE_CHARS:
                 del known[word]
@@ -83,10 +98,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, length: int = LENGTH, end
 
     def cut(batches):
         tokenizer, last = load_tokenizer(tokenizer_file), np.array([end], "<u4").tobytes()
-        for part in text_slices(batches):
+        for part in text_slices(batches, limit=SLICE):
             owner, piece, start, size, ids = [], [], [], [], []
-            for i, text in enumerate(part.column(1).to_pylist()):
-                packed = tokenizer.encode(text or "") + last
+            for i, packed in enumerate(tokenizer.encode([t or "" for t in part.column(1).to_pylist()])):
+                packed += last
                 for k, at in enumerate(range(0, len(packed), 4 * length)):
                     held = packed[at:at + 4 * length]
                     owner.append(i)

@@ -42,7 +42,7 @@ def test_word_tokenizer_equals_whole_text_encoding(text):
     path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
     whole = Tokenizer.from_file(path)
     whole.encode_special_tokens = True
-    found = np.frombuffer(packing.load_tokenizer(path).encode(text), "<u4").tolist()
+    found = np.frombuffer(packing.load_tokenizer(path).encode([text])[0], "<u4").tolist()
     assert found == whole.encode(text, add_special_tokens=False).ids
 
 
