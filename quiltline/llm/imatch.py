@@ -138,8 +138,9 @@ def fingerprint_texts(df: DataFrame, lexicon: bytes, columns: dict[str, str]) ->
         terms = Terms()
         in_band = np.unpackbits(np.frombuffer(lexicon, np.uint8)).astype(bool)
         for part in text_slices(batches, 0):
-            prints = [pa.array([fingerprint(terms.of(t or ""), in_band) for t in part.column(i).to_pylist()],
-                               pa.string()) for i in range(len(columns))]
+            texts = [part.column(i).to_pylist() for i in range(len(columns))]
+            own = {t: fingerprint(terms.of(t or ""), in_band) for t in set().union(*texts)}  # repeated texts once
+            prints = [pa.array(map(own.get, column), pa.string()) for column in texts]
             yield pa.RecordBatch.from_arrays(prints + part.columns[len(columns):], names=[*columns.values(), *rest])
 
     return rows.mapInArrow(compute, ", ".join([*(f"`{name}` string" for name in columns.values()), *kept]))
