@@ -36,8 +36,13 @@ LOCAL, LOCAL_BYTES, FAN_IN, CARRIED, FULL = 1 << 17, 64 << 20, 16, 1 << 12, 8
 #: White space for Python's ``split`` but not for the tokenizer.
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
 WORDS = re.compile(r"(?:[^\s]|[\x1c-\x1f])+")
-#: Letters and a mark that reach the merges as they are, without normalising.
-PLAIN = re.compile(r"([a-z]+)([.,:;!?]?)")
+#: Western letters and a mark at their end need no normalising before the merges.
+MARKS = ".,:;!?"
+PLAIN = re.compile(rf"([a-zß-öø-ÿ]{{1,{CACHE_CHARS}}})([{MARKS}]?)")
+#: The byte-level alphabet shows a byte as the character of its number; those
+#: without a visible one follow from 256 on, so 127 to 160 start at 289.
+SHOWN = {c: "".join(chr(b + 162 if b < 161 else 323 if b == 173 else b) for b in chr(c).encode())
+         for c in range(ord("ß"), ord("ÿ") + 1)}
 BEYOND_LATIN = re.compile(r"[^\x00-\u024f]")
 
 
@@ -48,9 +53,14 @@ class WordTokenizer:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are text
-        self.merge = self.tokenizer.model.tokenize
+        self.ids = [pack("<I", i) for i in range(self.tokenizer.get_vocab_size())]
+        self.tokens = self.tokenizer.model.tokenize
+        self.marks = {mark: self.merge(mark) for mark in MARKS}
         self.cache: dict[str, bytes] = {}
 
+    def merge(self, word: str) -> bytes:
+        return b"".join([self.ids[token.id] for token in self.tokens(word)])
+
     def words(self, text: str) -> list[str]:
         # the tokenizer ignores case; letters beyond Latin are left to it
         text = text if BEYOND_LATIN.search(text) else text.lower()
@@ -66,11 +76,14 @@ class WordTokenizer:
         new, others = list(set(chain.from_iterable(split)).difference(known)), []
         for word in new:
             plain = PLAIN.fullmatch(word)
-            if plain:
-                known[word] = b"".join([pack("<I", token.id) for part in plain.groups() if part
-                                        for token in self.merge(part)])
-            else:
+            if not plain:
                 others.append(word)
+                continue
+            letters, mark = plain.groups()
+            ids = known.get(letters)
+            if ids is None:
+                ids = known[letters] = self.merge(letters.translate(SHOWN))
+            known[word] = ids + self.marks[mark] if mark else ids
         for at in range(0, len(others), TOGETHER):
             some = others[at:at + TOGETHER]
             for word, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):

@@ -37,7 +37,7 @@ def test_rank_queue_gives_lowest_rank_first():
 
 
 @settings(max_examples=100, deadline=None)
-@given(st.text(alphabet="aB É'1.\n<|>endoftxt日Σ") | st.text())
+@given(st.text(alphabet="aB É'1.\n<|>endoftxt日Σ") | st.text(alphabet="abesß àí÷øÿ\u0301.,?") | st.text())
 def test_word_tokenizer_equals_whole_text_encoding(text):
     path = os.path.join(TOKENIZERS, "word_bpe_49k.json")
     whole = Tokenizer.from_file(path)
