@@ -100,25 +100,22 @@ def cluster(df: DataFrame, path: str, first: str, second: str, size_bytes: int,
     laid.drop("_z").write.mode("overwrite").parquet(path)
 
 
-def bucket_fingerprints(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Per ``_bucket``: row count and two independent 64-bit row-hash sums, an
-    order-free fingerprint of the bucket's multiset of rows. One aggregate
-    with map-side combining; rows are never shuffled."""
-    row = [F.col(c) for c in cols]
-    return df.groupBy("_bucket").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.sum(F.xxhash64(*row).cast("decimal(38,0)")).alias("_h1"),
-        F.sum(F.hash(*row).cast("decimal(38,0)")).alias("_h2"))
+def changed_buckets(new: DataFrame, old: DataFrame, cols: list[str]) -> DataFrame:
+    """The ``_bucket`` values whose multisets of rows differ, compared exactly:
+    equal rows of both sides cancel out, and what is left has changed."""
+    sides = (new.select("_bucket", *cols, F.lit(1).alias("_sign"))
+             .unionAll(old.select("_bucket", *cols, F.lit(-1).alias("_sign"))))
+    return (sides.groupBy("_bucket", *cols).agg(F.sum("_sign").alias("_left"))
+            .filter("_left <> 0").select("_bucket").distinct())
 
 
 def sync_copy(spark: SparkSession, source: DataFrame, copy_path: str, key: str,
               buckets: int = 16) -> list[int]:
     """Keep a copy in step with ``source``. The copy is partitioned by a hash
     bucket of ``key``; the first run writes everything, later runs rewrite
-    only the buckets whose rows differ. Buckets are compared by fingerprint
-    (row count plus two independent 64-bit hash sums, so an unnoticed change
-    needs a simultaneous collision of both), computed by one aggregate per
-    side instead of a row-by-row comparison. Returns the rewritten buckets."""
+    only the buckets whose rows differ. Rows are compared whole, so a value
+    that moves between two columns counts as a change. Returns the rewritten
+    buckets."""
     rows = source.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
     try:
         existing = spark.read.parquet(copy_path)
@@ -128,16 +125,11 @@ def sync_copy(spark: SparkSession, source: DataFrame, copy_path: str, key: str,
         rows.write.mode("overwrite").partitionBy("_bucket").parquet(copy_path)
         return list(range(buckets))
     cols = [c for c in rows.columns if c != "_bucket"]
-    new = bucket_fingerprints(rows, cols).alias("n")
-    old = bucket_fingerprints(existing.select(*cols, "_bucket"), cols).alias("o")
-    same = (F.col("n._rows").eqNullSafe(F.col("o._rows")) & F.col("n._h1").eqNullSafe(F.col("o._h1"))
-            & F.col("n._h2").eqNullSafe(F.col("o._h2")))
-    diff = new.join(old, "_bucket", "full").filter(~same)
     # At most ``buckets`` rows reach the driver.
-    changed = sorted(r[0] for r in diff.select("_bucket").collect())
+    changed = sorted(r[0] for r in changed_buckets(rows, existing, cols).collect())
     if not changed:
         return []
-    live = {r[0] for r in new.filter(F.col("_bucket").isin(changed)).select("_bucket").collect()}
+    live = {r[0] for r in rows.filter(F.col("_bucket").isin(changed)).select("_bucket").distinct().collect()}
     if live != set(changed):
         # A bucket that became empty cannot be replaced by writing rows; rewrite all.
         staged = f"{copy_path.rstrip('/')}_staged"

@@ -195,18 +195,15 @@ def reload_order_months(spark: SparkSession, data_dir: str,
 def replace_months(spark: SparkSession, table: str, staged: str, months) -> list[str]:
     """Replace the listed month partitions of ``table`` with those of the
     staged rebuild (partitioned the same way); the files of every other
-    month are not touched. Returns the months replaced."""
-    present = {r[0] for r in spark.read.parquet(staged).select("submitted_yyyy_mm")
-               .distinct().collect()}
-    done = []
+    month are not touched. A month without rebuilt rows is emptied. Returns
+    the months replaced."""
+    schema = spark.read.parquet(table).schema
+    columns = [c for c in schema.names if c != "submitted_yyyy_mm"]
+    rebuilt = spark.read.schema(schema).parquet(staged)
     for month in months:
-        if month not in present:
-            continue
-        part = f"submitted_yyyy_mm={month}"
-        write_table(spark.read.parquet(f"{staged}/{part}"), f"{table}/{part}",
-                    partition_by=[LOAD_ID])
-        done.append(month)
-    return done
+        rows = rebuilt.filter(F.col("submitted_yyyy_mm") == month).select(*columns)
+        write_table(rows, f"{table}/submitted_yyyy_mm={month}", partition_by=[LOAD_ID])
+    return list(months)
 
 
 def infer_order_schema(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ checkpoint, append to the ``orders`` and ``line_items`` tables next to the
 batch rows. Each micro-batch is written with ``foreachBatch`` into its own
 ``_load_id`` partition with dynamic overwrite: a replayed batch id replaces
 its own files, so a restart or replay adds no rows, and the checkpoint makes
-a restart read only unseen files.
+a restart read only unseen files. The load id names the stream as well, so
+loads with checkpoints of their own keep each other's rows.
 """
 
 from __future__ import annotations
@@ -54,11 +55,18 @@ def stream_orders_from_folder(spark: SparkSession, folder: str, orders_path: str
     return run_stream(rows, orders_path, checkpoint, ["submitted_yyyy_mm"], "stream-orders")
 
 
-def _append_by_load(target: str, partition_by: list[str], loader: str):
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that Spark gave the stream of a started checkpoint. It outlives
+    restarts, and every checkpoint has its own."""
+    metadata = spark.read.schema("id string").json(f"{checkpoint.rstrip('/')}/metadata")
+    return metadata.first()["id"]
+
+
+def _append_by_load(target: str, checkpoint: str, partition_by: list[str], loader: str):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn(LOAD_ID, F.lit(f"{loader}-{batch_id:010d}"))
-        write_table(rows, target, mode="overwrite", partition_by=[*partition_by, LOAD_ID],
-                    dynamic=True)
+        load = f"{loader}-{stream_id(batch.sparkSession, checkpoint)}-{batch_id:010d}"
+        write_table(batch.withColumn(LOAD_ID, F.lit(load)), target, mode="overwrite",
+                    partition_by=[*partition_by, LOAD_ID], dynamic=True)
     return write_batch
 
 
@@ -67,7 +75,7 @@ def run_stream(stream: DataFrame, target: str, checkpoint: str, partition_by: li
     """Process everything available now, then stop. Returns the numbers of
     micro-batches and input rows of this run."""
     writer = (stream.writeStream
-              .foreachBatch(_append_by_load(target, partition_by, loader))
+              .foreachBatch(_append_by_load(target, checkpoint, partition_by, loader))
               .option("checkpointLocation", checkpoint)
               .trigger(availableNow=True))
     if query_name:

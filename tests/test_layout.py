@@ -67,6 +67,28 @@ def test_sync_rewrites_only_changed_buckets(spark, tmp_path):
     assert layout.sync_copy(spark, changed, copy, "user_id") == []
 
 
+def test_sync_sees_a_value_that_moves_between_columns(spark, tmp_path):
+    copy, schema = str(tmp_path / "copy"), "user_id string, a string, b string"
+    layout.sync_copy(spark, spark.createDataFrame([("u1", "x", None), ("u2", None, None)], schema), copy, "user_id")
+    moved = spark.createDataFrame([("u1", None, "x"), ("u2", None, None)], schema)
+    assert len(layout.sync_copy(spark, moved, copy, "user_id")) == 1
+    got = spark.read.parquet(copy).select("user_id", "a", "b").collect()
+    assert {tuple(r) for r in got} == {("u1", None, "x"), ("u2", None, None)}
+
+
+def test_a_month_rebuilt_to_no_rows_is_emptied(spark, tmp_path):
+    from quiltline.plans.order_loads import replace_months
+    from quiltline.sinks.tables import write_table
+
+    table, staged = str(tmp_path / "orders"), str(tmp_path / "staged")
+    schema, parts = "submitted_yyyy_mm string, _load_id string, n int", ["submitted_yyyy_mm", "_load_id"]
+    write_table(spark.createDataFrame([("2019-11", "batch", 1), ("2019-12", "batch", 2)], schema), table,
+                partition_by=parts)
+    write_table(spark.createDataFrame([("2020-01", "reload-1", 3)], schema), staged, partition_by=parts)
+    replace_months(spark, table, staged, ["2019-12", "2020-01"])
+    assert sorted(r.n for r in spark.read.parquet(table).collect()) == [1, 3]
+
+
 def test_replacing_months_leaves_other_partitions_untouched(spark, tmp_path):
     from quiltline.plans.order_loads import replace_months
     from quiltline.sinks.tables import write_table

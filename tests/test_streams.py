@@ -36,14 +36,31 @@ def test_tables_reconcile_after_batch_and_stream(spark, small_dir):
 def test_replayed_micro_batch_replaces_its_own_files(spark, tmp_path):
     target = str(tmp_path / "t")
     batch = spark.createDataFrame([(1, "a"), (2, "b")], "id int, m string")
-    writer = _append_by_load(target, ["m"], "loader")
+    checkpoint = tmp_path / "ckpt"
+    checkpoint.mkdir()
+    (checkpoint / "metadata").write_text('{"id":"s1"}')
+    writer = _append_by_load(target, str(checkpoint), ["m"], "loader")
     writer(batch, 0)
     writer(batch, 0)
     writer(batch.filter("id = 1"), 1)
     df = spark.read.parquet(target)
     assert df.count() == 3
     assert sorted(r[0] for r in df.select(LOAD_ID).distinct().collect()) == [
-        "loader-0000000000", "loader-0000000001"]
+        "loader-s1-0000000000", "loader-s1-0000000001"]
+
+
+def test_loads_with_own_checkpoints_keep_each_others_rows(spark, tmp_path):
+    from quiltline.streaming.order_stream import stream_orders_from_folder
+
+    target = str(tmp_path / "orders")
+    for name in ("north", "south"):
+        (tmp_path / name).mkdir()
+        # Made-up order file for the test.
+        (tmp_path / name / "a.json").write_text(
+            f'{{"orderId": "{name}", "submittedAt": "2020-01-02T03:04:05Z", "products": []}}\n')
+        for _ in range(2):  # the second run finds nothing new
+            stream_orders_from_folder(spark, str(tmp_path / name), target, str(tmp_path / f"ckpt-{name}"))
+    assert sorted(r.order_id for r in spark.read.parquet(target).collect()) == ["north", "south"]
 
 
 def test_event_feed_load_equals_decoded_feed(spark, small_dir):
