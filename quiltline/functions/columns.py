@@ -41,6 +41,16 @@ def plain_decimal(c: str | Column, precision: int = 10, scale: int = 2) -> Colum
     return F.when(c.rlike(_DECIMAL_TEXT), c.try_cast(f"decimal({precision},{scale})"))
 
 
+def whole_json_object(text: str | Column) -> Column:
+    """True when the whole text is one JSON object, without anything after it.
+    Spark's JSON functions stop at the end of the first value, so the text is
+    parsed as the first of two array elements, and the second must follow."""
+    text, end = col(text), "end of text"
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{end}"]')))
+    return F.json_object_keys(text).isNotNull() & F.coalesce(
+        F.try_variant_get(both, "$[1]", "string") == end, F.lit(False))
+
+
 def epoch_seconds_to_timestamp(c: str | Column) -> Column:
     """Epoch-seconds integer text as a timestamp; null when not an integer or
     outside the timestamp range."""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quiltline.functions.columns import whole_json_object
 from quiltline.operators.joins import spread
 from quiltline.schemas import DECODED_EVENT_COLUMNS, EVENT_JSON_SCHEMA
 
@@ -20,8 +21,9 @@ def value_text(c: str = "value") -> Column:
 
 
 def parses(text: Column) -> Column:
-    """True when the text is a JSON object (null for invalid or other JSON)."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the whole text is one JSON object; false or null for other
+    JSON, broken JSON and text after the object."""
+    return whole_json_object(text)
 
 
 def decode(envelopes: DataFrame) -> DataFrame:

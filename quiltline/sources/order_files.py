@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quiltline.functions.columns import month_key, strict_int
+from quiltline.functions.columns import month_key, strict_int, whole_json_object
 from quiltline.operators.joins import spread
 from quiltline.schemas import STREAM_ORDER_SCHEMA
 
@@ -22,7 +22,7 @@ def order_lines(files: DataFrame) -> DataFrame:
     if not files.isStreaming:
         lines = spread(lines)
     return (lines.filter(F.trim("line") != "")
-            .filter(F.json_object_keys("line").isNotNull()))
+            .filter(whole_json_object(F.col("line"))))
 
 
 def order_documents(files: DataFrame) -> DataFrame:

@@ -82,3 +82,13 @@ def test_lineage_and_repair(spark, tmp_path):
         (123456789, True), (987654321, False)]
     assert [r._error_ssn_format for r in fixed if r.ssn is None] == [None]
     assert os.path.isdir(path)
+
+
+def test_only_a_whole_json_object_counts(spark):
+    from quiltline.functions.columns import whole_json_object
+
+    # Deliberately broken texts, made up for the test.
+    texts = ['{"a":1}', ' {"a": {"b": [1]}} ', "{}", '{"a":1} junk', '{"a":1} {"b":2}', '{"a":1},{"b":2}',
+             '{"a":1}]', "{'a':1}", '{"a":', "[1]", "3", "", None]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    assert sorted(r.i for r in rows.filter(whole_json_object("t")).collect()) == [0, 1, 2]
