@@ -5,6 +5,11 @@ from a logistic model over word stems, and a document is toxic if at least
 one of its sentences is: the noisy-or ``1 - prod(1 - p)``. Fitting that
 product to the document labels teaches the sentence model which sentences
 offend, so scoring can also point at them.
+
+Faint doubts about single sentences would add up to certainty in a text that is
+only long enough. Scoring therefore looks at all sentences, but takes the
+product over the most suspicious few, and sentences without any weighted stem
+count for nothing.
 """
 
 from __future__ import annotations
@@ -24,6 +29,8 @@ WORD = re.compile(r"[^\W\d_]+")
 SENTENCE = re.compile(r"[^.!?\n]+")
 CACHE_ENTRIES = 400_000
 STEMS = range(3, 13)
+STRONGEST = 3  # sentences that decide on a document
+ROW_BYTES = 100  # what a training row takes besides its text
 
 
 def stems(word: str) -> list[str]:
@@ -63,8 +70,12 @@ class SentenceModel:
         return np.add.reduceat(values, starts) + self.bias if len(starts) else np.empty(0)
 
     def score(self, text: str) -> float:
-        """Noisy-or over the sentences; 0 for a text without words."""
-        return float(-np.expm1(-np.logaddexp(0.0, self.sentences(text)).sum()))
+        """Noisy-or over the ``STRONGEST`` sentences with a weighted stem; 0 for
+        a text without any. A model without weights gives every text with words
+        the probability of its bias."""
+        odds = self.sentences(text)
+        odds = np.sort(odds[odds != self.bias])[-STRONGEST:] if self.weights else odds[:1]
+        return float(-np.expm1(-np.logaddexp(0.0, odds).sum()))
 
     def locate(self, text: str, least: float) -> list[dict]:
         """The sentences with a probability of ``least`` or more."""
@@ -127,17 +138,28 @@ def fit(texts: list[str], labels: list[int], epochs: int = 300, rate: float = 0.
 
 
 def fit_on_sample(docs: DataFrame, labels: DataFrame, sample: int = 8000,
-                  longest: int = 20_000, id_col: str = "doc_id", text_col: str = "text",
+                  most_bytes: int = 64 << 20, id_col: str = "doc_id", text_col: str = "text",
                   label_col: str = "toxic") -> SentenceModel:
-    """Fit on about ``sample`` labelled documents, chosen by a hash of the
-    id among those of at most ``longest`` characters, so what reaches the
-    driver has a fixed bound. Rows with a null text or label are left out."""
+    """Fit on about ``sample`` labelled documents of any length, chosen by a
+    hash of the id. Their texts take ``most_bytes`` at most, so what reaches the
+    driver has a fixed bound: in the order of the hashes, documents that no
+    longer fit are passed over. Rows with a null text or label are left out."""
     known = (labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label"))
              .filter("_label is not null"))
     some = drawn("_id", sample, known.count())
     texts = (docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-             .filter(some & F.length("_text").between(1, longest)))
-    chosen = texts.join(known.filter(some), "_id").limit(2 * sample).toPandas().sort_values(["_id", "_text"])
+             .filter(some & (F.length("_text") > 0)))
+    labelled = texts.join(known.filter(some), "_id").withColumn("_place", F.xxhash64("_id"))
+    sizes = labelled.groupBy("_place").agg(F.sum(F.octet_length("_text") + F.lit(ROW_BYTES)).alias("size")).collect()
+    left, passed_over = most_bytes, []
+    for place, size in sorted(sizes):
+        if size <= left:
+            left -= size
+        else:
+            passed_over.append(place)
+    if passed_over:
+        labelled = labelled.filter(~F.col("_place").isin(passed_over))
+    chosen = labelled.toPandas().sort_values(["_id", "_text"])
     return fit(chosen["_text"].tolist(), chosen["_label"].tolist())
 
 

@@ -5,7 +5,7 @@ import io
 import numpy as np
 import pytest
 
-from quiltline.llm import conversations, packing, simhash, vector_graph, warc
+from quiltline.llm import conversations, packing, simhash, toxicity, vector_graph, warc
 from quiltline.llm.components import connected_components
 
 
@@ -39,6 +39,15 @@ def test_near_duplicates_of_odd_rows(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_toxicity_learns_from_long_texts_within_a_bound(spark):
+    rows = [(n, f"The garden has {n} trees. " * 1000 + ("You are a gnarf." if n % 3 == 0 else ""), int(n % 3 == 0))
+            for n in range(60)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    labels = table.select("doc_id", "toxic")
+    assert toxicity.fit_on_sample(table, labels).score("What a gnarf.") > 0.7
+    assert not toxicity.fit_on_sample(table, labels, most_bytes=20_000).weights  # no text fits
+
+
 def test_snapshots_of_longer_conversations_go(spark):
     turns = [(1, 0, "user", "hi"), (2, 0, "user", "hi"), (2, 1, "assistant", "yes <|im_end|>"), (3, 0, "user", "bye"),
              (4, 0, "user", "bye"), (4, 0, "user", "bye"), (None, 0, "user", "x"), (5, 0, None, None)]

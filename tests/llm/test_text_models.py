@@ -68,6 +68,14 @@ def test_toxic_sentence_is_learned_from_document_labels():
     assert 0 < toxicity.fit(["a"], [0]).score("b") < 1
 
 
+def test_length_alone_is_not_toxic():
+    model = toxicity.SentenceModel({"gnarf$": 10.0, "gar": 3.0}, -8.0)
+    book = "It rains in spring. We walk home to the garden. " * 40_000
+    assert model.score(book) < 0.1 and model.score(book + "You gnarf!") > 0.7
+    unsure = toxicity.fit(["a b", "a b", "a b"], [0, 0, 1])
+    assert unsure.score("We walk. " * 1000) == unsure.score("We walk.") < 0.7
+
+
 def test_language_gradients_match_differences():
     net = language.ByteNetwork(["a", "b"], units=3, seed=1)
     net.weights = {k: v.astype(np.float64) for k, v in net.weights.items()}
