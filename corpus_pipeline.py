@@ -7,6 +7,7 @@ of ``quiltline.llm``; all but the last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quiltline.llm import jobs, language, simhash, toxicity
 from quiltline.llm.batches import held_out
@@ -26,9 +27,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates."""
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """Keep one row of every group of near duplicates: the one with the smallest
+    id, rows without an id last. Rows are told apart by a number of their own,
+    written with them so that it stays the same, as ids may repeat or be null."""
+    path = new_run_dir(spark, "numbered")
+    (docs.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id",
+                                      F.monotonically_increasing_id().alias("row")))
+     .write.parquet(f"{path}/documents"))
+    rows = spark.read.parquet(f"{path}/documents")
+    first = simhash.near_duplicates(rows, id_col="_key").filter("_key.row = component_id.row").select("_key.row")
+    return rows.join(first, F.col("_key.row") == first["row"], "left_semi").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -126,3 +126,16 @@ def test_pipeline_stages_take_an_empty_table(spark, small_dir, stage):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     docs = spark.read.parquet(f"{small_dir}/documents.parquet").limit(0)
     assert corpus_pipeline.STAGES[stage][1](spark, docs, small_dir).count() == 0
+
+
+def test_one_row_stays_of_repeated_and_unnamed_documents(spark, small_dir):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    docs = spark.createDataFrame(
+        [(5, "one two three four"), (5, "one two three four"), (None, "One two three four"), (7, "one two three four"),
+         (None, "a text of its own"), (8, "the first of two under one id"), (8, "and here is the second one")],
+        "doc_id bigint, text string")
+    found = corpus_pipeline.keep_one_of_each(spark, docs, small_dir)
+    assert found.columns == docs.columns
+    assert sorted(found.collect(), key=lambda r: r.text) == [
+        (None, "a text of its own"), (8, "and here is the second one"), (5, "one two three four"),
+        (8, "the first of two under one id")]
