@@ -1,12 +1,13 @@
 """Packing of tokenised documents into training sequences.
 
 Documents are tokenised and cut into pieces of at most one sequence. Pieces are
-packed by best-fit in rounds. First every task packs its own pieces, longest
-first, each into the fullest sequence that still has room. Sequences that are
-nearly full are done. The others become items themselves and go up a tree:
-each next round packs the underfull sequences of several tasks into each other,
-until one task has met the last of them. No task ever holds more than a bounded
-number of pieces or sequences.
+packed by best-fit in rounds. First the pieces are mixed, so that every task
+meets all lengths however the input is ordered, and every task packs its own,
+longest first, each into the fullest sequence that still has room. Sequences
+that are nearly full are done. The others become items themselves and go up a
+tree: each next round packs the underfull sequences of several tasks into each
+other, until one task has met the last of them. No task ever holds more than a
+bounded number of pieces or sequences.
 """
 
 from __future__ import annotations
@@ -198,7 +199,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = LENGTH) -> DataFrame:
         if held:
             yield from packed()
 
-    (pieces.mapInArrow(pack_local, f"{columns}, _sequence bigint, _offset bigint, _filled bigint, _carried boolean")
+    plain = [F.col(f"`{c}`") for c in pieces.columns]
+    mix = F.xxhash64(*plain)
+    (pieces.repartition(mix).sortWithinPartitions(mix)
+     .mapInArrow(pack_local, f"{columns}, _sequence bigint, _offset bigint, _filled bigint, _carried boolean")
      .write.parquet(f"{run}/local"))
     local = spark.read.parquet(f"{run}/local")
 
@@ -232,7 +236,6 @@ def pack_pieces(pieces: DataFrame, capacity: int = LENGTH) -> DataFrame:
         underfull = step.filter("carried and shift = 0").select("sequence", "filled")
         level += 1
 
-    plain = [F.col(f"`{c}`") for c in pieces.columns]
     done = local.filter("not _carried").select(*plain, F.col("_sequence").alias("sequence_id"),
                                                F.col("_offset").alias("offset"))
     placed = (local.filter("_carried").join(moved, F.col("_sequence") == F.col("sequence"))

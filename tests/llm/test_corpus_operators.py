@@ -74,6 +74,11 @@ def test_pieces_fill_sequences_without_gaps(spark):
     assert packing.pack_pieces(pieces.limit(0)).count() == 0
 
 
+def test_packing_does_not_depend_on_the_order_of_lengths(spark):
+    pieces = spark.range(0, 4000, 1, 2).selectExpr("id as doc_id", "if(id < 2000, 2100L, 1900L) as length")
+    assert packing.pack_pieces(pieces).select("sequence_id").distinct().count() < 2200  # 2000 are needed
+
+
 def test_vector_search_finds_the_nearest(spark):
     x = np.random.default_rng(3).normal(size=(3000, 16)).astype(np.float32)
     x[100:400] = x[100]  # copies
