@@ -32,8 +32,6 @@ from quiltline.functions.columns import python_normalize_name
 from quiltline.operators.joins import broadcast_if_small, spread
 from quiltline.schemas import ORDER_LINE_FIELDS, ORDER_LINE_LAYOUT
 
-# Widest delimited line the parser keeps fields of; extra fields are ignored.
-MAX_DELIMITED_FIELDS = 40
 # Read-ahead buffer of the CSV parser per line. The parser's default (one
 # million characters) would be allocated afresh for every parsed line.
 CSV_BUFFER_CHARS = 4096
@@ -71,9 +69,10 @@ def _route_sql(routes) -> str:
     return f"CASE {whens} END"
 
 
-def _parse_sql(routes) -> str:
-    """One from_csv per line, with the separator of the line's route."""
-    schema = ", ".join(f"_c{i} STRING" for i in range(MAX_DELIMITED_FIELDS))
+def _parse_sql(routes, width: int) -> str:
+    """One from_csv per line, with the separator of the line's route. Fields
+    after the first ``width`` are ignored."""
+    schema = ", ".join(f"_c{i} STRING" for i in range(width))
     whens = []
     for r in routes:
         if r.kind != "delimited":
@@ -85,7 +84,8 @@ def _parse_sql(routes) -> str:
     return f"CASE {' '.join(whens)} END" if whens else "CAST(NULL AS STRING)"
 
 
-_FIELDS_SQL = "array(" + ", ".join(f"_parsed._c{i}" for i in range(MAX_DELIMITED_FIELDS)) + ")"
+def _fields_sql(width: int) -> str:
+    return "array(" + ", ".join(f"_parsed._c{i}" for i in range(width)) + ")"
 
 
 def _positions_sql() -> str:
@@ -109,15 +109,26 @@ def _routed(lines: DataFrame, routes) -> DataFrame:
             .filter("_route IS NOT NULL"))
 
 
-def header_positions(routed: DataFrame, routes) -> DataFrame:
+def header_width(lines: DataFrame, routes) -> int:
+    """Fields of the widest header, so that no named field is out of reach.
+    Separators inside quotes count too, which only leaves room to spare."""
+    whens = " ".join(f"WHEN _route = {sql_string(r.name)} THEN length(replace(line, {sql_string(r.sep)}, ''))"
+                     for r in routes if r.kind == "delimited")
+    if not whens:
+        return 1
+    first = _routed(lines.filter("line_no = 1"), routes)
+    return 1 + (first.selectExpr(f"max(length(line) - CASE {whens} END)").first()[0] or 0)
+
+
+def header_positions(routed: DataFrame, routes, width: int) -> DataFrame:
     """One row per delimited file: for each field, the 1-based position of its
     name in the file's header (0 when the header lacks it)."""
     delimited = ", ".join(sql_string(r.name) for r in routes if r.kind == "delimited")
     if not delimited:
         return routed.sparkSession.createDataFrame([], "file_name string, _positions array<int>")
     return (routed.filter(f"line_no = 1 AND _route IN ({delimited})")
-            .selectExpr("file_name", f"{_parse_sql(routes)} AS _parsed")
-            .selectExpr("file_name", f"{_FIELDS_SQL} AS _fields")
+            .selectExpr("file_name", f"{_parse_sql(routes, width)} AS _parsed")
+            .selectExpr("file_name", f"{_fields_sql(width)} AS _fields")
             .selectExpr("file_name", f"{_positions_sql()} AS _positions"))
 
 
@@ -125,7 +136,7 @@ def file_headers(lines: DataFrame, routes=DEFAULT_ROUTES) -> DataFrame:
     """Header positions of every delimited file, marked for broadcast when the
     number of files is proven small. Reads only the first line of each file."""
     routed = _routed(lines.select("file_name", "line_no", "line").filter("line_no = 1"), routes)
-    return broadcast_if_small(header_positions(routed, routes), MAX_BROADCAST_FILES)
+    return broadcast_if_small(header_positions(routed, routes, header_width(lines, routes)), MAX_BROADCAST_FILES)
 
 
 def parse_order_lines(lines: DataFrame, ingested_at: datetime,
@@ -140,6 +151,7 @@ def parse_order_lines(lines: DataFrame, ingested_at: datetime,
     """
     if headers is None:
         headers = file_headers(lines, routes)
+    width = header_width(lines, routes)
     routed = _routed(spread(lines.select("file_name", "line_no", "line")), routes)
     delimited = ", ".join(sql_string(r.name) for r in routes if r.kind == "delimited") or "NULL"
     fixed_names = [r.name for r in routes if r.kind == "fixed"]
@@ -147,8 +159,8 @@ def parse_order_lines(lines: DataFrame, ingested_at: datetime,
     data = (routed.filter(f"NOT (_route IN ({delimited}) AND line_no = 1)")
             .join(headers, "file_name", "left")
             .selectExpr("file_name", "line", "_route", "_positions",
-                        f"{_parse_sql(routes)} AS _parsed")
-            .selectExpr("file_name", "line", "_route", "_positions", f"{_FIELDS_SQL} AS _fields")
+                        f"{_parse_sql(routes, width)} AS _parsed")
+            .selectExpr("file_name", "line", "_route", "_positions", f"{_fields_sql(width)} AS _fields")
             .withColumn("_ingested_at", F.lit(ingested_at).cast("timestamp")))
     record = ", ".join([_field_sql(i, name, start, width, fixed_names)
                         for i, (name, start, width) in enumerate(ORDER_LINE_LAYOUT)]

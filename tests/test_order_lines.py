@@ -67,6 +67,14 @@ def test_delimited_headers_match_ignoring_case_and_underscores(spark):
     assert row["sales_rep_city"] == "padded"
 
 
+def test_order_fields_behind_many_others_are_found(spark):
+    # Made-up order lines for the test.
+    header = ",".join([f"extra_{n}" for n in range(60)] + ["order_id", "customer_id"])
+    got = _parse(spark, [("/landing/orders/2019/wide.csv", 1, header),
+                         ("/landing/orders/2019/wide.csv", 2, "x," * 60 + "o-60,c-61")])
+    assert got[("/landing/orders/2019/wide.csv", "o-60")]["customer_id"] == "c-61"
+
+
 def test_tab_files_skip_header_and_unrouted_files_are_ignored(spark):
     header = "\t".join(ORDER_LINE_FIELDS)
     line = "\t".join(["1523525677", "o-5"] + [""] * 17)
