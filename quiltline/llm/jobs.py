@@ -5,12 +5,14 @@ parameters on whole tables; tokenizer files come from ``TOKENIZER_DIR``."""
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiltline.llm import (
-    byte_bpe, conversations, html_text, language, packing, simhash, toxicity, vector_graph, warc)
+    byte_bpe, conversations, html_text, language, packing, simhash, toxicity, vector_codes, vector_graph,
+    warc)
 from quiltline.llm.batches import held_out
 from quiltline.session import new_run_dir, read_input
 
@@ -98,3 +100,13 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
     pieces = packing.token_pieces(docs, tokenizer_file(WORD_TOKENIZER))
     return packing.pack_pieces(pieces.select("doc_id", "piece", "start", "length",
                                              F.crc32("token_ids").alias("ids_crc32")))
+
+
+def code_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace every embedding by a code of eight bytes: code, squared error,
+    the error summed over its label, and a checksum of the codebooks."""
+    codes, books = vector_codes.encode_vectors(read_input(spark, data_dir, "embeddings"), ["vec_id", "label"])
+    by_label = codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    checksum = sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return codes.join(by_label, codes["label"].eqNullSafe(by_label["_label"]), "left").select(
+        "vec_id", "code", "error", "label_error", F.lit(checksum).alias("codebooks_sha256"))
