@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiltline.llm import (
-    byte_bpe, conversations, html_text, language, packing, simhash, toxicity, vector_codes, vector_graph,
+    balanced_packing, byte_bpe, conversations, html_text, language, packing, simhash, toxicity, vector_codes, vector_graph,
     warc)
 from quiltline.llm.batches import held_out
 from quiltline.session import new_run_dir, read_input
@@ -110,3 +110,11 @@ def code_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     checksum = sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
     return codes.join(by_label, codes["label"].eqNullSafe(by_label["_label"]), "left").select(
         "vec_id", "code", "error", "label_error", F.lit(checksum).alias("codebooks_sha256"))
+
+
+def pack_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens that cost about the same:
+    one row per piece with its place in its document and in its sequence."""
+    pieces = balanced_packing.pack_texts(read_input(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER))
+    return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
