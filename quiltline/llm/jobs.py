@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiltline.llm import (
-    balanced_packing, byte_bpe, conversations, html_text, language, packing, simhash, toxicity, vector_codes, vector_graph,
-    warc)
+    balanced_packing, byte_bpe, conversations, html_text, language, packing, simhash, source_divergence,
+    toxicity, vector_codes, vector_graph, warc)
 from quiltline.llm.batches import held_out
 from quiltline.session import new_run_dir, read_input
 
@@ -118,3 +118,9 @@ def pack_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = balanced_packing.pack_texts(read_input(spark, data_dir, "documents"), tokenizer_file(WORD_TOKENIZER))
     return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
+
+
+def audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and which
+    words each source has more often than its language."""
+    return source_divergence.compare_sources(read_input(spark, data_dir, "documents"))
