@@ -14,8 +14,6 @@ in whole billionths, and sources are compared by these shares.
 
 from __future__ import annotations
 
-from collections import Counter
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -27,23 +25,53 @@ from quiltline.llm.batches import text_slices, to_batch
 from quiltline.session import new_run_dir
 
 DOCUMENTS, SMOOTHING, SCALE, TOP = 30, 5, 1_000_000_000, 50
-FIRST, BITS, HELD, CELLS = 4, 1 << 25, 1 << 19, 1 << 20
-#: Lower-cases ASCII letters, keeps bytes of other letters and blanks the rest.
-TERMS = bytes(b if b >= 128 or chr(b).islower() else b + 32 if chr(b).isupper() else 32 for b in range(256))
-
-
-class Left(dict):
-    """Which byte strings a bitmap has, remembered for a while."""
-
-    def __init__(self, bitmap: bytes, lang: str):
-        self.bitmap, self.seed = bitmap, xxh64_intdigest(lang, 42)
-
-    def __missing__(self, key: bytes) -> bool:
-        if len(self) > HELD:
-            self.clear()
-        at = xxh64_intdigest(key, self.seed) % BITS
-        self[key] = found = bool(self.bitmap[at >> 3] >> (at & 7) & 1)
-        return found
+FIRST, BITS, CELLS, SLICE = 4, 1 << 25, 1 << 17, 8 << 20
+#: Lower-cases ASCII letters, keeps bytes of other letters and makes the rest zero.
+TERMS = np.array([b if b >= 128 or chr(b).islower() else b + 32 if chr(b).isupper() else 0 for b in range(256)], np.uint8)
+#: Keep the first 0 to 8 bytes of a number.
+KEEP = np.array([~(2**(64 - 8 * n) - 1) & 2**64 - 1 for n in range(9)], np.uint64)
+
+
+class Words:
+    """All terms of some texts, as places in one array of bytes."""
+
+    def __init__(self, texts: pa.Array):
+        texts = texts.cast(pa.large_binary())
+        _, ends, data = texts.buffers()
+        ends = np.frombuffer(ends, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+        data = np.frombuffer(data or b"", np.uint8)[ends[0]:ends[-1]]
+        ends = ends - ends[0]
+        self.bytes = np.zeros(len(data) + 8, np.uint8)
+        self.bytes[:len(data)] = TERMS[data]
+        inside = self.bytes[:len(data)] > 0
+        before, after = np.roll(inside, 1), np.roll(inside, -1)
+        edges = ends[:-1][np.diff(ends) > 0]  # no term goes on in the next text
+        before[edges] = after[edges - 1] = False
+        self.starts = np.flatnonzero(inside & ~before)
+        self.lengths = np.flatnonzero(inside & ~after) + 1 - self.starts
+        self.texts = np.repeat(np.arange(len(texts)), np.diff(np.searchsorted(self.starts, ends)))
+
+    def take(self, chosen: np.ndarray) -> None:
+        self.starts, self.lengths, self.texts = self.starts[chosen], self.lengths[chosen], self.texts[chosen]
+
+    def numbered(self, size: int) -> tuple[np.ndarray, list[bytes]]:
+        """A number for each term, alike for terms with the same first ``size``
+        bytes, and these bytes for each number."""
+        eight, number = np.ndarray(len(self.bytes) - 7, ">u8", self.bytes, strides=(1,)), None
+        for at in range(0, max(min(size, self.lengths.max(initial=0)), 1), 8):
+            held = np.clip(self.lengths - at, 0, min(8, size - at))
+            part = eight[np.minimum(self.starts + at, len(eight) - 1)].astype(np.uint64) & KEEP[held]
+            part, distinct = pd.factorize(part)
+            number = part if number is None else pd.factorize(number * len(distinct) + part)[0]
+        first = np.zeros(number.max(initial=-1) + 1, np.int64)
+        first[number[::-1]] = np.arange(len(number))[::-1]
+        text, start = self.bytes.tobytes(), self.starts[first]
+        return number, [text[s:e] for s, e in zip(start.tolist(), (start + np.minimum(self.lengths[first], size)).tolist())]
+
+
+def among(bitmap: bytes, lang: str, term: bytes) -> bool:
+    at = xxh64_intdigest(term, xxh64_intdigest(lang, 42)) % BITS
+    return bool(bitmap[at >> 3] >> (at & 7) & 1)
 
 
 def bitmap_of(terms: DataFrame) -> bytes:
@@ -56,77 +84,61 @@ def bitmap_of(terms: DataFrame) -> bytes:
     return bits.tobytes()
 
 
-def tally(docs: DataFrame, count, by: list[str]) -> DataFrame:
-    """Sum what ``count`` finds in each text: it takes a counter and the terms of
-    a text. There is a counter for every value of ``by`` (text columns), and the
-    empty term stands for the value itself."""
+def tally(docs: DataFrame, by: list[str], size: int, once: bool, left: bytes | None = None, shorter: int = 0) -> DataFrame:
+    """Count terms by their first ``size`` bytes for every value of ``by`` (text
+    columns, a language first), ``once`` for each text or every time. The empty
+    term, with a count of zero, stands for the value itself. With a bitmap
+    ``left`` only terms count of which it has the first ``shorter`` bytes, or
+    without ``shorter`` those of which it has the whole."""
     place = len(by)
     schema = pa.schema([*((c, pa.string()) for c in by), ("term", pa.binary()), ("n", pa.int64())])
 
-    def add_up(batches):
-        found: dict[tuple, Counter] = {}
-
-        def rows():
-            for key, terms in found.items():
-                terms[b""] += 0
-                items = list(terms.items())
-                for at in range(0, len(items), 50_000):
-                    term, n = zip(*items[at:at + 50_000])
-                    yield to_batch(schema, *([k] * len(n) for k in key), term, n)
-            found.clear()
-
-        for part in text_slices(batches, place):
-            keys = zip(*(part.column(c).to_pylist() for c in range(place)))
-            for key, text in zip(keys, part.column(place).cast(pa.binary()).to_pylist()):
-                count(found.setdefault(key, Counter()), key[0], text.translate(TERMS).split())
-            if sum(map(len, found.values())) > HELD:
-                yield from rows()
-        yield from rows()
+    def count(batches):
+        for part in text_slices(batches, place, SLICE):
+            words = Words(part.column(place))
+            keys = list(zip(*(part.column(c).to_pylist() for c in range(place))))
+            group, groups = pd.factorize(pd.Series(keys, dtype=object))
+            if left is not None:
+                words.take(words.lengths >= shorter if shorter else words.lengths <= size)
+                number, terms = words.numbered(shorter or size)
+                cells, own = np.unique(group[words.texts] * len(terms) + number, return_inverse=True)
+                words.take(np.array([among(left, groups[c // len(terms)][0], terms[c % len(terms)])
+                                     for c in cells.tolist()], bool)[own])
+            number, terms = words.numbered(size)
+            text = words.texts
+            if once:
+                text, number = np.divmod(pd.unique(text * len(terms) + number), max(len(terms), 1))
+            cells, n = np.unique(group[text] * len(terms) + number, return_counts=True)
+            found = [(*groups[c // len(terms)], terms[c % len(terms)]) for c in cells.tolist()]
+            found += [(*key, b"") for key in groups]
+            yield to_batch(schema, *zip(*found), np.append(n, np.zeros(len(groups), np.int64)))
 
     kinds = ", ".join(f"{c} string" for c in by)
-    return (docs.select(*by, "text").mapInArrow(add_up, f"{kinds}, term binary, n bigint")
+    return (docs.select(*by, "text").mapInArrow(count, f"{kinds}, term binary, n bigint")
             .groupBy(*by, "term").agg(F.sum("n").alias("n")))
 
 
-def by_prefix(size: int, shorter: int, bitmap: bytes | None):
-    """Count a document once for every prefix of ``size`` bytes (or shorter whole
-    term) that the last level, of ``shorter`` bytes, has left open."""
-    left: dict[str, Left] = {}
-
-    def count(counter: Counter, lang: str, terms: list[bytes]):
-        if bitmap is None:
-            counter.update({t[:size] for t in terms})
-        else:
-            known = left.get(lang) or left.setdefault(lang, Left(bitmap, lang))
-            counter.update({t[:size] for t in set(terms) if len(t) >= shorter and known[t[:shorter]]})
-
-    return count
-
-
 def frequent_terms(docs: DataFrame, path: str, documents: int = DOCUMENTS) -> DataFrame:
     """The terms ``(lang, term)`` in at least so many documents ``(lang, text)``
     of their language. Levels are written under ``path``."""
-    spark, size, shorter, bitmap, kept = docs.sparkSession, FIRST, 0, None, None
+    spark, size, shorter, left, kept = docs.sparkSession, FIRST, 0, None, None
     while True:
-        tally(docs, by_prefix(size, shorter, bitmap), ["lang"]).filter(F.col("n") >= documents).write.parquet(f"{path}/{size}")
+        (tally(docs, ["lang"], size, True, left, shorter).filter(F.col("n") >= documents)
+         .write.parquet(f"{path}/{size}"))
         level = spark.read.parquet(f"{path}/{size}").select("lang", "term")
         whole, open_ = level.filter(F.length("term") < size), level.filter(F.length("term") == size)
         kept = whole if kept is None else kept.unionAll(whole)
         if open_.isEmpty():
             return kept
-        size, shorter, bitmap = 2 * size, size, bitmap_of(open_)
+        size, shorter, left = 2 * size, size, bitmap_of(open_)
 
 
 def occurrences(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """How often each source ``(lang, source)`` has each kept term. The empty term
     stands for the source itself, so that sources without terms stay."""
-    bitmap, left = bitmap_of(kept), {}
-
-    def count(counter: Counter, lang: str, terms: list[bytes]):
-        known = left.get(lang) or left.setdefault(lang, Left(bitmap, lang))
-        counter.update([t for t in terms if known[t]])
-
-    return (tally(docs, count, ["lang", "source"]).join(kept.withColumn("kept", F.lit(True)), ["lang", "term"], "left")
+    longest = kept.agg(F.max(F.length("term"))).first()[0] or 1
+    return (tally(docs, ["lang", "source"], longest, False, bitmap_of(kept))
+            .join(kept.withColumn("kept", F.lit(True)), ["lang", "term"], "left")
             .filter("kept or term = X''").select("lang", "source", F.col("term").cast("string").alias("term"), "n"))
 
 

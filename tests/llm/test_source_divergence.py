@@ -3,6 +3,8 @@
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
+
 from quiltline.llm import source_divergence
 
 SCHEMA = "text string, lang string, source string, term string"
@@ -47,8 +49,8 @@ def test_audit_equals_plain_counting(spark):
     assert source_divergence.compare_sources(table.limit(0)).count() == 0
 
 
-def test_full_counters_are_passed_on(spark, monkeypatch):
-    monkeypatch.setattr(source_divergence, "HELD", 3)
-    rows = [(f"one two{n % 3} three four", "en", f"s{n % 2}", None) for n in range(90)]
-    docs = spark.createDataFrame(rows, SCHEMA)
-    assert {tuple(r) for r in source_divergence.compare_sources(docs).collect()} == plain_audit(rows, 30)
+def test_terms_end_with_their_text():
+    words = source_divergence.Words(pa.array(["xx", "ab", "", "Cd-e", "", "f "])[1:])
+    number, terms = words.numbered(8)
+    assert [(t, terms[n]) for t, n in zip(words.texts.tolist(), number)] == [(0, b"ab"), (2, b"cd"), (2, b"e"), (4, b"f")]
+    assert source_divergence.Words(pa.array(["", ""])).numbered(4)[1] == []
