@@ -25,7 +25,7 @@ from quiltline.llm.batches import text_slices, to_batch
 from quiltline.session import new_run_dir
 
 DOCUMENTS, SMOOTHING, SCALE, TOP = 30, 5, 1_000_000_000, 50
-FIRST, BITS, CELLS, SLICE = 4, 1 << 25, 1 << 17, 8 << 20
+FIRST, BITS, CELLS, SLICE = 8, 1 << 25, 1 << 17, 8 << 20
 #: Lower-cases ASCII letters, keeps bytes of other letters and makes the rest zero.
 TERMS = np.array([b if b >= 128 or chr(b).islower() else b + 32 if chr(b).isupper() else 0 for b in range(256)], np.uint8)
 #: Keep the first 0 to 8 bytes of a number.
@@ -69,9 +69,11 @@ class Words:
         return number, [text[s:e] for s, e in zip(start.tolist(), (start + np.minimum(self.lengths[first], size)).tolist())]
 
 
-def among(bitmap: bytes, lang: str, term: bytes) -> bool:
-    at = xxh64_intdigest(term, xxh64_intdigest(lang, 42)) % BITS
-    return bool(bitmap[at >> 3] >> (at & 7) & 1)
+def among(bitmap: bytes, lang: str, terms: list[bytes]) -> list[bool]:
+    """Which terms of a language a bitmap has, by chance a few others too."""
+    seed = xxh64_intdigest(lang, 42)
+    places = [xxh64_intdigest(term, seed) % BITS for term in terms]
+    return [bool(bitmap[at >> 3] >> (at & 7) & 1) for at in places]
 
 
 def bitmap_of(terms: DataFrame) -> bytes:
@@ -101,17 +103,21 @@ def tally(docs: DataFrame, by: list[str], size: int, once: bool, left: bytes | N
             if left is not None:
                 words.take(words.lengths >= shorter if shorter else words.lengths <= size)
                 number, terms = words.numbered(shorter or size)
-                cells, own = np.unique(group[words.texts] * len(terms) + number, return_inverse=True)
-                words.take(np.array([among(left, groups[c // len(terms)][0], terms[c % len(terms)])
-                                     for c in cells.tolist()], bool)[own])
+                lang, langs = pd.factorize(part.column(0).to_pandas())
+                cells, own = np.unique(lang[words.texts] * len(terms) + number, return_inverse=True)
+                known = [among(left, name, [terms[c] for c in (cells[cells // len(terms) == k] % len(terms)).tolist()])
+                         for k, name in enumerate(langs)] if terms else []
+                words.take(np.array([k for some in known for k in some], bool)[own])
             number, terms = words.numbered(size)
             text = words.texts
             if once:
                 text, number = np.divmod(pd.unique(text * len(terms) + number), max(len(terms), 1))
             cells, n = np.unique(group[text] * len(terms) + number, return_counts=True)
-            found = [(*groups[c // len(terms)], terms[c % len(terms)]) for c in cells.tolist()]
-            found += [(*key, b"") for key in groups]
-            yield to_batch(schema, *zip(*found), np.append(n, np.zeros(len(groups), np.int64)))
+            owner, term = np.divmod(cells, max(len(terms), 1))
+            owner = pa.array(np.append(owner, np.arange(len(groups))))
+            term = pa.array(np.append(term, np.full(len(groups), len(terms))))
+            yield to_batch(schema, *(pa.array(names, pa.string()).take(owner) for names in zip(*groups)),
+                           pa.array([*terms, b""], pa.binary()).take(term), np.append(n, np.zeros(len(groups), np.int64)))
 
     kinds = ", ".join(f"{c} string" for c in by)
     return (docs.select(*by, "text").mapInArrow(count, f"{kinds}, term binary, n bigint")
