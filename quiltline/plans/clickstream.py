@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quiltline.functions.columns import micros_to_timestamp
 from quiltline.operators import layout
+from quiltline.operators.periods import visits
 from quiltline.schemas import DECODED_EVENT_COLUMNS
 from quiltline.session import new_run_dir, read_input, table_path, use_utc
 from quiltline.sinks.tables import write_table
@@ -160,6 +161,31 @@ def user_event_history(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("cart_history", F.array().cast("array<string>")).alias("cart_history")))
 
 
+def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of the clickstream's users, with length, entry source and purchases.
+    A visit ends with a pause of more than 30 minutes; repeated rows count once."""
+    return visits(_events(spark, data_dir).distinct())
+
+
+VISITOR_SESSIONS_SQL = """
+WITH marked AS (
+  SELECT *, CASE WHEN event_timestamp - lag(event_timestamp) OVER w <= 1800000000 THEN 0 ELSE 1 END AS starts
+  FROM (SELECT DISTINCT * FROM web_events) WINDOW w AS (PARTITION BY user_id ORDER BY event_timestamp)
+), numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY user_id ORDER BY event_timestamp
+                              RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS visit FROM marked
+), placed AS (
+  SELECT *, min(event_timestamp) OVER (PARTITION BY user_id, visit) AS first_at FROM numbered
+)
+SELECT user_id, make_timestamp(min(event_timestamp)) AS session_start,
+       make_timestamp(max(event_timestamp)) AS session_end, count(*) AS events,
+       min(traffic_source) FILTER (event_timestamp = first_at) AS traffic_source,
+       count(*) FILTER (event_name = 'purchase') AS purchases,
+       sum(ecommerce.purchase_revenue_in_usd) FILTER (event_name = 'purchase') AS revenue
+FROM placed GROUP BY user_id, visit
+"""
+
+
 def decode_event_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Envelopes decoded into flat, typed events; undecodable values are
     quarantined with their coordinates."""

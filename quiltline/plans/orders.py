@@ -178,7 +178,7 @@ __all__ = [
 # The order star stated in SQL over the landing tables, as an independent
 # statement of what the jobs compute. Used by tests to check the Spark plans.
 
-def _raw_order_lines_sql() -> str:
+def raw_order_lines_sql(table: str = "order_batch_lines") -> str:
     from quiltline.functions.columns import python_normalize_name
     from quiltline.schemas import ORDER_LINE_LAYOUT
     picks = []
@@ -194,7 +194,7 @@ routed AS (
          CASE WHEN regexp_matches(file_name, '/2017/[^/]*\\.txt$') THEN 'fixed'
               WHEN regexp_matches(file_name, '/2018/') THEN 'tab'
               WHEN regexp_matches(file_name, '/2019/') THEN 'comma' END AS route
-  FROM order_batch_lines
+  FROM {table}
 ), split AS (
   SELECT *, CASE route
       WHEN 'tab' THEN string_split(line, chr(9))
@@ -224,7 +224,7 @@ _XML_TEXT = ("NULLIF(regexp_replace(replace(replace(replace(replace(replace("
              "'&quot;', '\"'), '&apos;', ''''), '&amp;', '&'), '^\\s+|\\s+$', '', 'g'), '')")
 _XML_ATTR = "NULLIF(regexp_extract(xml, '(?s){tag}=\"([^\"]*)\"', 1), '')"
 
-ORDER_STAR_SQL = "WITH " + _raw_order_lines_sql().strip() + f""",
+ORDER_STAR_SQL = "WITH " + raw_order_lines_sql().strip() + f""",
 orders_batch AS (
   SELECT submitted_at, strftime(submitted_at, '%Y-%m') AS submitted_yyyy_mm, order_id, customer_id,
          sales_rep_id, shipping_address_attention, shipping_address_address,

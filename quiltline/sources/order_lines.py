@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quiltline.functions.columns import python_normalize_name
-from quiltline.operators.joins import broadcast_if_small, spread
+from quiltline.operators.joins import spread
 from quiltline.schemas import ORDER_LINE_FIELDS, ORDER_LINE_LAYOUT
 
 # Read-ahead buffer of the CSV parser per line. The parser's default (one
@@ -109,38 +109,42 @@ def _routed(lines: DataFrame, routes) -> DataFrame:
             .filter("_route IS NOT NULL"))
 
 
-def header_width(lines: DataFrame, routes) -> int:
-    """Fields of the widest header, so that no named field is out of reach.
-    Separators inside quotes count too, which only leaves room to spare."""
-    whens = " ".join(f"WHEN _route = {sql_string(r.name)} THEN length(replace(line, {sql_string(r.sep)}, ''))"
-                     for r in routes if r.kind == "delimited")
-    if not whens:
-        return 1
-    first = _routed(lines.filter("line_no = 1"), routes)
-    return 1 + (first.selectExpr(f"max(length(line) - CASE {whens} END)").first()[0] or 0)
+def _header_fields_sql(routes) -> str:
+    """The fields of a header line, split at the separator of its route."""
+    whens = []
+    for r in routes:
+        if r.kind == "delimited":
+            field = f'{r.sep}("(?:[^"]|"")*"|[^{r.sep}]*)'
+            whens.append(f"WHEN _route = {sql_string(r.name)} "
+                         f"THEN regexp_extract_all(concat({sql_string(r.sep)}, line), {sql_string(field)}, 1)")
+    return f"transform(CASE {' '.join(whens)} END, f -> replace(trim(BOTH '\"' FROM f), '\"\"', '\"'))"
 
 
-def header_positions(routed: DataFrame, routes, width: int) -> DataFrame:
-    """One row per delimited file: for each field, the 1-based position of its
-    name in the file's header (0 when the header lacks it)."""
-    delimited = ", ".join(sql_string(r.name) for r in routes if r.kind == "delimited")
-    if not delimited:
-        return routed.sparkSession.createDataFrame([], "file_name string, _positions array<int>")
-    return (routed.filter(f"line_no = 1 AND _route IN ({delimited})")
-            .selectExpr("file_name", f"{_parse_sql(routes, width)} AS _parsed")
-            .selectExpr("file_name", f"{_fields_sql(width)} AS _fields")
-            .selectExpr("file_name", f"{_positions_sql()} AS _positions"))
+@dataclass(frozen=True)
+class Headers:
+    """Where each delimited file has the named fields: one row per file with the
+    1-based position of each name in its header (0 when it is missing), and the
+    last position of all, up to which lines are parsed."""
+    positions: DataFrame
+    width: int
 
 
-def file_headers(lines: DataFrame, routes=DEFAULT_ROUTES) -> DataFrame:
-    """Header positions of every delimited file, marked for broadcast when the
-    number of files is proven small. Reads only the first line of each file."""
-    routed = _routed(lines.select("file_name", "line_no", "line").filter("line_no = 1"), routes)
-    return broadcast_if_small(header_positions(routed, routes, header_width(lines, routes)), MAX_BROADCAST_FILES)
+def file_headers(lines: DataFrame, routes=DEFAULT_ROUTES) -> Headers:
+    """Read the first line of each delimited file. The positions are marked for
+    broadcast when the number of files is proven small."""
+    delimited = ", ".join(sql_string(r.name) for r in routes if r.kind == "delimited")
+    if not delimited:
+        return Headers(lines.sparkSession.createDataFrame([], "file_name string, _positions array<int>"), 1)
+    positions = (_routed(lines.select("file_name", "line_no", "line").filter("line_no = 1"), routes)
+                 .filter(f"_route IN ({delimited})")
+                 .selectExpr("file_name", f"{_header_fields_sql(routes)} AS _fields")
+                 .selectExpr("file_name", f"{_positions_sql()} AS _positions"))
+    files, width = positions.selectExpr("count(*)", "max(array_max(_positions))").first()
+    return Headers(F.broadcast(positions) if files <= MAX_BROADCAST_FILES else positions, max(width or 1, 1))
 
 
 def parse_order_lines(lines: DataFrame, ingested_at: datetime,
-                      routes=DEFAULT_ROUTES, headers: DataFrame | None = None) -> DataFrame:
+                      routes=DEFAULT_ROUTES, headers: Headers | None = None) -> DataFrame:
     """Raw order lines: the 19 fields as trimmed text (empty and ``null``
     become null), one row per data line, plus the source file and ingest time.
 
@@ -151,13 +155,13 @@ def parse_order_lines(lines: DataFrame, ingested_at: datetime,
     """
     if headers is None:
         headers = file_headers(lines, routes)
-    width = header_width(lines, routes)
+    width = headers.width
     routed = _routed(spread(lines.select("file_name", "line_no", "line")), routes)
     delimited = ", ".join(sql_string(r.name) for r in routes if r.kind == "delimited") or "NULL"
     fixed_names = [r.name for r in routes if r.kind == "fixed"]
 
     data = (routed.filter(f"NOT (_route IN ({delimited}) AND line_no = 1)")
-            .join(headers, "file_name", "left")
+            .join(headers.positions, "file_name", "left")
             .selectExpr("file_name", "line", "_route", "_positions",
                         f"{_parse_sql(routes, width)} AS _parsed")
             .selectExpr("file_name", "line", "_route", "_positions", f"{_fields_sql(width)} AS _fields")

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("order_batch_lines", "order_stream_files", "catalog_xml", "web_events",
+TABLES = ("order_batch_lines", "rep_batch_lines", "order_stream_files", "catalog_xml", "web_events",
           "event_envelopes", "shop_users", "web_purchases", "shop_items", "user_changes")
 
 
