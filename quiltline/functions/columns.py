@@ -42,13 +42,15 @@ def plain_decimal(c: str | Column, precision: int = 10, scale: int = 2) -> Colum
 
 
 def whole_json_object(text: str | Column) -> Column:
-    """True when the whole text is one JSON object, without anything after it.
-    Spark's JSON functions stop at the end of the first value, so the text is
-    parsed as the first of two array elements, and the second must follow."""
-    text, end = col(text), "end of text"
-    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f', "{end}"]')))
-    return F.json_object_keys(text).isNotNull() & F.coalesce(
-        F.try_variant_get(both, "$[1]", "string") == end, F.lit(False))
+    """True when the whole text is one JSON object (keys may repeat), without
+    anything after it. Spark's JSON functions stop at the end of the first value,
+    so the text is read as the first of two array elements, and the second, a
+    number that only this text has, must follow right after it."""
+    text = col(text)
+    end = F.xxhash64(text).cast("string")
+    both = F.from_json(F.concat(F.lit("["), text, F.lit(","), end, F.lit("]")), "array<string>",
+                       {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.coalesce(F.json_object_keys(text).isNotNull() & (F.get(both, F.lit(1)) == end), F.lit(False))
 
 
 def epoch_seconds_to_timestamp(c: str | Column) -> Column:

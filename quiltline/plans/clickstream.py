@@ -230,7 +230,7 @@ def load_event_feed(spark: SparkSession, data_dir: str) -> DataFrame:
                                     checkpoint)
 
     load()
-    if load()["rows"]:
+    if load()["batches"]:
         raise RuntimeError("restarted feed load re-read files it had processed")
     return spark.read.parquet(target).select(*DECODED_EVENT_COLUMNS)
 
@@ -245,7 +245,7 @@ def stream_dedupe_event_records(spark: SparkSession, data_dir: str) -> DataFrame
     target, checkpoint = f"{run}/events", f"{run}/checkpoint"
     feed_table = table_path(data_dir, "event_envelopes")
     event_feed.load_distinct_feed(spark, feed_table, target, checkpoint)
-    if event_feed.load_distinct_feed(spark, feed_table, target, checkpoint)["rows"]:
+    if event_feed.load_distinct_feed(spark, feed_table, target, checkpoint)["batches"]:
         raise RuntimeError("restarted dedupe stream re-read files it had processed")
     return spark.read.parquet(target).select(*DECODED_EVENT_COLUMNS)
 

@@ -77,7 +77,7 @@ def stream_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     load_batch_orders(spark, data_dir, wh, run_time())
     run_order_stream(spark, data_dir, wh)
     restart = run_order_stream(spark, data_dir, wh)
-    if restart["rows"]:
+    if restart["batches"]:
         raise RuntimeError("restarted order stream re-read files it had processed")
     return _stream_rows(read_orders(spark, wh.table("orders"), keep_load_id=True), "stream-")
 
@@ -90,7 +90,7 @@ def stream_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     load_batch_line_items(spark, data_dir, wh, run_time())
     run_line_item_stream(spark, data_dir, wh)
     restart = run_line_item_stream(spark, data_dir, wh)
-    if restart["rows"]:
+    if restart["batches"]:
         raise RuntimeError("restarted line item stream re-read files it had processed")
     return _stream_rows(read_line_items(spark, wh.table("line_items"), keep_load_id=True),
                         "stream-")
@@ -242,7 +242,7 @@ def order_star_job(spark: SparkSession, data_dir: str) -> DataFrame:
                  lambda: run_line_item_stream(spark, data_dir, wh))
     restarted = run_together(lambda: run_order_stream(spark, data_dir, wh),
                              lambda: run_line_item_stream(spark, data_dir, wh))
-    if any(r["rows"] for r in restarted):
+    if any(r["batches"] for r in restarted):
         raise RuntimeError("a restarted stream re-read files it had processed")
 
     checks = reconcile(spark, data_dir, wh, at, raw)

@@ -62,31 +62,37 @@ def stream_id(spark: SparkSession, checkpoint: str) -> str:
     return metadata.first()["id"]
 
 
+def load_name(spark: SparkSession, loader: str, checkpoint: str, batch_id: int) -> str:
+    """The load id of a micro-batch; a replay of the same batch has the same."""
+    return f"{loader}-{stream_id(spark, checkpoint)}-{batch_id:010d}"
+
+
 def _append_by_load(target: str, checkpoint: str, partition_by: list[str], loader: str):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        load = f"{loader}-{stream_id(batch.sparkSession, checkpoint)}-{batch_id:010d}"
+        load = load_name(batch.sparkSession, loader, checkpoint, batch_id)
         write_table(batch.withColumn(LOAD_ID, F.lit(load)), target, mode="overwrite",
                     partition_by=[*partition_by, LOAD_ID], dynamic=True)
     return write_batch
 
 
-def run_stream(stream: DataFrame, target: str, checkpoint: str, partition_by: list[str],
-               loader: str, query_name: str | None = None) -> dict:
-    """Process everything available now, then stop. Returns the numbers of
-    micro-batches and input rows of this run."""
-    writer = (stream.writeStream
-              .foreachBatch(_append_by_load(target, checkpoint, partition_by, loader))
-              .option("checkpointLocation", checkpoint)
-              .trigger(availableNow=True))
-    if query_name:
-        writer = writer.queryName(query_name)
-    query = writer.start()
+def run_batches(stream: DataFrame, write_batch, checkpoint: str) -> dict:
+    """Process everything available now with ``write_batch``, then stop. Returns
+    how many micro-batches there were; without unseen files there are none."""
+    done = []
+
+    def counted(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, batch_id)
+        done.append(batch_id)
+
+    query = (stream.writeStream.foreachBatch(counted).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
     query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"stream {loader} failed: {query.exception()}")
-    progress = [p for p in query.recentProgress if p.get("numInputRows") is not None]
-    return {"batches": sum(1 for p in progress if p["numInputRows"] > 0),
-            "rows": sum(p["numInputRows"] for p in progress)}
+    return {"batches": len(done)}
+
+
+def run_stream(stream: DataFrame, target: str, checkpoint: str, partition_by: list[str], loader: str) -> dict:
+    """Append everything available now to the table at ``target``, then stop."""
+    return run_batches(stream, _append_by_load(target, checkpoint, partition_by, loader), checkpoint)
 
 
 def stream_orders(spark: SparkSession, landing_table: str, orders_path: str,

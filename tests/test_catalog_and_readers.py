@@ -89,6 +89,7 @@ def test_only_a_whole_json_object_counts(spark):
 
     # Deliberately broken texts, made up for the test.
     texts = ['{"a":1}', ' {"a": {"b": [1]}} ', "{}", '{"a":1} junk', '{"a":1} {"b":2}', '{"a":1},{"b":2}',
-             '{"a":1}]', "{'a':1}", '{"a":', "[1]", "3", "", None]
+             '{"a":1}]', "{'a':1}", '{"a":', "[1]", "3", "", None,
+             '{"a":1,"a":{"b":2,"b":3}}', '{"a":1,"a":2} {', '{"a":NaN}']
     rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
-    assert sorted(r.i for r in rows.filter(whole_json_object("t")).collect()) == [0, 1, 2]
+    assert sorted(r.i for r in rows.filter(whole_json_object("t")).collect()) == [0, 1, 2, 13]

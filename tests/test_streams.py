@@ -129,9 +129,9 @@ def test_folder_stream_is_throttled_and_matches_batch(spark, tmp_path):
     (landing / "c.json").write_text(json.dumps(docs[3])[:40] + "\n")
     target, checkpoint = str(tmp_path / "orders"), str(tmp_path / "ckpt")
     first = stream_orders_from_folder(spark, str(landing), target, checkpoint, max_files_per_trigger=1)
-    assert first["batches"] >= 2 and first["rows"] == 4
+    assert first["batches"] == 3
     again = stream_orders_from_folder(spark, str(landing), target, checkpoint, max_files_per_trigger=1)
-    assert again["rows"] == 0
+    assert again["batches"] == 0
     got = spark.read.parquet(target).drop(LOAD_ID)
     assert sorted(r.order_id for r in got.collect()) == ["o-0", "o-1", "o-2"]
     assert {r.shipping_address_zip for r in got.collect()} == {1234}
@@ -140,3 +140,31 @@ def test_folder_stream_is_throttled_and_matches_batch(spark, tmp_path):
     expected = orders_from_documents(order_documents(batch), F.current_timestamp()).first()
     row = got.filter("order_id = 'o-0'").first()
     assert row.submitted_at == expected.submitted_at and row.submitted_yyyy_mm == "2020-01"
+
+
+def test_intake_log_stays_exact_across_restarts_and_late_drops(spark, tmp_path):
+    from quiltline.streaming.order_drops import load_order_drops, read_intake_log
+
+    landing, paths = tmp_path / "landing", [str(tmp_path / p) for p in ("orders", "log", "ckpt")]
+
+    def drop(day, name, *lines):
+        # Made-up order lines for the test.
+        (landing / f"drop_date={day}").mkdir(parents=True, exist_ok=True)
+        (landing / f"drop_date={day}" / name).write_text("\n".join(lines) + "\n", newline="")
+
+    order = '{"orderId": "%s", "submittedAt": "2020-03-0%dT10:00:00+09:00", "products": %s}'
+    drop("2020-03-05", "a", order % ("a", 4, '[{"productId": "p"}, {}]'), "", " \t\r", order % ("b", 3, "null"))
+    drop("2020-03-05", "b", '{"orderId": "c", "submittedAt"', '{"orderId": "d", "orderId": "d"}', '{"orderId": "e"} x')
+    drop("2020-03-07", "a", "  ")
+    assert load_order_drops(spark, str(landing), *paths, max_files_per_trigger=1)["batches"] == 3
+    assert load_order_drops(spark, str(landing), *paths)["batches"] == 0
+    first = {str(r[0]): r[1:4] for r in read_intake_log(spark, paths[1]).collect()}
+    assert first == {"2020-03-05": (3, 2, 2), "2020-03-07": (0, 0, 0)}
+    drop("2020-03-06", "a", order % ("f", 6, "[]"), order % ("f", 6, "[{}]"))
+    drop("2020-03-05", "late", order % ("g", 2, "[{}]"))
+    assert load_order_drops(spark, str(landing), *paths)["batches"] == 1
+    log = {str(r.drop_date): r for r in read_intake_log(spark, paths[1]).collect()}
+    assert log["2020-03-05"][1:4] == (4, 2, 3) and log["2020-03-06"][1:4] == (2, 0, 1)
+    assert str(log["2020-03-05"].oldest_submitted_at) == "2020-03-02 01:00:00"
+    orders = spark.read.parquet(paths[0])
+    assert sorted(r.order_id for r in orders.collect()) == ["a", "b", "d", "f", "f", "g"]
