@@ -16,7 +16,7 @@ window holds one row per batch that touched it.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -87,23 +87,55 @@ def history_from_changes(initial: DataFrame, changes: DataFrame, key: str,
     return first.unionByName(later)
 
 
+def whole_from(history: DataFrame) -> tuple[int, datetime | None]:
+    """The first version that a history can still rebuild, and its time. A prune
+    keeps them with the table, in the stored schema of ``_changed_at``."""
+    kept = history.schema["_changed_at"].metadata.get("whole_from")
+    return (kept[0], datetime.fromtimestamp(kept[1], timezone.utc)) if kept else (0, None)
+
+
+def _refuse_pruned(history: DataFrame, *moments: datetime) -> None:
+    since = whole_from(history)[1]
+    for moment in moments:
+        if since and moment < since:
+            raise ValueError(f"{moment} is older than the retained history, which starts at {since}")
+
+
 def as_of(history: DataFrame, key: str, value_cols: list[str], version: int | None = None,
-          at: datetime | None = None, pruned_before: int | None = None) -> DataFrame:
-    """The table as of ``version`` (or as of time ``at``: the latest version
-    changed at or before it). Versions older than a prune are refused."""
+          at: datetime | None = None) -> DataFrame:
+    """The table as of ``version`` (or as of time ``at``: after the last changes
+    made at or before it). What a prune has dropped is refused."""
     if at is not None:
-        chosen = (history.filter(F.col("_changed_at") <= F.lit(at))
-                  .agg(F.max("_version")).first()[0])
-        version = -1 if chosen is None else chosen
-    if pruned_before is not None and version < pruned_before:
+        _refuse_pruned(history, at)
+        known = history.filter(F.col("_changed_at") <= F.lit(at))
+    elif version < whole_from(history)[0]:
         raise ValueError(f"version {version} is older than the retained history")
-    latest = (history.filter(F.col("_version") <= version)
-              .groupBy(key)
-              .agg(F.max_by(F.struct(*value_cols, "_op"), "_version").alias("_r")))
+    else:
+        known = history.filter(F.col("_version") <= version)
+    latest = known.groupBy(key).agg(F.max_by(F.struct(*value_cols, "_op"), "_version").alias("_r"))
     return (latest.filter(F.col("_r._op") != "delete")
             .select(key, *[F.col(f"_r.{c}").alias(c) for c in value_cols]))
 
 
+def changed_between(history: DataFrame, key: str, value_cols: list[str], first: datetime,
+                    second: datetime) -> DataFrame:
+    """Keys whose row differs between two moments: ``(key, change, before,
+    after)``, where ``change`` is added, removed or changed and the last two hold
+    the values at each moment, null where the key is absent. Both states come out
+    of one pass over the history."""
+    _refuse_pruned(history, first, second)
+
+    def state(moment: datetime) -> Column:
+        seen = F.when(F.col("_changed_at") <= F.lit(moment), F.col("_version"))
+        return F.max_by(F.struct("_op", _values(value_cols).alias("values")), seen)
+
+    rows = history.groupBy(key).agg(state(first).alias("b"), state(second).alias("a")).select(
+        key, *(F.when(F.col(f"{side}._op") != "delete", F.col(f"{side}.values")).alias(name)
+               for side, name in (("b", "before"), ("a", "after"))))
+    change = F.when(F.col("before").isNull(), "added").when(F.col("after").isNull(), "removed").otherwise("changed")
+    return rows.filter(~F.col("before").eqNullSafe(F.col("after"))).select(key, change.alias("change"), "before", "after")
+
+
 def diff_rows(before: DataFrame, after: DataFrame, key: str, value_cols: list[str],
               version: int, changed_at: datetime) -> DataFrame:
     """History rows of one change from ``before`` to ``after`` (one row per
@@ -165,10 +197,17 @@ def prune(history: DataFrame, key: str, now: datetime, retain: timedelta,
           force: bool = False, dry_run: bool = False) -> tuple[DataFrame | None, int | None]:
     """Drop history rows superseded before ``now - retain``. Retention under
     seven days is refused unless forced. A dry run returns no rows, only the
-    number that would be dropped."""
+    number that would be dropped. The kept rows carry the first version that they
+    can still rebuild (see ``whole_from``)."""
     if retain < MIN_RETENTION and not force:
         raise ValueError(f"retention {retain} is under {MIN_RETENTION}; pass force=True")
-    flagged = history.withColumn("_drop", prunable(history, key, now - retain))
+    cutoff = now - retain
+    flagged = history.withColumn("_drop", prunable(history, key, cutoff))
     if dry_run:
         return None, flagged.filter("_drop").count()
-    return flagged.filter(~F.col("_drop")).drop("_drop"), None
+    kept = flagged.filter(~F.col("_drop")).drop("_drop")
+    version, second = (history.filter(F.col("_changed_at") <= F.lit(cutoff))
+                       .agg(F.max("_version"), F.unix_seconds(F.max("_changed_at"))).first())
+    if version is not None and version >= whole_from(history)[0]:
+        kept = kept.withMetadata("_changed_at", {"whole_from": [version, second]})
+    return kept, None

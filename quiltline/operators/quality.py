@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quiltline.functions.columns import epoch_seconds_to_timestamp, plain_decimal, strict_int
+
 
 def _unpivot(row: DataFrame, names: list[str], measures: list[str]) -> DataFrame:
     """Turn one wide row of ``<name>__<measure>`` columns into one row per name."""
@@ -93,3 +95,21 @@ def schema_matches(actual, expected) -> bool:
     def norm(schema):
         return sorted((f.name, f.dataType.simpleString()) for f in schema.fields)
     return norm(actual) == norm(expected)
+
+
+def order_line_faults(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Order lines with ``reasons``, the ascending list of everything that keeps a
+    line out of the sales answers. ``lines`` are parsed with ``keep_lines``; a
+    line in no known layout has that as its only reason."""
+    known = products.select("product_id", F.lit(True).alias("_known")).distinct()
+    reasons = {
+        "bad_price": plain_decimal("product_sold_price", 10, 2).isNull(),
+        "bad_quantity": strict_int("product_quantity").isNull(),
+        "bad_time": epoch_seconds_to_timestamp("submitted_at").isNull(),
+        "no_order": F.col("order_id").isNull(),
+        "no_rep": F.col("sales_rep_id").isNull(),
+        "unknown_product": F.col("_known").isNull()}
+    found = F.array_compact(F.array(*(F.when(holds, reason) for reason, holds in reasons.items())))
+    return (lines.join(known, "product_id", "left")
+            .withColumn("reasons", F.when(F.col("layout").isNull(), F.array(F.lit("unknown_layout"))).otherwise(found))
+            .drop("_known"))

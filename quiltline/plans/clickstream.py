@@ -186,6 +186,51 @@ FROM placed GROUP BY user_id, visit
 """
 
 
+def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items that users with an e-mail put in their cart but never bought.
+
+    Carted and bought items of a user meet in one set per user and item, so a
+    busy user's events are reduced to distinct items before the shuffle. Web-shop
+    purchases are matched through every e-mail of the user."""
+    emails = (read_input(spark, data_dir, "shop_users").filter("user_id IS NOT NULL AND email IS NOT NULL")
+              .select("user_id", F.lower("email").alias("email")).distinct())
+    carted = F.col("event_name").isin("add_item", "cart", "checkout")
+    seen = (_events(spark, data_dir).filter(carted | (F.col("event_name") == "purchase"))
+            .select("user_id", F.explode("items.item_id").alias("item_id"), carted.alias("carted"))
+            .groupBy("user_id", "item_id").agg(F.bool_or("carted").alias("carted"), F.bool_or(~F.col("carted")).alias("bought")))
+    sold = (read_input(spark, data_dir, "web_purchases")
+            .select(F.lower("email").alias("email"), F.explode("items.item_id").alias("item_id")).distinct()
+            .join(emails, "email").select("user_id", "item_id", F.lit(False).alias("carted"), F.lit(True).alias("bought")))
+    left = (seen.unionByName(sold).filter("item_id IS NOT NULL").groupBy("user_id", "item_id")
+            .agg(F.bool_or("carted").alias("carted"), F.bool_or("bought").alias("bought"))
+            .filter("carted AND NOT bought")
+            .groupBy("user_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")))
+    return (left.join(emails.groupBy("user_id").agg(F.min("email").alias("email")), "user_id")
+            .select("user_id", "email", "item_ids"))
+
+
+ABANDONED_CARTS_SQL = """
+WITH emails AS (
+  SELECT DISTINCT user_id, lower(email) AS email FROM shop_users WHERE user_id IS NOT NULL AND email IS NOT NULL
+), seen AS (
+  SELECT user_id, event_name, unnest(items).item_id AS item_id FROM web_events
+  WHERE event_name IN ('add_item', 'cart', 'checkout', 'purchase')
+), bought AS (
+  SELECT user_id, item_id FROM seen WHERE event_name = 'purchase'
+  UNION ALL
+  SELECT e.user_id, p.item_id FROM (SELECT lower(email) AS email, unnest(items).item_id AS item_id FROM web_purchases) p
+  JOIN emails e ON e.email = p.email
+), unbought AS (
+  SELECT DISTINCT user_id, item_id FROM seen s
+  WHERE event_name <> 'purchase' AND item_id IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM bought b WHERE b.user_id = s.user_id AND b.item_id = s.item_id)
+)
+SELECT user_id, (SELECT min(email) FROM emails e WHERE e.user_id = u.user_id) AS email,
+       list(item_id ORDER BY item_id) AS item_ids
+FROM unbought u WHERE user_id IN (SELECT user_id FROM emails) GROUP BY user_id
+"""
+
+
 def decode_event_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Envelopes decoded into flat, typed events; undecodable values are
     quarantined with their coordinates."""

@@ -10,8 +10,9 @@ from quiltline.operators import quality, star
 from quiltline.plans.orders import ORDER_STAR_SQL, products, raw_order_lines
 from quiltline.schemas import (
     LINEAGE_COLUMNS, ORDER_LINE_FIELDS, ORDER_LINE_VALID_LENGTHS)
-from quiltline.session import new_run_dir, run_time, use_utc
+from quiltline.session import new_run_dir, read_input, run_time, use_utc
 from quiltline.sinks.tables import write_table
+from quiltline.sources.order_lines import parse_order_lines
 
 # Expected ranges of the catalogue's price adjustments, both inclusive.
 ADJUSTMENT_RANGES = {"color_adj": (1.0, 1.1), "size_adj": (0.9, 1.0)}
@@ -75,6 +76,19 @@ def check_value_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.value_ranges(products(spark, data_dir), ADJUSTMENT_RANGES)
 
 
+def quarantine_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines that cannot count in the sales answers, with every reason.
+    One pass writes them and the usable lines to a table each; together these hold
+    every line except headers once."""
+    use_utc(spark)
+    run = new_run_dir(spark, "order-line-faults")
+    lines = parse_order_lines(read_input(spark, data_dir, "order_batch_lines"), run_time(), keep_lines=True)
+    (quality.order_line_faults(lines, products(spark, data_dir)).withColumn("usable", F.size("reasons") == 0)
+     .write.partitionBy("usable").parquet(f"{run}/order_lines"))
+    stored = spark.read.parquet(f"{run}/order_lines")
+    return stored.filter("NOT usable").select(F.col("ingest_file_name").alias("file_name"), "line_no", "line", "reasons")
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 
 
@@ -132,3 +146,22 @@ UNION ALL
 SELECT 'size_adj', min(size_adj), max(size_adj), 0.9::DOUBLE, 1.0::DOUBLE,
        min(size_adj) >= 0.9 AND max(size_adj) <= 1.0 FROM products
 """
+
+QUARANTINE_ORDER_LINES_SQL = ORDER_STAR_SQL + """, faults AS (
+  SELECT ingest_file_name AS file_name, line_no, line, list_filter([
+      CASE WHEN NOT coalesce(regexp_matches(product_sold_price, '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$')
+                             AND TRY_CAST(product_sold_price AS DECIMAL(10,2)) IS NOT NULL, false) THEN 'bad_price' END,
+      CASE WHEN NOT coalesce(regexp_matches(product_quantity, '^[+-]?[0-9]+$')
+                             AND TRY_CAST(product_quantity AS INTEGER) IS NOT NULL, false) THEN 'bad_quantity' END,
+      CASE WHEN NOT coalesce(regexp_matches(submitted_at, '^[+-]?[0-9]+$')
+                             AND TRY_CAST(submitted_at AS BIGINT) IS NOT NULL, false) THEN 'bad_time' END,
+      CASE WHEN order_id IS NULL THEN 'no_order' END,
+      CASE WHEN sales_rep_id IS NULL THEN 'no_rep' END,
+      CASE WHEN product_id IS NULL OR product_id NOT IN (SELECT product_id FROM products WHERE product_id IS NOT NULL)
+           THEN 'unknown_product' END], lambda r: r IS NOT NULL) AS reasons
+  FROM raw
+)
+SELECT * FROM faults WHERE len(reasons) > 0
+UNION ALL
+SELECT file_name, line_no, line, ['unknown_layout'] FROM routed WHERE route IS NULL
+"""

@@ -207,13 +207,13 @@ routed AS (
   SELECT file_name, list_transform(fields, lambda h: lower(replace(trim(h), '_', ''))) AS names
   FROM split WHERE route <> 'fixed' AND line_no = 1
 ), picked AS (
-  SELECT s.file_name, s.line, s.route, s.fields, h.names
+  SELECT s.file_name, s.line_no, s.line, s.route, s.fields, h.names
   FROM split s LEFT JOIN headers h USING (file_name)
   WHERE NOT (s.route <> 'fixed' AND s.line_no = 1)
 ), raw_values AS (
-  SELECT file_name, {', '.join(picks)} FROM picked
+  SELECT file_name, line_no, line, {', '.join(picks)} FROM picked
 ), raw AS (
-  SELECT {', '.join(cleaned)}, file_name AS ingest_file_name FROM raw_values
+  SELECT {', '.join(cleaned)}, file_name AS ingest_file_name, line_no, line FROM raw_values
 )"""
 
 

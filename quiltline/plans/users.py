@@ -32,6 +32,7 @@ NEW_COLUMN_BATCH = 2
 HISTORY_BASE = datetime(2020, 8, 1, tzinfo=UTC)
 AS_OF_VERSION = 10
 RESTORE_VERSION = 5
+COMPARED = (datetime(2020, 8, 5, 12, tzinfo=UTC), datetime(2020, 8, 15, 12, tzinfo=UTC))
 PRUNE_NOW = datetime(2020, 8, 21, tzinfo=UTC)
 PRUNE_RETAIN = timedelta(days=7)
 LOWERCASE_RUN_TIME = datetime(2020, 9, 1, tzinfo=UTC)
@@ -296,6 +297,16 @@ def history_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.as_of(history, "user_id", VALUE_COLUMNS, version=AS_OF_VERSION)
 
 
+def users_changed_between(spark: SparkSession, data_dir: str, first: datetime = COMPARED[0],
+                          second: datetime = COMPARED[1]) -> DataFrame:
+    """Users who were added, removed or changed between two moments, with their
+    e-mail at each."""
+    use_utc(spark)
+    rows = hist.changed_between(history_table(spark, data_dir), "user_id", VALUE_COLUMNS, first, second)
+    return rows.select("user_id", "change", F.col("before.email").alias("email_before"),
+                       F.col("after.email").alias("email_after"))
+
+
 def history_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per version: time, inserted, updated, deleted and rows afterwards."""
     use_utc(spark)

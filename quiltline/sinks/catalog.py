@@ -10,6 +10,7 @@ points at a location the caller owns, and a drop leaves its files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def ensure_database(spark: SparkSession, database: str, location: str | None = None) -> None:
@@ -53,18 +54,34 @@ def create_table_as(spark: SparkSession, table: str, query: str) -> DataFrame:
     return spark.table(table)
 
 
+def create_external_table(spark: SparkSession, table: str, location: str, schema: T.StructType) -> None:
+    """Create an empty Parquet table at ``location`` unless it exists. Dropping
+    the table later keeps the files."""
+    if not spark.catalog.tableExists(table):
+        spark.catalog.createTable(table, path=location, source="parquet", schema=schema)
+
+
+def _check_columns(df: DataFrame, table: str) -> None:
+    """Refuse rows whose columns differ from the table's in name, type or order,
+    before anything is written."""
+    stored = spark_columns(df.sparkSession.table(table))
+    if spark_columns(df) != stored:
+        raise ValueError(f"columns {spark_columns(df)} do not match table {table} {stored}")
+
+
+def spark_columns(df: DataFrame) -> list[tuple[str, str]]:
+    return [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+
+
 def insert_append(df: DataFrame, table: str) -> None:
-    """Append rows by position; running it twice adds the rows twice."""
+    """Append rows to an existing table; running it twice adds the rows twice."""
+    _check_columns(df, table)
     df.write.insertInto(table, overwrite=False)
 
 
 def insert_overwrite(df: DataFrame, table: str) -> None:
-    """Replace the rows of an existing table, keeping its schema; rows whose
-    columns differ from the table's (names or count) are rejected."""
-    spark = df.sparkSession
-    expected = [f.name for f in spark.table(table).schema.fields]
-    if df.columns != expected:
-        raise ValueError(f"columns {df.columns} do not match table {table} {expected}")
+    """Replace the rows of an existing table, keeping its schema."""
+    _check_columns(df, table)
     df.write.insertInto(table, overwrite=True)
 
 

@@ -105,8 +105,7 @@ def _field_sql(i: int, name: str, start: int, width: int, fixed_names: list[str]
 
 
 def _routed(lines: DataFrame, routes) -> DataFrame:
-    return (lines.selectExpr("file_name", "line_no", "line", f"{_route_sql(routes)} AS _route")
-            .filter("_route IS NOT NULL"))
+    return lines.selectExpr("file_name", "line_no", "line", f"{_route_sql(routes)} AS _route")
 
 
 def _header_fields_sql(routes) -> str:
@@ -144,9 +143,12 @@ def file_headers(lines: DataFrame, routes=DEFAULT_ROUTES) -> Headers:
 
 
 def parse_order_lines(lines: DataFrame, ingested_at: datetime,
-                      routes=DEFAULT_ROUTES, headers: Headers | None = None) -> DataFrame:
+                      routes=DEFAULT_ROUTES, headers: Headers | None = None,
+                      keep_lines: bool = False) -> DataFrame:
     """Raw order lines: the 19 fields as trimmed text (empty and ``null``
     become null), one row per data line, plus the source file and ingest time.
+    With ``keep_lines`` the line itself, its number and the name of its layout
+    stay, and so do the lines of files in no known layout, without fields.
 
     No repair, casting or deduplication happens here: repeated lines stay
     repeated and shifted fixed-width lines keep their mis-sliced values.
@@ -160,15 +162,17 @@ def parse_order_lines(lines: DataFrame, ingested_at: datetime,
     delimited = ", ".join(sql_string(r.name) for r in routes if r.kind == "delimited") or "NULL"
     fixed_names = [r.name for r in routes if r.kind == "fixed"]
 
-    data = (routed.filter(f"NOT (_route IN ({delimited}) AND line_no = 1)")
+    headed = f"coalesce(_route IN ({delimited}) AND line_no = 1, false)"
+    source = ["file_name", "line_no", "line", "_route", "_positions"]
+    data = (routed.filter(f"NOT {headed}" + ("" if keep_lines else " AND _route IS NOT NULL"))
             .join(headers.positions, "file_name", "left")
-            .selectExpr("file_name", "line", "_route", "_positions",
-                        f"{_parse_sql(routes, width)} AS _parsed")
-            .selectExpr("file_name", "line", "_route", "_positions", f"{_fields_sql(width)} AS _fields")
+            .selectExpr(*source, f"{_parse_sql(routes, width)} AS _parsed")
+            .selectExpr(*source, f"{_fields_sql(width)} AS _fields")
             .withColumn("_ingested_at", F.lit(ingested_at).cast("timestamp")))
     record = ", ".join([_field_sql(i, name, start, width, fixed_names)
                         for i, (name, start, width) in enumerate(ORDER_LINE_LAYOUT)]
-                       + ["file_name AS ingest_file_name", "_ingested_at AS ingested_at"])
+                       + ["file_name AS ingest_file_name", "_ingested_at AS ingested_at"]
+                       + ["line_no", "line", "_route AS layout"] * keep_lines)
     # The record leaves through a generator: predicates of later steps stay
     # above it instead of being pushed down into (and re-running) the parse.
     return data.selectExpr(f"inline(array(struct({record})))")

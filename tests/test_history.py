@@ -145,6 +145,40 @@ def test_prune_refuses_short_retention_and_counts_in_dry_run(spark, frames):
     assert sorted(latest_before) == sorted(latest_after)
 
 
+def test_pruned_history_refuses_what_it_cannot_rebuild(spark, frames, tmp_path):
+    history = _history(spark, frames)
+    now = BASE + dt.timedelta(days=3)
+    kept, _ = hist.prune(history, "user_id", now, dt.timedelta(days=1), force=True)
+    kept.write.partitionBy("_version").parquet(str(tmp_path / "pruned"))
+    stored = spark.read.parquet(str(tmp_path / "pruned"))
+    for version in (2, 3):
+        assert sorted(hist.as_of(stored, "user_id", VALUES, version=version).collect()) == sorted(
+            hist.as_of(history, "user_id", VALUES, version=version).collect())
+    at = BASE + dt.timedelta(days=2, hours=1)
+    assert sorted(hist.as_of(stored, "user_id", VALUES, at=at).collect()) == sorted(
+        hist.as_of(history, "user_id", VALUES, version=2).collect())
+    with pytest.raises(ValueError, match="retained"):
+        hist.as_of(stored, "user_id", VALUES, version=1)
+    with pytest.raises(ValueError, match="retained"):
+        hist.as_of(stored, "user_id", VALUES, at=at - dt.timedelta(days=1))
+    with pytest.raises(ValueError, match="retained"):
+        hist.changed_between(stored, "user_id", VALUES, BASE, at)
+
+
+def test_changes_between_moments_mirror_when_swapped(spark, frames):
+    history = _history(spark, frames)
+    moments = [BASE - dt.timedelta(days=1), BASE, BASE + dt.timedelta(days=1, hours=5), BASE + dt.timedelta(days=9)]
+    for first in moments:
+        for second in moments:
+            states = [{r[0]: tuple(r[1:]) for r in hist.as_of(history, "user_id", VALUES, at=m).collect()}
+                      for m in (first, second)]
+            expected = {k: (states[0].get(k), states[1].get(k)) for k in {*states[0], *states[1]}
+                        if states[0].get(k) != states[1].get(k)}
+            found = hist.changed_between(history, "user_id", VALUES, first, second).collect()
+            assert {r.user_id: (r.before and tuple(r.before), r.after and tuple(r.after)) for r in found} == expected
+            assert all(r.change == ("added" if not r.before else "changed" if r.after else "removed") for r in found)
+
+
 @pytest.mark.parametrize("broadcast", [False, True])
 def test_sequential_batches_match_brute_force_with_repeated_keys(spark, frames, tmp_path, broadcast):
     users, changes = frames

@@ -36,3 +36,22 @@ def test_null_profile_and_string_hygiene(spark):
     hygiene = {r.column_name: (r.padded, r.empty, r.null_text)
                for r in quality.string_hygiene(df, ["x", "y"]).collect()}
     assert hygiene == {"x": (1, 0, 2), "y": (1, 1, 0)}
+
+
+def test_every_order_line_is_usable_or_quarantined_once(spark, small_dir, tmp_path, monkeypatch):
+    from quiltline.plans import order_checks
+    from quiltline.session import read_input
+
+    monkeypatch.setattr(order_checks, "new_run_dir", lambda *_: str(tmp_path))
+    lines = read_input(spark, small_dir, "order_batch_lines")
+    # Made-up lines of files in no known layout, and one without any field.
+    odd = [("/landing/orders/2021/a.csv", 1, "a,b"), ("/landing/orders/2017/a.csv", 1, ""), ("/landing/orders/2017/b.txt", 1, "")]
+    lines.unionAll(spark.createDataFrame(odd, lines.schema)).write.parquet(str(tmp_path / "order_batch_lines.parquet"))
+    read_input(spark, small_dir, "catalog_xml").write.parquet(str(tmp_path / "catalog_xml.parquet"))
+    found = {(r.file_name, r.line_no): r.reasons for r in order_checks.quarantine_order_lines(spark, str(tmp_path)).collect()}
+    assert found[odd[0][:2]] == found[odd[1][:2]] == ["unknown_layout"]
+    assert found[odd[2][:2]] == ["bad_price", "bad_quantity", "bad_time", "no_order", "no_rep", "unknown_product"]
+    stored = spark.read.parquet(str(tmp_path / "order_lines"))
+    key = lambda df, name: sorted((r[0], r[1], r[2]) for r in df.select(name, "line_no", "line").collect())
+    headers = "line_no = 1 AND (file_name LIKE '%/2018/%' OR file_name LIKE '%/2019/%')"
+    assert key(stored, "ingest_file_name") == sorted([*key(lines.filter(f"NOT ({headers})"), "file_name"), *odd])
