@@ -3,15 +3,21 @@
 A page is cut into blocks at block-level tags. The first pass decides on each
 block by itself: many links, or a place in a menu, header, footer, sidebar,
 form, advert, notice or comment section, mean boilerplate; enough length and
-stop words mean content. Short blocks stay undecided. The second pass gives them
-the label of their nearest decided neighbours, first inside the same article or
-section, where a short headline or a one-word paragraph belongs to the text
-around it.
+stop words mean content; on pages in a language without known stop words, length
+alone does. Short blocks stay undecided, and so do linked ones inside an article.
+The second pass gives them the label of their nearest decided neighbours, first
+inside the same article or section, where a short headline or a one-word paragraph
+belongs to the text around it.
+
+Pages need not be well formed: a head may lack its end, a link ends with the
+element that holds it, and a wrapper named like boilerplate does not count as such
+if it holds an article or most of the page's text.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -23,16 +29,22 @@ from quiltline.llm.batches import text_slices
 
 #: Tags that don't end a block.
 INLINE = set("""a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark
-    q rp rt ruby s samp small span strike strong sub sup time tt u var wbr""".split())
+    q rp rt ruby s samp small span strike strong sub sup time tt u var wbr
+    math mfrac mi mn mo mover mroot mrow ms mspace msqrt mstyle msub msubsup msup mtext munder munderover
+    semantics""".split())
 #: Elements whose content is never text of the page.
-DROPPED = set("""script style noscript template head title svg math iframe object canvas audio video
-    select textarea button datalist""".split())
-#: Elements that hold boilerplate, and words in class, id or role that say so.
+DROPPED = set("""script style noscript template head title svg iframe object canvas audio video
+    select textarea button datalist annotation annotation-xml""".split())
+#: Elements that a head can hold; any other ends it.
+IN_HEAD = set("base link meta noscript script style template title".split())
+#: Elements that hold boilerplate, and words in class, id or role that say so: as
+#: part of a name, such as site-footer, or only as a whole name.
 ASIDE = set("nav footer aside form menu dialog".split())
-ASIDE_WORDS = set("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
-    complementary contentinfo cookie cookies consent disqus footer form gdpr masthead menu modal nav
-    navbar navigation newsletter notice popup promo promoted recommended related replies reply search
-    share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+ASIDE_WORDS = set("""ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
+    contentinfo cookie cookies consent disqus footer gdpr masthead menu modal nav navbar navigation newsletter
+    popup promo promoted recommended replies reply sidebar signup sponsor sponsored toolbar widget""".split())
+ASIDE_NAMES = set("""ad complementary form notice related search share sharing social subscribe""".split())
+REPLIES = {"comment", "comments", "disqus", "replies", "reply"}
 ARTICLE = {"article", "main"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: Frequent function words of English, French, German and Spanish.
@@ -55,6 +67,7 @@ class Block:
     linked: int
     section: int
     aside: bool
+    named: int  # the outermost element that is boilerplate only by its name, if any
     good: bool | None = None
 
 
@@ -64,26 +77,28 @@ class Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, int]] = []  # tag, boilerplate from here on, section
+        self.open: list[tuple[str, bool, int, int]] = []  # tag, boilerplate from here on, section, named
         self.parts: list[str] = []
-        self.linked = self.dropped = self.links = self.sections = 0
+        self.linked = self.dropped = self.links = self.link_depth = self.sections = self.names = 0
+        self.head = False
 
     def end_block(self) -> None:
         text = SPACE.sub(" ", "".join(self.parts)).strip()
         if text:
-            aside, section = self.open[-1][1:] if self.open else (False, 0)
-            self.blocks.append(Block(text, self.linked, section, aside))
+            aside, section, named = self.open[-1][1:] if self.open else (False, 0, 0)
+            self.blocks.append(Block(text, self.linked, section, aside, named))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
         if tag == "br":
             self.parts.append(" ")
-        if tag == "body":
-            self.dropped = 0  # ends a head without an end tag
+        if self.head and tag not in IN_HEAD:
+            self.head, self.dropped = False, 0
         if tag in DROPPED:
+            self.head = self.head or tag == "head"
             self.dropped += 1
-        if tag == "a":
-            self.links = 1
+        if tag == "a" and any(k == "href" for k, _ in attrs):
+            self.links, self.link_depth = 1, len(self.open)
         if tag in INLINE or tag in DROPPED:
             return
         self.end_block()
@@ -91,18 +106,26 @@ class Blocks(HTMLParser):
             return
         if tag == "p":
             self.close_element("p", {"article", "section", "div", "td", "li", "blockquote", "main", "body", *ASIDE})
-        aside, section = self.open[-1][1:] if self.open else (False, 0)
-        names = {w for k, v in attrs if k in ("class", "id", "role") and v for w in NAME_PART.findall(v.lower())}
-        if names & {"with", "has", "no"}:  # such as has-sidebar: says what is beside the text
-            names = set()
+        aside, section, named = self.open[-1][1:] if self.open else (False, 0, 0)
+        whole = {n for k, v in attrs if k in ("class", "id", "role") and v for n in v.lower().split()}
+        words = {w for name in whole for w in NAME_PART.findall(name)}
+        if words & {"with", "has", "no"}:  # such as has-sidebar: says what is beside the text
+            whole, words = set(), set()
         hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
         if tag in ARTICLE:
             self.sections += 1
             section = self.sections
         page_head = tag == "header" and not section
-        root = tag in ("html", "body") or tag in ARTICLE and not names & {"comment", "comments", "reply"}
-        aside = aside or tag in ASIDE or page_head or hidden or not root and bool(names & ASIDE_WORDS)
-        self.open.append((tag, aside, section))
+        root = tag in ("html", "body") or tag in ARTICLE and not words & REPLIES
+        if root and tag in ARTICLE:
+            named = 0
+        elif not root and not named and (words & ASIDE_WORDS or whole & ASIDE_NAMES):
+            if words & REPLIES:
+                aside = True
+            else:
+                self.names += 1
+                named = self.names
+        self.open.append((tag, aside or tag in ASIDE or page_head or hidden, section, named))
 
     def close_element(self, tag: str, within: set[str] = frozenset()) -> None:
         """Close the innermost open ``tag``, and what it holds, unless an
@@ -110,6 +133,8 @@ class Blocks(HTMLParser):
         for i in range(len(self.open) - 1, -1, -1):
             if self.open[i][0] == tag:
                 del self.open[i:]
+                if i < self.link_depth:
+                    self.links = 0
                 return
             if self.open[i][0] in within:
                 return
@@ -122,6 +147,7 @@ class Blocks(HTMLParser):
     def handle_endtag(self, tag):
         if tag in DROPPED:
             self.dropped = max(0, self.dropped - 1)
+            self.head = self.head and tag != "head"
         elif tag == "a":
             self.links = 0
         elif tag not in INLINE:
@@ -134,18 +160,36 @@ class Blocks(HTMLParser):
             self.linked += len(data.strip()) * self.links
 
 
-def judge(block: Block) -> bool | None:
-    """First pass: content, boilerplate or undecided, from the block alone."""
+def stop_words(text: str) -> float:
+    words = WORD.findall(text.lower())
+    return sum(w in STOP_WORDS for w in words) / max(len(words), 1)
+
+
+def place(blocks: list[Block]) -> None:
+    """Blocks in elements named like boilerplate are that, unless the page has no
+    article and one such element holds most of its text."""
+    article, own = any(b.section and not b.aside and not b.named for b in blocks), Counter()
+    for block in blocks:
+        if not block.aside:
+            own[block.named] += len(block.text) - block.linked
+    for block in blocks:
+        if block.named and (article or 2 * own[block.named] <= own.total()):
+            block.aside = True
+
+
+def judge(block: Block, known: bool) -> bool | None:
+    """First pass: content, boilerplate or undecided, from the block alone.
+    ``known`` says that the page is in a language with known stop words."""
     size = len(block.text)
-    if block.aside or block.linked > MOST_LINKS * size:
+    if block.aside:
         return False
+    if block.linked > MOST_LINKS * size:
+        return None if block.section else False
     if size < SHORT:
         return None
-    words = WORD.findall(block.text.lower())
-    density = sum(w in STOP_WORDS for w in words) / max(len(words), 1)
-    if density >= (SOME_STOP_WORDS if size >= LONG else MANY_STOP_WORDS):
+    if size >= LONG and not known:
         return True
-    return None
+    return True if stop_words(block.text) >= (SOME_STOP_WORDS if size >= LONG else MANY_STOP_WORDS) else None
 
 
 def settle(blocks: list[Block]) -> None:
@@ -175,8 +219,10 @@ def main_text(page: str | None) -> str:
     parser.feed(page or "")
     parser.close()
     parser.end_block()
+    place(parser.blocks)
+    known = stop_words(" ".join(b.text for b in parser.blocks if not b.aside)) >= SOME_STOP_WORDS
     for block in parser.blocks:
-        block.good = judge(block)
+        block.good = judge(block, known)
     settle(parser.blocks)
     return "\n".join(b.text for b in parser.blocks if b.good)
 

@@ -1,6 +1,7 @@
 """Encoding, scoring and extraction functions on small texts made up for the tests."""
 
 import os
+import re
 
 import numpy as np
 import pytest
@@ -76,6 +77,36 @@ def test_length_alone_is_not_toxic():
     assert unsure.score("We walk. " * 1000) == unsure.score("We walk.") < 0.7
 
 
+SENTENCE = "The house is on the hill, and it was built for a man who had come from the sea in the year of the storm"
+#: Whole pages made up for the test; each must give its whole article.
+ODD_PAGES = {
+    "no end of the head": f"<head><title>T</title><h1>A house</h1><p>{SENTENCE}.</p>",
+    "head without body tag": f"<html><head><meta charset=utf-8><p>{SENTENCE}.</p><p>It was old.",
+    "open anchor": f"<body><a name='top'><h1>A house</h1><p>{SENTENCE}.</p><p>It was old.</p>",
+    "open link": f"<body><article><p><a href='/x'>See</a> this.</p><p>So <a href=/y>it is</p><p>{SENTENCE}.</p></article>",
+    "wrapper named search": f"<body><div class='search-page'><article><h1>A house</h1><p>{SENTENCE}.</p></article></div>",
+    "wrapper named menu": f"<body><div id=menu-page><h1>A house</h1><p>{SENTENCE}.</p></div><div class=ad>Buy it.</div>",
+    "names inside": f"<body><article><div class=life-form><p>{SENTENCE}.</p></div><div class=market-share>Up by one.</div></article>",
+    "linked sentence": f"<body><article><p>{SENTENCE}.</p><ul><li><a href=/a>The old mill by the river is near</a>.</ul></article>",
+    "formula": f"<body><article><p>{SENTENCE}.</p><p><math><mi>E</mi><mo>=</mo><mi>m</mi></math></p></article>",
+    "other language": "<body><div><h1>Talo</h1><p>" + "Vanha talo seisoi korkealla mäellä, josta avautui näkymä merelle. " * 4 + "</p></div>",
+}
+
+
+@pytest.mark.parametrize("name", ODD_PAGES)
+def test_odd_pages_keep_their_article(name):
+    shown = re.sub(r"<title>.*?</title>|<div class=ad>.*?</div>", "", ODD_PAGES[name])
+    shown = re.sub(r"</?(a|math|mi|mo)\b[^>]*>", "", shown)
+    blocks = [" ".join(b.split()) for b in re.split(r"<[^>]*>", shown)]
+    assert html_text.main_text(ODD_PAGES[name]) == "\n".join(filter(None, blocks))
+
+
+def test_boilerplate_by_name_and_reader_comments_go():
+    page = (f"<body><div class=site-footer>{SENTENCE}.</div><article><p>{SENTENCE}.</p><p>Yes.</p></article>"
+            f"<div class='comment-list'><p>{SENTENCE}, I think.</p></div><div class=notice>{SENTENCE}.</div>")
+    assert html_text.main_text(page) == f"{SENTENCE}.\nYes."
+
+
 def test_language_gradients_match_differences():
     net = language.ByteNetwork(["a", "b"], units=3, seed=1)
     net.weights = {k: v.astype(np.float64) for k, v in net.weights.items()}
