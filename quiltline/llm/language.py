@@ -25,11 +25,16 @@ from quiltline.llm.batches import drawn, filter_texts, text_slices, to_batch
 
 WINDOW, LANES, UNITS = 64, 4096, 8
 UNKNOWN = "und"
+#: Letters, and signs such as fractions that only look like them here.
 LETTER = re.compile(r"[^\W\d_]")
 #: Bytes that belong to words: ASCII letters, and all bytes of other letters.
 IN_WORD = np.array([chr(b).isalpha() if b < 128 else True for b in range(256)])
 
 
+def has_letter(text: str) -> bool:
+    return any(sign[0].isalpha() for sign in LETTER.finditer(text))
+
+
 def text_bytes(text: str) -> np.ndarray:
     return np.frombuffer(text.lower().encode("utf-8"), np.uint8)
 
@@ -157,7 +162,7 @@ def fit(texts: list[str], labels: list[str], steps: int = 400, batch: int = 256,
         rate: float = 0.02, seed: int = 7) -> ByteNetwork | None:
     """Train on windows drawn from the texts, every label equally often, by
     Adam. Returns ``None`` if no text has a label and a letter."""
-    known = [(t, lang) for t, lang in zip(texts, labels) if t and lang is not None and LETTER.search(t)]
+    known = [(t, lang) for t, lang in zip(texts, labels) if t and lang is not None and has_letter(t)]
     if not known:
         return None
     names = sorted({lang for _, lang in known})
@@ -184,13 +189,15 @@ def fit(texts: list[str], labels: list[str], steps: int = 400, batch: int = 256,
 
 def fit_on_sample(docs: DataFrame, sample: int = 3000, longest: int = 20_000,
                   text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id") -> ByteNetwork | None:
-    """Train on about ``sample`` documents with a language, chosen by a hash
-    of the id among those of at most ``longest`` characters, so what reaches
-    the driver has a fixed bound. Rows with a null text or language are left
-    out."""
-    known = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"),
-                        F.col(lang_col).alias("_lang")).filter(F.col("_lang").isNotNull())
-    chosen = (known.filter(drawn("_id", sample, known.count()) & F.length("_text").between(1, longest))
+    """Train on about ``sample`` documents with a language, chosen by a hash of
+    the id. Of a longer text, ``longest`` characters from a place that the same
+    hash draws are used, so what reaches the driver has a fixed bound. Rows with a
+    null text or language are left out."""
+    known = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"), F.col(lang_col).alias("_lang")).filter(
+        "_lang IS NOT NULL AND _text <> ''")
+    start = F.pmod(F.xxhash64("_id"), F.greatest(F.length("_text") - longest, F.lit(0)) + 1) + 1
+    chosen = (known.filter(drawn("_id", sample, known.count()))
+              .withColumn("_text", F.substring("_text", start.cast("int"), F.lit(longest)))
               .limit(2 * sample).toPandas().sort_values(["_id", "_text"]))
     return fit(chosen["_text"].tolist(), chosen["_lang"].tolist())
 
@@ -198,7 +205,7 @@ def fit_on_sample(docs: DataFrame, sample: int = 3000, longest: int = 20_000,
 def predict_texts(net: ByteNetwork | None, texts: list[str | None]) -> tuple[list[str], list[float]]:
     """Label and probability of each text."""
     labels, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
-    read = [i for i, t in enumerate(texts) if net and t and LETTER.search(t)]
+    read = [i for i, t in enumerate(texts) if net and t and has_letter(t)]
     if read:
         p = net.pooled([texts[i] for i in read])
         for i, best, row in zip(read, p.argmax(1), p):

@@ -3,8 +3,10 @@
 Vectors are dealt at random to shards of bounded size. Each shard gets a graph:
 a greedy search for a vector from the shard's centre proposes neighbours, and
 relaxed distance pruning keeps diverse ones, so few edges per vector lead
-anywhere. A query runs a beam search in every shard, and the best of all
-shards are its result.
+anywhere; nodes that none lead to are linked at the end. Queries are put into
+blocks of bounded size, each block runs a beam search in every shard, and the best
+of all shards are its result. Graphs and blocks are stored as one row each, so they
+meet without being shuffled.
 
 Equal vectors are one node of a graph that carries their smallest ids, so large
 groups of copies neither fill a shard nor push other vectors out of a beam.
@@ -99,8 +101,30 @@ class Graph:
                 self.prune(points, np.concatenate([near, self.edges[points]], 1))
                 self.add_back(points)
                 at, size = at + size, min(2 * size, BATCH)
+        self.connect()
         return self
 
+    def connect(self) -> None:
+        """Link the nodes that can't be reached from the start: each from the
+        nearest node that can, one more per node and turn, until all are."""
+        reached = np.zeros(len(self.units), bool)
+        found = np.array([self.start])
+        while True:
+            while len(found):
+                reached[found] = True
+                found = np.unique(self.edges[found])
+                found = found[found >= 0]
+                found = found[~reached[found]]
+            left, known = np.flatnonzero(~reached), np.flatnonzero(reached)
+            if not len(left):
+                return
+            hosts = np.concatenate([known[(self.units[left[at:at + BATCH]] @ self.units[known].T).argmax(1)]
+                                    for at in range(0, len(left), BATCH)])
+            hosts, first = np.unique(hosts, return_index=True)
+            more = np.full((len(self.units), 1), -1, np.int32)
+            more[hosts, 0] = found = left[first]
+            self.edges = np.concatenate([self.edges, more], 1)
+
     def add_back(self, points: np.ndarray) -> None:
         """Give the new neighbours of points an edge back, and prune theirs."""
         edges = self.edges[points]
@@ -131,10 +155,14 @@ def cosine(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return (a[:, None] * b).sum(2) / (np.sqrt((a * a).sum(1))[:, None] * np.sqrt((b * b).sum(2)))
 
 
+def unit(x: np.ndarray) -> np.ndarray:
+    return x / np.sqrt((x * x).sum(1, keepdims=True))
+
+
 def build_index(vectors: DataFrame, copies: int, path: str) -> DataFrame:
-    """Write the graphs of all distinct vectors to ``path`` and return them:
-    ``(shard, node, ids, embedding, edges)``, with the ``copies`` smallest ids
-    of each vector. Only vectors of one length share a shard."""
+    """Write the graphs of all distinct vectors to ``path`` and return them, one
+    row per shard: vectors and edges as bytes, and the ``copies`` smallest ids of
+    each vector. Only vectors of one length share a shard."""
     spark = vectors.sparkSession
     place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
     (vectors.withColumn("_place", place).filter(F.col("_place") <= copies)
@@ -146,61 +174,64 @@ def build_index(vectors: DataFrame, copies: int, path: str) -> DataFrame:
     def link(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values("ids", key=lambda ids: ids.str[0], ignore_index=True)
         x = np.stack(part["embedding"]).astype(np.float64)
-        graph = Graph(x / np.sqrt((x * x).sum(1, keepdims=True))).build()
-        return part.assign(node=np.arange(len(part), dtype=np.int32), edges=list(graph.edges))
+        edges = Graph(unit(x)).build().edges
+        return pd.DataFrame({"length": [x.shape[1]], "ids": [[list(i) for i in part["ids"]]],
+                             "vectors": [x.tobytes()], "edges": [edges.astype(np.int32).tobytes()]})
 
-    (distinct.withColumn("shard", F.concat_ws("-", F.size("embedding"), F.pmod(F.xxhash64("embedding"), F.lit(shards))))
-     .groupBy("shard")
-     .applyInPandas(link, "shard string, node int, ids array<bigint>, embedding array<float>, edges array<int>")
+    (distinct.withColumn("shard", F.pmod(F.xxhash64("embedding"), F.lit(shards)))
+     .repartition(shards, "shard").groupBy(F.size("embedding"), "shard")
+     .applyInPandas(link, "length int, ids array<array<bigint>>, vectors binary, edges binary")
      .write.parquet(f"{path}/graphs"))
     return spark.read.parquet(f"{path}/graphs")
 
 
+def query_blocks(queries: DataFrame, path: str) -> DataFrame:
+    """Write the queries in blocks of about ``QUERIES`` to ``path``, a row each."""
+    blocks = max(1, math.ceil(queries.count() / QUERIES))
+
+    def join(part: pd.DataFrame) -> pd.DataFrame:
+        x = np.stack(part["embedding"]).astype(np.float64)
+        return pd.DataFrame({"asked_length": [x.shape[1]], "asked_ids": [part["vec_id"].tolist()], "asked": [x.tobytes()]})
+
+    (queries.groupBy(F.size("embedding"), F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
+     .applyInPandas(join, "asked_length int, asked_ids array<bigint>, asked binary").write.parquet(f"{path}/queries"))
+    return queries.sparkSession.read.parquet(f"{path}/queries")
+
+
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, beam: int = 96,
                        id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The ``k`` nearest vectors found for each query, by cosine:
     ``(query_id, rank, vec_id, score)``, nearest first, ties to the smaller id.
 
     A query never finds the row with its own id. Vectors that are null, empty,
-    zero or hold null or non-finite components take no part on either side.
-    Scores are exact, in double precision on the vectors as given. Queries run
-    in blocks of bounded size against every shard.
+    zero or hold null or non-finite components take no part on either side; without
+    vectors or queries the result is empty. In a shard of at most ``beam`` vectors
+    a query meets them all. Scores are exact, in double precision on the vectors
+    as given.
     """
-    spark = vectors.sparkSession
-    index = build_index(usable_vectors(vectors, id_col, vector_col), k + 1, new_run_dir(spark, "vector-graph"))
-    asked = usable_vectors(queries, id_col, vector_col)
-    shards = [r[0] for r in index.select("shard").distinct().collect()]
-    blocks = max(1, math.ceil(asked.count() / QUERIES))
-    schema = "query_id bigint, vec_id bigint, score double"
-
-    def search(part: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        if not len(part) or not len(block):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        part = part.sort_values("node")
-        x = np.stack(part["embedding"]).astype(np.float64)
-        graph = Graph(x / np.sqrt((x * x).sum(1, keepdims=True)), np.stack(part["edges"]))
-        ids, found = part["ids"].tolist(), []
-        for at in range(0, len(block), BATCH):
-            some = block.iloc[at:at + BATCH]
-            q = np.stack(some["embedding"]).astype(np.float64)
-            units = (q / np.sqrt((q * q).sum(1, keepdims=True))).astype(np.float32)
-            nodes, _ = graph.search(units, beam)
-            scores = np.where(nodes < 0, -np.inf, cosine(q, x[nodes]))
-            order = np.argsort(-scores, axis=1, kind="stable")[:, :4 * (k + 1)]
-            for query, near, score in zip(some["vec_id"], np.take_along_axis(nodes, order, 1),
-                                          np.take_along_axis(scores, order, 1)):
-                hits = sorted((-s, i) for s, node in zip(score, near) if node >= 0 for i in ids[node] if i != query)
-                found += [(query, i, -s) for s, i in hits[:k]]
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
-
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    every_shard = F.explode(F.array(*map(F.lit, shards))) if shards else F.lit("")
-    sides = (index.withColumn("block", every_block).groupBy("shard", "block"),
-             asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
-             .withColumn("shard", every_shard)
-             .filter(F.substring_index("shard", "-", 1).cast("int") == F.size("embedding"))
-             .groupBy("shard", "block"))
+    path = new_run_dir(vectors.sparkSession, "vector-graph")
+    index = build_index(usable_vectors(vectors, id_col, vector_col), k + 1, path)
+    asked = query_blocks(usable_vectors(queries, id_col, vector_col), path)
+
+    def search(batches):
+        for pair in (row for batch in batches for row in batch.itertuples()):
+            if pair.length != pair.asked_length:
+                continue
+            x = np.frombuffer(pair.vectors).reshape(-1, pair.length)
+            graph = Graph(unit(x), np.frombuffer(pair.edges, np.int32).reshape(len(x), -1))
+            every, found = np.frombuffer(pair.asked).reshape(-1, pair.length), []
+            for at in range(0, len(every), BATCH):
+                q = every[at:at + BATCH]
+                nodes, _ = graph.search(unit(q).astype(np.float32), beam)
+                scores = np.where(nodes < 0, -np.inf, cosine(q, x[nodes]))
+                order = np.argsort(-scores, axis=1, kind="stable")[:, :4 * (k + 1)]
+                for query, near, score in zip(pair.asked_ids[at:at + BATCH], np.take_along_axis(nodes, order, 1),
+                                              np.take_along_axis(scores, order, 1)):
+                    hits = sorted((-s, i) for s, node in zip(score, near) if node >= 0 for i in pair.ids[node] if i != query)
+                    found += [(query, i, -s) for s, i in hits[:k]]
+            yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
+
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (sides[0].cogroup(sides[1]).applyInPandas(search, schema)
+    return (index.crossJoin(asked).mapInPandas(search, "query_id bigint, vec_id bigint, score double")
             .withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -144,3 +144,31 @@ def test_one_row_stays_of_repeated_and_unnamed_documents(spark, small_dir):
     assert sorted(found.collect(), key=lambda r: r.text) == [
         (None, "a text of its own"), (8, "and here is the second one"), (5, "one two three four"),
         (8, "the first of two under one id")]
+
+
+def exact_neighbours(rows, k=5):
+    """All pairs compared, for tables without unusable vectors."""
+    unit = {i: np.array(v, float) / np.linalg.norm(np.array(v, float)) for i, v in rows}
+    return {i: [j for _, j in sorted((-round(float(unit[i] @ u), 12), j) for j, u in unit.items() if j != i)[:k]] for i in unit}
+
+
+@pytest.mark.parametrize("count", range(0, 11))
+def test_small_tables_are_searched_completely(spark, count):
+    angles = [0.3 * i * i for i in range(count)]
+    rows = [(i, [float(np.cos(a)), float(np.sin(a))]) for i, a in enumerate(angles)]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = {}
+    for r in vector_graph.nearest_neighbours(vectors, vectors).orderBy("rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    assert found == {i: near for i, near in exact_neighbours(rows).items() if near}
+
+
+def test_every_node_of_a_full_graph_is_found():
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(vector_graph.SHARD, 64)).astype(np.float32)
+    x[:2000] = x[0] + rng.normal(size=(2000, 64)) * 0.01  # a far, dense group
+    graph = vector_graph.Graph(vector_graph.unit(x.astype(float))).build()
+    queries = graph.units[::40]
+    near, _ = graph.search(queries, 96)
+    exact = np.argsort(-(queries @ graph.units.T), axis=1)[:, :6]
+    assert np.mean([len(set(a) & set(b[:12])) / 6 for a, b in zip(exact.tolist(), near.tolist())]) >= 0.9

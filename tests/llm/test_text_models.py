@@ -160,3 +160,12 @@ def test_fingerprints_are_equal_for_equal_texts_and_near_for_edited_ones():
     assert imatch.likeness(of(whole), of(whole)) == 1
     assert imatch.likeness(of(whole), of(edited)) > 0.6 > 0.1 > imatch.likeness(of(whole), of(other))
     assert of("") == of("?!") == "ff" and imatch.likeness("ff", of(whole)) == 0
+
+
+def test_language_is_learned_from_long_texts_only(spark):
+    english, german = "the house is on the hill and it was old. ", "das haus steht auf dem berg und es war alt. "
+    rows = [(n, (german if n % 2 else english) * 700 + " " * n, "de" if n % 2 else "en") for n in range(60)]
+    rows += [(None, None, "en"), (61, "", "de"), (62, "12 + 3", None)]
+    net = language.fit_on_sample(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    labels, scores = language.predict_texts(net, [german * 3, english.upper(), "½ ² ١", "½ haus steht auf dem berg"])
+    assert labels == ["de", "en", "und", "de"] and scores[2] == 0
