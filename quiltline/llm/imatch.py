@@ -58,12 +58,13 @@ def bucket(terms: np.ndarray) -> np.ndarray:
     return (terms >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
 
 
-def fit_lexicon(docs: DataFrame, least_idf: float = 3.0, most_idf: float = 20.0,
+def fit_lexicon(docs: DataFrame, least_idf: float = 3.0, least_documents: int = 2,
                 text_col: str = "text") -> bytes:
     """The term buckets whose inverse document frequency ``ln(N / df)`` lies in
     the band, as a bit map. All texts count; null texts count as empty. The
-    default band drops terms in more than a twentieth of the documents, and
-    terms that fewer than one in 480 million holds."""
+    default band drops terms in more than a twentieth of the documents. Its upper
+    end, ``ln(N / least_documents)``, moves with the table and drops terms that
+    only one document has, such as typos and names of files."""
 
     def count(batches):
         terms, found, rows = Terms(), np.zeros(1 << SKETCH_BITS, np.int64), 0
@@ -83,7 +84,7 @@ def fit_lexicon(docs: DataFrame, least_idf: float = 3.0, most_idf: float = 20.0,
     n[counted["bucket"][real]] = counted["n"][real]
     total = counted["n"][~real].sum()
     idf = np.log(max(total, 1) / np.maximum(n, 1))
-    return np.packbits((n > 0) & (idf >= least_idf) & (idf <= most_idf)).tobytes()
+    return np.packbits((n >= least_documents) & (idf >= least_idf)).tobytes()
 
 
 def fingerprint(terms: np.ndarray, in_band: np.ndarray) -> str:
