@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiltline.operators import star
 from quiltline.schemas import (
     LINE_ITEMS_COLUMNS, LINE_ITEMS_SCHEMA, ORDERS_COLUMNS, ORDERS_SCHEMA)
-from quiltline.session import new_run_dir, read_input, run_time, use_utc
+from quiltline.session import new_run_dir, read_input, run_time, table_path, use_utc
 from quiltline.sinks.tables import LOAD_ID, read_table, with_load_id, write_table
 from quiltline.sources.catalog import build_products as parse_products
 from quiltline.sources.order_files import (
@@ -37,6 +38,28 @@ def raw_order_lines(spark: SparkSession, data_dir: str,
     return parse_order_lines(lines, ingested_at or run_time())
 
 
+#: Tables of parsed order lines by application, input folder and state of its files.
+_STORED_LINES: dict[tuple, str] = {}
+
+
+def stored_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw order lines of all batch files, read from a table that an application
+    parses once for all its reports, and again only when the input files change or
+    the table is gone. Reports then read just the columns they need."""
+    files = (spark.read.format("binaryFile").load(table_path(data_dir, "order_batch_lines"))
+             .selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first())
+    key = (spark.sparkContext.applicationId, data_dir, *files)
+    if key in _STORED_LINES:
+        try:
+            return spark.read.parquet(_STORED_LINES[key])
+        except AnalysisException:  # the shared folder was cleared
+            del _STORED_LINES[key]
+    path = f"{new_run_dir(spark, 'order-lines')}/{RAW_TABLE}"
+    write_table(raw_order_lines(spark, data_dir), path)
+    _STORED_LINES[key] = path
+    return spark.read.parquet(path)
+
+
 def streamed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_documents(read_input(spark, data_dir, "order_stream_files"))
 
@@ -73,9 +96,9 @@ def products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_tables(spark: SparkSession, data_dir: str, ingested_at=None) -> dict[str, DataFrame]:
-    """The star's tables as lazy DataFrames sharing one parse of the raw lines."""
+    """The star's tables as lazy DataFrames sharing one stored parse of the raw lines."""
     at = ingested_at or run_time()
-    raw = raw_order_lines(spark, data_dir, at)
+    raw = stored_order_lines(spark, data_dir)
     return {
         "raw": raw,
         "orders": all_orders(spark, data_dir, at, raw),

@@ -6,6 +6,7 @@ import json
 import math
 
 import pytest
+from pyspark.sql.functions import from_json
 from pyspark.sql import functions as F
 
 from quiltline.functions import udfs
@@ -80,7 +81,19 @@ def test_json_leaves_infer_kinds(spark):
     got = {r.field_path: r.type for r in leaves.collect()}
     assert got == {"id": "string", "n": "string", "p[].q": "bigint", "p[].v": "double",
                    "flag": "boolean", "extra.deep[]": "bigint"}
-    assert "`p` array<struct<q:bigint,v:double>>" in ddl
+    assert "`p` array<struct<`q` bigint, `v` double>>" in ddl
+
+
+def test_json_fields_named_like_types_keep_their_names(spark):
+    # Made-up documents: one empty, one with a repeated key.
+    text = '{"INT": {"OBJECT<": [{"a, b: `c`": 2}], "VOID": null}, "DECIMAL(3,1)": 2.5, "x.y": true, "ARRAY": [], "e": {}}'
+    docs = spark.createDataFrame([(text,), ("{}",), ('{"twice": 1, "twice": 2}',)], "line string")
+    leaves, ddl = infer_json_leaves(docs, "line")
+    assert {r.field_path: r.type for r in leaves.collect()} == {
+        "INT.OBJECT<[].a, b: `c`": "bigint", "INT.VOID": "string", "DECIMAL(3,1)": "double", "x.y": "boolean",
+        "ARRAY[]": "string", "twice": "bigint"}
+    parsed = docs.limit(1).selectExpr("*").select(from_json("line", ddl).alias("o")).first().o
+    assert parsed["INT"]["OBJECT<"][0]["a, b: `c`"] == 2 and parsed["DECIMAL(3,1)"] == 2.5
 
 
 def test_export_round_trip(spark, small_dir):

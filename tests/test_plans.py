@@ -15,11 +15,20 @@ def test_filter_and_columns_pushed_to_scan(spark, small_dir):
     assert "traffic_source" in read and "user_id" not in read and "items" not in read
 
 
-def test_order_parse_runs_once_per_line(spark, small_dir):
-    plan = _plan(order_reports.orders_by_state(spark, small_dir))
-    # One from_csv per delimited route in the data path, one in the header path.
-    assert plan.count("from_csv(") <= 4
-    assert "Generate inline" in plan
+def test_reports_share_one_parse_of_the_order_lines(spark, small_dir, tmp_path):
+    from quiltline.plans import orders
+    from quiltline.session import read_input
+
+    raw = _plan(orders.raw_order_lines(spark, small_dir))
+    assert raw.count("from_csv(") <= 2 and "Generate inline" in raw
+    for report in (order_reports.filtered_datasets, order_reports.top_rep_by_profit, order_reports.monthly_sales):
+        assert "from_csv(" not in _plan(report(spark, small_dir))
+    lines = read_input(spark, small_dir, "order_batch_lines")
+    lines.limit(50).write.parquet(str(tmp_path / "order_batch_lines.parquet"))
+    first, again = (orders.stored_order_lines(spark, str(tmp_path)).inputFiles() for _ in range(2))
+    assert first == again
+    lines.limit(10).write.mode("append").parquet(str(tmp_path / "order_batch_lines.parquet"))
+    assert orders.stored_order_lines(spark, str(tmp_path)).inputFiles() != first
 
 
 def test_top_rep_aggregates_lines_before_joining_reps(spark, small_dir):
