@@ -1,6 +1,6 @@
-"""A versioned table taken through inserts, a conditional update and delete,
-a labelled merge, a layout rewrite, a delete of everything and a restore;
-every version is reproduced from the change history."""
+"""The stock of a bedding warehouse over several weeks: every week's state is
+rebuilt from the change history and equals a plain dictionary that went through
+the same steps."""
 
 import datetime as dt
 
@@ -10,68 +10,60 @@ from quiltline.operators import changes as ch
 from quiltline.operators import history as hist
 from quiltline.operators import layout
 
-SCHEMA = "id int, name string, value double"
-T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
-# Names made up for the test; ids and values are those of a worked example.
-NAMES = {1: "Ida", 2: "Bastian", 3: "Noor", 4: "Tove", 5: "Tarek", 6: "Mila", 7: "Jonna"}
+SCHEMA = "sku string, bay string, units int"
+MONDAY = dt.datetime(2023, 3, 6, tzinfo=dt.timezone.utc)
+COLUMNS = ["bay", "units"]
 
 
-def state(df):
-    return {r.id: round(r.value, 4) for r in df.collect()}
+def test_every_week_is_rebuilt_from_the_history(spark, tmp_path):
+    # Stock made up for the test.
+    book = {f"quilt-{n:02d}": ("north" if n % 3 else "south", 40 - 7 * n % 31) for n in range(12)}
+    table = spark.createDataFrame([(sku, *row) for sku, row in book.items()], SCHEMA)
+    weeks, books = [spark.createDataFrame([], SCHEMA), table], [{}, dict(book)]
 
+    def week_ends(stock):
+        path = str(tmp_path / f"week-{len(weeks)}")
+        layout.compact(stock, path, [], 1, ["sku"])
+        weeks.append(spark.read.parquet(path).select("sku", *COLUMNS))
+        return weeks[-1]
 
-def test_versions_replay_from_history(spark, tmp_path):
-    empty = spark.createDataFrame([], SCHEMA)
-    versions = [empty]
+    # The south bay is stocked up.
+    table = week_ends(ch.update_where(table, F.col("bay") == "south", {"units": F.col("units") * 2}))
+    book |= {sku: (bay, units * 2) for sku, (bay, units) in book.items() if bay == "south"}
+    books.append(dict(book))
 
-    def rows(*pairs):
-        return spark.createDataFrame([(i, NAMES[i], v) for i, v in pairs], SCHEMA)
+    # A delivery note: one known and one new quilt, one sold out, two that nobody knows.
+    note = [("quilt-01", "loft", 3, "update"), ("pillow-1", "loft", 90, "insert"), ("quilt-05", None, None, "delete"),
+            ("pillow-8", "loft", 1, "update"), ("pillow-9", None, None, "delete")]
+    table = week_ends(ch.apply_labelled_changes(
+        table, spark.createDataFrame(note, SCHEMA + ", op string"), "sku", "op", {c: ch.src(c) for c in COLUMNS}))
+    book |= {"quilt-01": ("loft", 3), "pillow-1": ("loft", 90)}
+    del book["quilt-05"]
+    books.append(dict(book))
 
-    current = empty
-    for pairs in ([(1, 1.0)], [(2, 2.5)], [(3, 3.3)], [(4, 4.7), (5, 5.5), (6, 6.3)]):
-        current = current.unionByName(rows(*pairs))
-        versions.append(current)
-    current = ch.update_where(current, F.col("name").startswith("T"), {"value": F.col("value") + 1})
-    versions.append(current)
-    current = ch.delete_where(current, F.col("value") > 6)
-    versions.append(current)
-    feed = spark.createDataFrame(
-        [(2, NAMES[2], 15.2, "update"), (3, None, None, "delete"), (7, NAMES[7], 7.7, "insert"),
-         (42, "Rosalind", 12.0, "update")], SCHEMA + ", op string")
-    current = ch.apply_labelled_changes(current, feed, "id", "op",
-                                        {"name": ch.src("name"), "value": ch.src("value")})
-    versions.append(current)
-    path = str(tmp_path / "rewritten")
-    layout.compact(current, path, [], 1, ["id"])
-    current = spark.read.parquet(path).select("id", "name", "value")
-    versions.append(current)
-    current = ch.delete_where(current)
-    versions.append(current)
+    # Small remainders are cleared, then nothing happens for a week.
+    table = week_ends(ch.delete_where(table, F.col("units") < 20))
+    book = {sku: row for sku, row in book.items() if row[1] >= 20}
+    books.append(dict(book))
+    table = week_ends(table)
+    books.append(dict(book))
 
     history = None
-    for v in range(1, len(versions)):
-        rows_v = hist.diff_rows(versions[v - 1], versions[v], "id", ["name", "value"], v,
-                                T0 + dt.timedelta(days=v))
-        history = rows_v if history is None else history.unionByName(rows_v)
-    history = history.cache()
-    assert history.filter("_version = 8").count() == 0
-    restore = hist.restore_rows(history, "id", ["name", "value"], 8, 10, T0 + dt.timedelta(days=10))
-    history = history.unionByName(restore)
-
-    expected = {
-        3: {1: 1.0, 2: 2.5, 3: 3.3},
-        4: {1: 1.0, 2: 2.5, 3: 3.3, 4: 4.7, 5: 5.5, 6: 6.3},
-        5: {1: 1.0, 2: 2.5, 3: 3.3, 4: 5.7, 5: 6.5, 6: 6.3},
-        6: {1: 1.0, 2: 2.5, 3: 3.3, 4: 5.7},
-        7: {1: 1.0, 2: 15.2, 4: 5.7, 7: 7.7},
-        8: {1: 1.0, 2: 15.2, 4: 5.7, 7: 7.7},
-        9: {},
-        10: {1: 1.0, 2: 15.2, 4: 5.7, 7: 7.7},
-    }
-    for v, want in expected.items():
-        assert state(hist.as_of(history, "id", ["name", "value"], version=v)) == want, v
-    for v in range(len(versions)):
-        assert state(hist.as_of(history, "id", ["name", "value"], version=v)) == state(versions[v])
-    summary = {r._version: (r.inserted, r.updated, r.deleted, r.rows_after)
-               for r in hist.summary(history, spark, range(1, 11), T0).collect()}
-    assert summary[7] == (1, 1, 1, 4) and summary[9] == (0, 0, 4, 0) and summary[10] == (4, 0, 0, 4)
+    for n in range(1, len(weeks)):
+        rows = hist.diff_rows(weeks[n - 1], weeks[n], "sku", COLUMNS, n, MONDAY + dt.timedelta(weeks=n))
+        history = rows if history is None else history.unionByName(rows)
+    last = len(weeks)
+    history.write.parquet(str(tmp_path / "history"))
+    history = spark.read.parquet(str(tmp_path / "history"))
+    # The clearance was a mistake: back to the week of the delivery note.
+    history = history.unionByName(hist.restore_rows(history, "sku", COLUMNS, 3, last, MONDAY + dt.timedelta(weeks=last)))
+    books.append(books[3])
+    assert len(set(map(repr, books))) >= 5
+    for n, expected in enumerate(books):
+        found = hist.as_of(history, "sku", COLUMNS, version=n).collect()
+        assert {r.sku: (r.bay, r.units) for r in found} == expected, n
+    counts = {r._version: (r.inserted, r.updated, r.deleted, r.rows_after)
+              for r in hist.summary(history, spark, range(1, last + 1), MONDAY).collect()}
+    gone = len(books[3]) - len(books[4])
+    assert counts[1] == (12, 0, 0, 12) and counts[3] == (1, 1, 1, 12) and gone > 2
+    assert counts[4] == (0, 0, gone, 12 - gone) and counts[5] == (0, 0, 0, 12 - gone) and counts[last] == (gone, 0, 0, 12)
