@@ -39,12 +39,13 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
 def read_csv_strict(spark: SparkSession, path: str, schema: T.StructType | str,
                     sep: str = ",", header: bool = True) -> DataFrame:
     """Delimited text where any malformed line (a field count other than the
-    schema's) aborts the whole read."""
-    return (spark.read.schema(schema)
+    schema's) aborts the whole read. Text fields stay as they are, also empty."""
+    rows = (spark.read.schema(schema)
             .option("sep", sep).option("header", str(header).lower())
             .option("mode", "FAILFAST").option("quote", '"').option("escape", '"')
             .option("recursiveFileLookup", "true")
             .csv(path))
+    return rows.select(*(F.coalesce(c, F.lit("")).alias(c) if kind == "string" else c for c, kind in rows.dtypes))
 
 
 def scan_csv_inferred(spark: SparkSession, path: str, sep: str = ",",

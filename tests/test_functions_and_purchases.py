@@ -112,10 +112,10 @@ def test_export_round_trip(spark, small_dir):
 
 def test_strict_csv_read_fails_on_a_malformed_line(spark, tmp_path):
     good = tmp_path / "good.csv"
-    good.write_text('a,b\n1,"x, y"\n2,z\n')
+    good.write_text('a,b\n1,"x, y"\n2, z \n,null\n"",""\n')
     schema = "a string, b string"
     assert [tuple(r) for r in read_csv_strict(spark, str(good), schema).collect()] == [
-        ("1", "x, y"), ("2", "z")]
+        ("1", "x, y"), ("2", " z "), ("", "null"), ("", "")]
     bad = tmp_path / "bad"
     bad.mkdir()
     (bad / "f.csv").write_text("a,b\n1,x\n2,y,extra\n")
