@@ -67,24 +67,23 @@ def fit_lexicon(docs: DataFrame, least_idf: float = 3.0, least_documents: int =
     only one document has, such as typos and names of files."""
 
     def count(batches):
-        terms, found, rows = Terms(), np.zeros(1 << SKETCH_BITS, np.int64), 0
+        terms, found = Terms(), np.zeros(1 << SKETCH_BITS, np.int64)
         for part in text_slices(batches, 0):
             for text in part.column(0).to_pylist():
-                rows += 1
                 if text:
                     found[np.unique(bucket(terms.of(text)))] += 1
         filled = np.flatnonzero(found)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.r_[-1, filled]), pa.array(np.r_[rows, found[filled]])], names=["bucket", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(filled), pa.array(found[filled])], names=["bucket", "n"])
 
-    counted = (docs.select(F.col(text_col).alias("_text")).mapInArrow(count, "bucket bigint, n bigint")
-               .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas())
-    n = np.zeros(1 << SKETCH_BITS)
-    real = counted["bucket"] >= 0
-    n[counted["bucket"][real]] = counted["n"][real]
-    total = counted["n"][~real].sum()
-    idf = np.log(max(total, 1) / np.maximum(n, 1))
-    return np.packbits((n >= least_documents) & (idf >= least_idf)).tobytes()
+    idf = F.log(F.lit(float(docs.count())) / F.col("n"))
+    words = (docs.select(F.col(text_col).alias("_text")).mapInArrow(count, "bucket bigint, n bigint")
+             .groupBy("bucket").agg(F.sum("n").alias("n"))
+             .filter((F.col("n") >= least_documents) & (idf >= least_idf))
+             .groupBy(F.expr("bucket div 64").alias("word"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(bucket % 64 as int)))").alias("bits")).toArrow())
+    bits = np.zeros((1 << SKETCH_BITS) // 64, "<i8")
+    bits[words["word"].to_numpy()] = words["bits"].to_numpy()
+    return bits.tobytes()
 
 
 def fingerprint(terms: np.ndarray, in_band: np.ndarray) -> str:
@@ -137,7 +136,7 @@ def fingerprint_texts(df: DataFrame, lexicon: bytes, columns: dict[str, str]) ->
 
     def compute(batches):
         terms = Terms()
-        in_band = np.unpackbits(np.frombuffer(lexicon, np.uint8)).astype(bool)
+        in_band = np.unpackbits(np.frombuffer(lexicon, np.uint8), bitorder="little").astype(bool)
         for part in text_slices(batches, 0):
             texts = [part.column(i).to_pylist() for i in range(len(columns))]
             own = {t: fingerprint(terms.of(t or ""), in_band) for t in set().union(*texts)}  # repeated texts once
