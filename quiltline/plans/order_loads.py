@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from quiltline.operators import layout, quality, reports, star
 from quiltline.plans.orders import (
-    load_raw_table, products, raw_order_lines, read_line_items, read_orders, streamed_orders,
+    load_raw_table, products, raw_order_lines, read_line_items, read_orders, stored_order_lines, streamed_orders,
     streamed_line_items)
 from quiltline.schemas import LINE_ITEMS_SCHEMA, ORDERS_COLUMNS, ORDERS_SCHEMA
 from quiltline.sinks import catalog
@@ -108,11 +108,9 @@ def _raw_schema(spark: SparkSession, path: str) -> T.StructType:
 
 
 def reconcile(spark: SparkSession, data_dir: str, wh: Warehouse, at,
-              raw: DataFrame | None = None) -> DataFrame:
-    """Table rows against batch rows plus streamed rows, and schema checks.
-    ``raw`` may be an already written raw table; by default the batch lines
-    are parsed again."""
-    raw = raw if raw is not None else raw_order_lines(spark, data_dir, at)
+              raw: DataFrame) -> DataFrame:
+    """Table rows against batch rows (from the written raw table ``raw``) plus
+    streamed rows, and schema checks."""
     facts = [
         ("orders", star.build_orders(raw), streamed_orders(spark, data_dir, at), ORDERS_SCHEMA),
         ("line_items", star.build_line_items(raw), streamed_line_items(spark, data_dir, at),
@@ -146,7 +144,7 @@ def check_reconcile_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     at = run_time()
     wh = Warehouse(new_run_dir(spark, "reconcile"))
     _load_facts(spark, data_dir, wh, at)
-    return reconcile(spark, data_dir, wh, at)
+    return reconcile(spark, data_dir, wh, at, stored_order_lines(spark, data_dir))
 
 
 def compact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
